@@ -122,14 +122,21 @@ def leave_one_group_out(points: DataFrame, group: str, dim: int = DEFAULT_DIM) -
     occurs in ``g`` cannot be predicted for ``g``.  Returns ``group, n_total,
     n_correct, accuracy``.
     """
+    from vecclass.sources.sinks import stage
+
     v = F.col("features")
-    per = points.groupBy(group, "label").agg(
-        F.count(F.lit(1)).alias("_gn"), *[F.sum(v[i]).alias(f"_gs{i}") for i in range(dim)]
+    # One pass over the points: per (group, label) sums, written once; the per-label
+    # totals and the group list are derived from that small table.
+    per = stage(
+        points.groupBy(group, "label").agg(
+            F.count(F.lit(1)).alias("_gn"), *[F.sum(v[i]).alias(f"_gs{i}") for i in range(dim)]
+        ),
+        "group-label-sums",
     )
-    tot = points.groupBy("label").agg(
-        F.count(F.lit(1)).alias("_tn"), *[F.sum(v[i]).alias(f"_ts{i}") for i in range(dim)]
+    tot = per.groupBy("label").agg(
+        F.sum("_gn").alias("_tn"), *[F.sum(f"_gs{i}").alias(f"_ts{i}") for i in range(dim)]
     )
-    groups = points.select(group).distinct()
+    groups = per.select(group).distinct()
     labels = F.broadcast(tot) if _small(tot, MAX_BROADCAST_CENTROIDS) else tot
     grid = groups.crossJoin(labels).join(per, [group, "label"], "left")
     others = F.col("_tn") - F.coalesce(F.col("_gn"), F.lit(0))

@@ -25,7 +25,7 @@ from vecclass.functions.vectors import DEFAULT_DIM
 from vecclass.operators import evaluate as E
 from vecclass.plans.models import KnnClassifier, NearestCentroidClassifier, method_rows
 from vecclass.sources.lines import number_lines, parse_lines, read_text_lines
-from vecclass.sources.sinks import write_predictions, write_table
+from vecclass.sources.sinks import stage, write_predictions, write_table
 
 
 @dataclass
@@ -84,8 +84,9 @@ def classify_text(
     train, test = parse_text(train_lines, dim), parse_text(test_lines, dim)
     if quarantine_output:
         write_table(train.rejects.unionByName(test.rejects), quarantine_output)
-    knn = knn_text_predictions(train, test, k, dim)
-    ncc = ncc_text_predictions(train, test, dim)
+    # Each prediction table is written once, then both saved as text and scored.
+    knn = stage(knn_text_predictions(train, test, k, dim), "knn-text-predictions")
+    ncc = stage(ncc_text_predictions(train, test, dim), "ncc-text-predictions")
     if knn_output:
         write_predictions(knn, knn_output)
     if ncc_output:

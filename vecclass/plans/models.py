@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vecclass.functions.vectors import DEFAULT_DIM
 from vecclass.operators import centroids as C
 from vecclass.operators import neighbors as N
+from vecclass.sources.sinks import stage
 
 
 class KnnClassifier:
@@ -22,8 +23,16 @@ class KnnClassifier:
             raise ValueError("k must be positive")
         self.k, self.dim = k, dim
 
-    def fit(self, points: DataFrame) -> KnnModel:
+    def fit(self, points: DataFrame, stage_model: bool = True) -> KnnModel:
+        """Keep the training points as the model.
+
+        With ``stage_model`` the points are written once to the shared checkpoint
+        folder, so the size checks and the search read that copy rather than
+        recomputing the validation and de-duplication behind ``points``.
+        """
         train = points.select("id", "label", "features")
+        if stage_model:
+            train = stage(train, "knn-model")
         if train.isEmpty():
             raise ValueError("the training set is empty")
         return KnnModel(train, self.k, self.dim)
@@ -52,10 +61,14 @@ class NearestCentroidClassifier:
     def __init__(self, dim: int = DEFAULT_DIM):
         self.dim = dim
 
-    def fit(self, points: DataFrame) -> NearestCentroidModel:
-        if points.isEmpty():
+    def fit(self, points: DataFrame, stage_model: bool = True) -> NearestCentroidModel:
+        """Learn the centroids in one aggregation; with ``stage_model`` they are written once."""
+        cents = C.class_centroids(points, self.dim)
+        if stage_model:
+            cents = stage(cents, "ncc-model")
+        if cents.isEmpty():
             raise ValueError("the training set is empty")
-        return NearestCentroidModel(C.class_centroids(points, self.dim), self.dim)
+        return NearestCentroidModel(cents, self.dim)
 
 
 class NearestCentroidModel:

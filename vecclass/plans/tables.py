@@ -20,7 +20,7 @@ from vecclass.operators import neighbors as N
 from vecclass.operators.validate import point_verdicts, split_valid
 from vecclass.plans.models import KnnClassifier, NearestCentroidClassifier, method_rows
 from vecclass.sources.points import distinct_by_key, query_points, read_table, training_points, truth
-from vecclass.sources.sinks import write_table
+from vecclass.sources.sinks import stage, write_table
 from vecclass.sources.workspace import new_folder
 
 K = 5
@@ -33,6 +33,11 @@ def _train(spark: SparkSession, tables: str) -> DataFrame:
     return training_points(read_table(spark, tables, "train_points"), DIM)
 
 
+def _staged_train(spark: SparkSession, tables: str) -> DataFrame:
+    """Training points written once, for jobs that size and then search them."""
+    return stage(_train(spark, tables), "training-points")
+
+
 def _queries(spark: SparkSession, tables: str) -> DataFrame:
     return query_points(read_table(spark, tables, "query_points"), DIM)
 
@@ -45,12 +50,22 @@ def _as_point(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("id", "point_id")
 
 
-def _knn_predictions(spark: SparkSession, tables: str, k: int = K) -> DataFrame:
-    return KnnClassifier(k, DIM).fit(_train(spark, tables)).transform(_queries(spark, tables))
+def _knn_predictions(spark: SparkSession, tables: str, k: int = K, train: DataFrame | None = None) -> DataFrame:
+    train = train if train is not None else _train(spark, tables)
+    return KnnClassifier(k, DIM).fit(train).transform(_queries(spark, tables))
+
+
+def _ncc_predictions(spark: SparkSession, tables: str, train: DataFrame | None = None) -> DataFrame:
+    train = train if train is not None else _train(spark, tables)
+    return NearestCentroidClassifier(DIM).fit(train).transform(_queries(spark, tables))
 
 
-def _ncc_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    return NearestCentroidClassifier(DIM).fit(_train(spark, tables)).transform(_queries(spark, tables))
+def _both_predictions(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """kNN and NCC predictions from one staged copy of the training points."""
+    train = stage(_train(spark, tables), "training-points")
+    knn = KnnClassifier(K, DIM).fit(train, stage_model=False).transform(_queries(spark, tables))
+    ncc = NearestCentroidClassifier(DIM).fit(train).transform(_queries(spark, tables))
+    return knn, ncc
 
 
 # --- fitting -------------------------------------------------------------------------
@@ -95,12 +110,12 @@ def ncc_predict(spark: SparkSession, tables: str) -> DataFrame:
 
 def knn_join(spark: SparkSession, tables: str) -> DataFrame:
     """The 5 nearest training points of each query point."""
-    return N.knn_join(_queries(spark, tables), _train(spark, tables), K, DIM)
+    return N.knn_join(_queries(spark, tables), _staged_train(spark, tables), K, DIM)
 
 
 def rank_neighbors(spark: SparkSession, tables: str) -> DataFrame:
     """Every training point ranked by distance from every query point."""
-    return N.rank_neighbors(_queries(spark, tables), _train(spark, tables), DIM)
+    return N.rank_neighbors(_queries(spark, tables), _staged_train(spark, tables), DIM)
 
 
 def pairwise_distances(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,29 +125,29 @@ def pairwise_distances(spark: SparkSession, tables: str) -> DataFrame:
 
 def neighbor_votes(spark: SparkSession, tables: str) -> DataFrame:
     """Label counts among the 5 nearest training points of each query point."""
-    return N.neighbor_votes(N.knn_join(_queries(spark, tables), _train(spark, tables), K, DIM))
+    return N.neighbor_votes(N.knn_join(_queries(spark, tables), _staged_train(spark, tables), K, DIM))
 
 
 def knn_tied_votes(spark: SparkSession, tables: str) -> DataFrame:
     """Query points whose 5-neighbour vote ties at the top, and the label chosen."""
-    votes = N.neighbor_votes(N.knn_join(_queries(spark, tables), _train(spark, tables), K, DIM))
+    votes = N.neighbor_votes(N.knn_join(_queries(spark, tables), _staged_train(spark, tables), K, DIM))
     return N.tied_votes(votes)
 
 
 def centroid_distances(spark: SparkSession, tables: str) -> DataFrame:
     """Distance from every query point to every class centroid."""
-    cents = C.class_centroids(_train(spark, tables), DIM)
+    cents = NearestCentroidClassifier(DIM).fit(_train(spark, tables)).centroids
     return _as_point(C.centroid_distances(_queries(spark, tables), cents, DIM))
 
 
 def centroid_separation(spark: SparkSession, tables: str) -> DataFrame:
     """Distance between every two class centroids."""
-    return C.centroid_separation(C.class_centroids(_train(spark, tables), DIM), DIM)
+    return C.centroid_separation(NearestCentroidClassifier(DIM).fit(_train(spark, tables)).centroids, DIM)
 
 
 def nearest_centroid_margin(spark: SparkSession, tables: str) -> DataFrame:
     """Nearest and second-nearest centroid per query point, and the margin."""
-    cents = C.class_centroids(_train(spark, tables), DIM)
+    cents = NearestCentroidClassifier(DIM).fit(_train(spark, tables)).centroids
     return _as_point(C.centroid_margin(_queries(spark, tables), cents, DIM))
 
 
@@ -193,44 +208,39 @@ def ncc_accuracy(spark: SparkSession, tables: str) -> DataFrame:
 def compare_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     """Both classifiers fitted on the training table and scored on the query table."""
     t = _truth(spark, tables)
-    return method_rows(
-        knn=E.accuracy(t, _knn_predictions(spark, tables)), ncc=E.accuracy(t, _ncc_predictions(spark, tables))
-    )
+    knn, ncc = _both_predictions(spark, tables)
+    return method_rows(knn=E.accuracy(t, knn), ncc=E.accuracy(t, ncc))
 
 
 def per_class_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Hit rate per true class for each classifier."""
     t = _truth(spark, tables)
-    return method_rows(
-        knn=E.per_class_accuracy(t, _knn_predictions(spark, tables)),
-        ncc=E.per_class_accuracy(t, _ncc_predictions(spark, tables)),
-    )
+    knn, ncc = _both_predictions(spark, tables)
+    return method_rows(knn=E.per_class_accuracy(t, knn), ncc=E.per_class_accuracy(t, ncc))
 
 
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """True against predicted label counts for each classifier."""
     t = _truth(spark, tables)
-    return method_rows(
-        knn=E.confusion(t, _knn_predictions(spark, tables)), ncc=E.confusion(t, _ncc_predictions(spark, tables))
-    )
+    knn, ncc = _both_predictions(spark, tables)
+    return method_rows(knn=E.confusion(t, knn), ncc=E.confusion(t, ncc))
 
 
 def prediction_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """How often each classifier predicts each label over all query points."""
-    return method_rows(
-        knn=E.prediction_distribution(_knn_predictions(spark, tables)),
-        ncc=E.prediction_distribution(_ncc_predictions(spark, tables)),
-    )
+    knn, ncc = _both_predictions(spark, tables)
+    return method_rows(knn=E.prediction_distribution(knn), ncc=E.prediction_distribution(ncc))
 
 
 def classifier_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """How often the two classifiers agree and who is right where they differ."""
-    return E.agreement(_knn_predictions(spark, tables), _ncc_predictions(spark, tables))
+    knn, ncc = _both_predictions(spark, tables)
+    return E.agreement(knn, ncc)
 
 
 def knn_k_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy for several k from one search for the largest k."""
-    neighbors = N.knn_join(_queries(spark, tables), _train(spark, tables), max(SWEEP_KS), DIM)
+    neighbors = N.knn_join(_queries(spark, tables), _staged_train(spark, tables), max(SWEEP_KS), DIM)
     ks = spark.createDataFrame([(k,) for k in SWEEP_KS], "k int")
     per_k = neighbors.crossJoin(F.broadcast(ks)).where(F.col("rank") <= F.col("k"))
     votes = per_k.groupBy("k", "query_id", "label").agg(F.count(F.lit(1)).alias("votes"))
@@ -319,4 +329,4 @@ def knn_predict_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate 5-nearest-neighbour vote that searches only the nearest cells of each query."""
     from vecclass.operators.approx import knn_predict_approx as approx
 
-    return _as_point(approx(_queries(spark, tables), _train(spark, tables), K, DIM))
+    return _as_point(approx(_queries(spark, tables), _staged_train(spark, tables), K, DIM))

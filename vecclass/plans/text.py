@@ -17,7 +17,7 @@ from vecclass.operators import features as FT
 from vecclass.plans import jobs
 from vecclass.sources import lines as L
 from vecclass.sources.points import read_table
-from vecclass.sources.sinks import prediction_lines, write_predictions, write_table, write_text_lines
+from vecclass.sources.sinks import prediction_lines, stage, write_predictions, write_table, write_text_lines
 from vecclass.sources.workspace import new_folder
 
 DIM = DEFAULT_DIM
@@ -86,7 +86,7 @@ def knn_classify_text(spark: SparkSession, tables: str) -> DataFrame:
     """5-nearest-neighbour predictions for the test lines, written as prediction lines."""
     train, test = _parsed(spark, tables)
     write_table(test.rejects, new_folder(spark, "test-lines-quarantine"))
-    preds = jobs.knn_text_predictions(train, test, K, DIM)
+    preds = stage(jobs.knn_text_predictions(train, test, K, DIM), "knn-text-predictions")
     write_predictions(preds, new_folder(spark, "knn-predictions"))
     return preds.select("id", "label", "prediction")
 
@@ -95,7 +95,7 @@ def ncc_classify_text(spark: SparkSession, tables: str) -> DataFrame:
     """Nearest-centroid predictions for the test lines, written as prediction lines."""
     train, test = _parsed(spark, tables)
     write_table(test.rejects, new_folder(spark, "test-lines-quarantine"))
-    preds = jobs.ncc_text_predictions(train, test, DIM)
+    preds = stage(jobs.ncc_text_predictions(train, test, DIM), "ncc-text-predictions")
     write_predictions(preds, new_folder(spark, "ncc-predictions"))
     return preds.select("id", "label", "prediction", "dist")
 
@@ -103,7 +103,7 @@ def ncc_classify_text(spark: SparkSession, tables: str) -> DataFrame:
 def write_predictions_text(spark: SparkSession, tables: str) -> DataFrame:
     """Nearest-centroid predictions rendered as ``(prediction,List(v1, ...))`` lines and written in id order."""
     train, test = _parsed(spark, tables)
-    rendered = prediction_lines(jobs.ncc_text_predictions(train, test, DIM))
+    rendered = stage(prediction_lines(jobs.ncc_text_predictions(train, test, DIM)), "ncc-prediction-lines")
     write_text_lines(rendered, new_folder(spark, "ncc-prediction-lines"))
     return rendered
 

@@ -76,3 +76,19 @@ def prediction_lines(predictions: DataFrame, id_col: str = "id") -> DataFrame:
 def write_predictions(predictions: DataFrame, path: str, id_col: str = "id") -> bool:
     """Write ``(prediction,List(...))`` lines in id order as a text folder."""
     return write_text_lines(prediction_lines(predictions, id_col), path)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Used where a result is read several times (a fitted model, a size check
+    followed by the real use): later reads scan the written copy instead of
+    recomputing the plan, and the lineage is cut, so a lost executor does not
+    send the job back to the raw input.
+    """
+    from vecclass.sources.workspace import new_folder
+
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
