@@ -13,15 +13,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecclass.functions.vectors import DEFAULT_DIM
 from vecclass.operators import centroids as C
 from vecclass.operators import neighbors as N
+from vecclass.sources.sinks import stage
 
 # Cells searched per query.
-DEFAULT_PROBES = 12
+DEFAULT_PROBES = 8
 
 
 def knn_predict_approx(
@@ -35,23 +36,33 @@ def knn_predict_approx(
     """``id, label, prediction`` per query from the ``k`` nearest points of its nearest cells."""
     if k <= 0:
         raise ValueError("k must be positive")
-    if train.isEmpty():
-        raise ValueError("the training set is empty")
     spark = train.sparkSession
-    cents = C.class_centroids(train, dim)
-    cs = F.broadcast(C.centroid_array(cents))
-    ranked = F.sort_array(C._ranked_centroids(dim))
-    # Cell of every training point: its nearest centroid.
-    cells = train.crossJoin(cs).select("id", "label", "features", F.array_min(C._ranked_centroids(dim))["label"].alias("_cell"))
-    parallel = spark.sparkContext.defaultParallelism
+    cents = stage(C.class_centroids(train, dim), "cell-centres")
+    if cents.isEmpty():
+        raise ValueError("the training set is empty")
+    # Cell of every training point: its nearest centre.  Written once, since it is
+    # both counted (to size the blocks) and searched.
+    assigned = C.nearest_centroid(train.select("id", "features"), cents, dim, keep=["id"])
+    cells = stage(
+        train.join(assigned.select("id", F.col("prediction").alias("_cell")), "id"),
+        "cells",
+    )
     sizes = cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("_n"))
-    total = sizes.agg(F.sum("_n")).first()[0]
-    # Blocks per cell, so that blocks hold at most block_rows and all cores get work.
+    total = cells.count()
+    parallel = spark.sparkContext.defaultParallelism
+    # Blocks hold at most block_rows training points, and there are enough of them for all cores.
     per_block = max(1, min(block_rows, math.ceil(total / max(1, parallel))))
     sizes = sizes.withColumn("_subs", F.greatest(F.lit(1), F.ceil(F.col("_n") / per_block)).cast("int"))
-    numbered = sizes.withColumn("_base", (F.sum("_subs").over(_running()) - F.col("_subs")).cast("int"))
-    n_blocks = numbered.agg(F.sum("_subs")).first()[0]
-    cell_tab = F.broadcast(numbered.select("_cell", "_subs", "_base"))
+    # The cell table has one row per class; numbering its blocks needs no partitioning.
+    running = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = stage(
+        sizes.withColumn("_base", (F.sum("_subs").over(running) - F.col("_subs")).cast("int")).select(
+            "_cell", "_subs", "_base"
+        ),
+        "cell-blocks",
+    )
+    n_blocks = int(numbered.agg(F.sum("_subs")).first()[0])
+    cell_tab = F.broadcast(numbered)
     t = cells.join(cell_tab, "_cell").select(
         F.lit(True).alias("_train"),
         "id",
@@ -59,9 +70,8 @@ def knn_predict_approx(
         "features",
         (F.col("_base") + F.pmod(F.xxhash64("id"), F.col("_subs"))).cast("int").alias("_blk"),
     )
-    probed = queries.crossJoin(cs).select(
-        "id", "features", F.explode(F.slice(ranked, 1, probes)["label"]).alias("_cell")
-    )
+    ranked = C.with_nearest(queries.select("id", "features"), cents, dim, name="_r", ranked=True)
+    probed = ranked.select("id", "features", F.explode(F.slice("_r", 1, probes)["label"]).alias("_cell"))
     q = probed.join(cell_tab, "_cell").select(
         F.lit(False).alias("_train"),
         "id",
@@ -69,15 +79,9 @@ def knn_predict_approx(
         "features",
         F.explode(F.sequence(F.col("_base"), F.col("_base") + F.col("_subs") - 1)).alias("_blk"),
     )
-    cands = N.search_blocks(t.unionByName(q), int(n_blocks), k, dim)
+    cands = N.search_blocks(t.unionByName(q), n_blocks, k, dim)
     top = N.cut_candidates(cands, k, ["query_id"])
     winners = N.majority_vote(N.neighbor_votes(top))
     return queries.select("id", "label").join(winners, F.col("id") == F.col("query_id")).select(
         "id", "label", "prediction"
     )
-
-
-def _running():
-    from pyspark.sql import Window
-
-    return Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)

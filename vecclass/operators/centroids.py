@@ -18,6 +18,7 @@ from vecclass.functions.vectors import DEFAULT_DIM, euclidean
 MAX_BROADCAST_CENTROIDS = 200_000
 
 
+
 def class_counts(points: DataFrame) -> DataFrame:
     """``label, n``: points per label."""
     return points.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
@@ -65,36 +66,71 @@ def _ranked_centroids(dim: int):
     return F.transform("_cs", dist_label)
 
 
+def with_nearest(
+    points: DataFrame,
+    centroids: DataFrame,
+    dim: int = DEFAULT_DIM,
+    name: str = "_best",
+    ranked: bool = False,
+    when=None,
+) -> DataFrame:
+    """Add ``name``: ``struct(dist, label)`` of the nearest centroid (ties to the smaller label).
+
+    With ``ranked`` the column is every centroid's ``struct(dist, label)`` in
+    ascending order.  ``when`` limits the work to rows where it holds.  The
+    centroids (checked count) are broadcast as one array row and the choice is a
+    projection, so unlike :func:`nearest_centroid` it needs no aggregation; it is
+    the slower form (the per-centroid loop is interpreted), used where a row-wise
+    projection is required.
+    """
+    if not _small(centroids, MAX_BROADCAST_CENTROIDS):
+        raise ValueError("too many centroids to send to every task; use nearest_centroid")
+    col = F.sort_array(_ranked_centroids(dim)) if ranked else F.array_min(_ranked_centroids(dim))
+    if when is not None:
+        col = F.when(when, col)
+    base = points.crossJoin(F.broadcast(centroid_array(centroids)))
+    return base.select(*points.columns, col.alias(name))
+
+
 def nearest_centroid(
-    points: DataFrame, centroids: DataFrame, dim: int = DEFAULT_DIM, id_col: str = "id", check_size: bool = True
+    points: DataFrame,
+    centroids: DataFrame,
+    dim: int = DEFAULT_DIM,
+    id_col: str = "id",
+    keep: list[str] | None = None,
+    check_size: bool = True,
 ) -> DataFrame:
-    """Add ``prediction`` and ``dist``: the nearest centroid's label and distance.
+    """``keep`` columns plus ``prediction`` and ``dist``: the nearest centroid and its distance.
+
+    ``keep`` defaults to every column of ``points`` except ``features`` and must
+    include ``id_col``.  Ties go to the smaller label.
 
-    Ties go to the smaller label.  With a centroid table of checked size this is
-    a projection over the points (no shuffle of the points), which also works on
-    streaming input; otherwise it is a shuffled join and grouped minimum.
+    Each point is paired with every centroid (the centroid table, of checked
+    size, is broadcast) and the distances come from generated code; a grouped
+    minimum of ``(dist, label)`` reduces the pairs of a point inside the task that
+    made them, so only one row per point is shuffled.
     """
-    if not check_size or _small(centroids, MAX_BROADCAST_CENTROIDS):
-        best = F.array_min(_ranked_centroids(dim))
-        out = points.crossJoin(F.broadcast(centroid_array(centroids))).withColumn("_best", best)
-        return out.select(
-            *points.columns, F.col("_best.label").alias("prediction"), F.col("_best.dist").alias("dist")
-        )
-    dists = centroid_distances(points, centroids, dim, id_col)
-    best = dists.groupBy(id_col).agg(F.min(F.struct("dist", "label")).alias("_best"))
-    return points.join(best, id_col).select(
-        *points.columns, F.col("_best.label").alias("prediction"), F.col("_best.dist").alias("dist")
-    )
+    keep = keep if keep is not None else [c for c in points.columns if c != "features"]
+    cents = centroids.select(F.col("label").alias("_clabel"), F.col("centroid"))
+    side = F.broadcast(cents) if not check_size or _small(centroids, MAX_BROADCAST_CENTROIDS) else cents
+    pairs = points.select(*keep, "features").crossJoin(side)
+    cand = F.struct(euclidean("features", "centroid", dim).alias("dist"), F.col("_clabel").alias("label"))
+    best = pairs.groupBy(*keep).agg(F.min(cand).alias("_best"))
+    return best.select(*keep, F.col("_best.label").alias("prediction"), F.col("_best.dist").alias("dist"))
 
 
 def centroid_margin(points: DataFrame, centroids: DataFrame, dim: int = DEFAULT_DIM, id_col: str = "id") -> DataFrame:
-    """Nearest and second-nearest centroid per point and the distance margin between them."""
-    ranked = F.sort_array(_ranked_centroids(dim))
-    out = points.crossJoin(F.broadcast(centroid_array(centroids))).select(
-        id_col, ranked.alias("_r")
-    )
+    """Nearest and second-nearest centroid per point and the distance margin between them.
+
+    The per-point list holds one entry per class, so it is bounded by the label count.
+    """
+    cents = centroids.select(F.col("label").alias("_clabel"), F.col("centroid"))
+    side = F.broadcast(cents) if _small(centroids, MAX_BROADCAST_CENTROIDS) else cents
+    pairs = points.select(id_col, "features").crossJoin(side)
+    cand = F.struct(euclidean("features", "centroid", dim).alias("dist"), F.col("_clabel").alias("label"))
+    ranked = pairs.groupBy(id_col).agg(F.sort_array(F.collect_list(cand)).alias("_r"))
     first, second = F.get(F.col("_r"), 0), F.get(F.col("_r"), 1)
-    return out.select(
+    return ranked.select(
         id_col,
         first["label"].alias("prediction"),
         first["dist"].alias("dist_1"),
@@ -143,11 +179,20 @@ def leave_one_group_out(points: DataFrame, group: str, dim: int = DEFAULT_DIM) -
     mean = [
         (F.col(f"_ts{i}") - F.coalesce(F.col(f"_gs{i}"), F.lit(0.0))) / others.cast("double") for i in range(dim)
     ]
-    cents = grid.where(others > 0).select(group, "label", F.array(*mean).alias("centroid"))
-    sets = cents.groupBy(group).agg(F.collect_list(F.struct("label", "centroid")).alias("_cs"))
-    side = F.broadcast(sets) if _small(cents, MAX_BROADCAST_CENTROIDS) else sets
-    best = F.array_min(_ranked_centroids(dim))
-    judged = points.join(side, group, "left").select(group, "label", best["label"].alias("prediction"))
+    cents = grid.where(others > 0).select(
+        group, F.col("label").alias("_clabel"), F.array(*mean).alias("centroid")
+    )
+    # Every point meets the centroids of its own group's complement.  That table has
+    # one row per (group, label); when it is small it is broadcast, otherwise the
+    # join is shuffled on the group and adaptive execution splits a dominant group.
+    side = F.broadcast(cents) if _small(cents, MAX_BROADCAST_CENTROIDS) else cents
+    pairs = points.join(side, group, "left")
+    cand = F.when(
+        F.col("centroid").isNotNull(),
+        F.struct(euclidean("features", "centroid", dim).alias("dist"), F.col("_clabel").alias("label")),
+    )
+    best = pairs.groupBy("id", group, "label").agg(F.min(cand).alias("_best"))
+    judged = best.select(group, "label", F.col("_best.label").alias("prediction"))
     agg = judged.groupBy(group).agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"),

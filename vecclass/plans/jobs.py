@@ -61,7 +61,8 @@ def knn_text_predictions(train: ParsedText, test: ParsedText, k: int = 5, dim: i
 
 def ncc_text_predictions(train: ParsedText, test: ParsedText, dim: int = DEFAULT_DIM) -> DataFrame:
     """``id, label, prediction, dist, features`` for test lines with a valid vector."""
-    return NearestCentroidClassifier(dim).fit(train.usable).transform(test.usable)
+    preds = NearestCentroidClassifier(dim).fit(train.usable).transform(test.usable)
+    return preds.join(test.usable.select("id", "features"), "id")
 
 
 def classify_text(
