@@ -91,3 +91,23 @@ def test_empty_training_set_is_an_error(spark):
     queries = points(spark, [("q", (1,))]).select("id", "features")
     with pytest.raises(ValueError):
         N.knn_join(queries, points(spark, []), 3, 1)
+
+
+def test_block_search_estimate_keeps_exact_neighbours():
+    import pyarrow as pa
+
+    rng = np.random.default_rng(3)
+    # Large offsets make the matrix-product estimate lose digits; near-equal
+    # distances make the final order depend on them.
+    t = rng.integers(0, 3, size=(400, 28)).astype(float) + 1e6
+    q = rng.integers(0, 3, size=(30, 28)).astype(float) + 1e6
+    train = pa.table({"id": np.arange(400), "label": [str(i % 7) for i in range(400)], "features": list(t)})
+    queries = pa.table({"id": np.arange(30) + 10_000, "features": list(q)})
+    got = N.nearest_in_block(train, queries, 6, 28, 0).to_pydict()
+    want = brute_knn(
+        [(i, str(i % 7), tuple(t[i])) for i in range(400)], [(10_000 + i, tuple(q[i])) for i in range(30)], 6
+    )
+    have = {}
+    for qid, tid, lab in zip(got["query_id"], got["train_id"], got["label"]):
+        have.setdefault(qid, []).append((tid, lab))
+    assert have == want

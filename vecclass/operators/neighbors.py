@@ -50,6 +50,15 @@ MAX_WINDOW_GROUP = 5_000_000
 # Distance-matrix elements computed at once inside a group.
 _CHUNK_ELEMENTS = 2_000_000
 
+def _slack(dim: int) -> float:
+    """Bound on the rounding error of the matrix-product distance estimate, relative to
+    ``|q|^2 + |t|^2``: four times the worst case for sums of ``dim`` products plus the
+    exact distance's own rounding (about ``4 * (dim + 3)`` units in the last place)."""
+    return 16 * (dim + 3) * 2.0**-53
+
+# Blocks per core for the search, so an uneven partition costs little.
+_BLOCKS_PER_CORE = 4
+
 
 def _empty_candidates() -> pa.Table:
     return pa.table(
@@ -69,38 +78,77 @@ def _matrix(column: pa.ChunkedArray, dim: int) -> np.ndarray:
     return values.reshape(-1, dim).astype(np.float64, copy=False)
 
 
+def _exact_rows(q: np.ndarray, t_by_dim: np.ndarray, dim: int) -> np.ndarray:
+    """Distances from every row of ``q`` to every training row, added in dimension order."""
+    a = np.subtract.outer(q[:, 0], t_by_dim[0])
+    np.multiply(a, a, out=a)
+    d = np.empty_like(a)
+    for j in range(1, dim):
+        np.subtract.outer(q[:, j], t_by_dim[j], out=d)
+        np.multiply(d, d, out=d)
+        np.add(a, d, out=a)
+    return np.sqrt(a, out=a)
+
+
+def _exact_pairs(q: np.ndarray, t: np.ndarray, rows: np.ndarray, cols: np.ndarray, dim: int) -> np.ndarray:
+    """Distances of the given (query row, training row) pairs, added in dimension order."""
+    diff = q[rows] - t[cols]
+    acc = diff[:, 0] * diff[:, 0]
+    for j in range(1, dim):
+        acc += diff[:, j] * diff[:, j]
+    return np.sqrt(acc)
+
+
 def nearest_in_block(train: pa.Table, queries: pa.Table, k: int, dim: int, blk: int) -> pa.Table:
-    """Nearest ``k`` training rows of every query row, by (distance, training id)."""
+    """Nearest ``k`` training rows of every query row, by (distance, training id).
+
+    Candidates are pre-selected with one matrix product, using
+    ``|q - t|^2 = |q|^2 + |t|^2 - 2 q.t``.  That estimate can differ from the
+    exact distance by rounding, by at most ``_slack(dim) * (|q|^2 + |t|^2)``, so every
+    training row whose estimate is within twice that bound of the k-th smallest
+    estimate is kept; this set contains the exact k nearest, ties included.  The
+    kept pairs are then measured exactly, adding squared differences in
+    dimension order, and ranked by that exact distance and the training id.
+    """
     nt, nq = train.num_rows, queries.num_rows
     if nt == 0 or nq == 0:
         return _empty_candidates()
-    t_by_dim = np.ascontiguousarray(_matrix(train.column("features"), dim).T)
+    t = _matrix(train.column("features"), dim)
     q = _matrix(queries.column("features"), dim)
     tid = train.column("id").to_numpy()
     qid = queries.column("id").to_numpy()
     labels = train.column("label").combine_chunks()
     kk = min(k, nt)
+    tn = np.einsum("ij,ij->i", t, t)
+    qn = np.einsum("ij,ij->i", q, q)
+    estimate = bool(np.isfinite(tn).all() and np.isfinite(qn).all())
+    t_by_dim = None if estimate else np.ascontiguousarray(t.T)
+    tn_max = float(tn.max()) if estimate else 0.0
     step = max(1, _CHUNK_ELEMENTS // nt)
-    acc = np.empty((min(step, nq), nt))
-    diff = np.empty_like(acc)
     out_q, out_t, out_d = [], [], []
     for s in range(0, nq, step):
         qc = q[s : s + step]
         m = qc.shape[0]
-        a, d = acc[:m], diff[:m]
-        np.subtract.outer(qc[:, 0], t_by_dim[0], out=a)
-        np.multiply(a, a, out=a)
-        for j in range(1, dim):
-            np.subtract.outer(qc[:, j], t_by_dim[j], out=d)
-            np.multiply(d, d, out=d)
-            np.add(a, d, out=a)
-        np.sqrt(a, out=a)
-        if nt > kk:
-            kth = np.partition(a, kk - 1, axis=1)[:, kk - 1]
-            rows, cols = np.nonzero(a <= kth[:, None])
+        if estimate:
+            approx = qc @ t.T
+            approx *= -2.0
+            approx += qn[s : s + m, None]
+            approx += tn[None, :]
+            if nt > kk:
+                kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+                slack = 2.0 * _slack(dim) * (qn[s : s + m] + tn_max)
+                rows, cols = np.nonzero(approx <= (kth + slack)[:, None])
+            else:
+                rows, cols = np.nonzero(np.ones((m, nt), dtype=bool))
+            dist = _exact_pairs(qc, t, rows, cols, dim)
         else:
-            rows, cols = np.nonzero(np.ones_like(a, dtype=bool))
-        dist = a[rows, cols]
+            full = _exact_rows(qc, t_by_dim, dim)
+            if nt > kk:
+                kth = np.partition(full, kk - 1, axis=1)[:, kk - 1]
+                rows, cols = np.nonzero(full <= kth[:, None])
+            else:
+                rows, cols = np.nonzero(np.ones_like(full, dtype=bool))
+            dist = full[rows, cols]
         order = np.lexsort((tid[cols], dist, rows))
         rows, cols, dist = rows[order], cols[order], dist[order]
         first = np.searchsorted(rows, rows, side="left")
@@ -154,7 +202,7 @@ def knn_candidates(
     if n_train == 0:
         raise ValueError("the training set is empty")
     parallel = spark.sparkContext.defaultParallelism
-    tb = _blocks(n_train, train_block_rows, at_least=parallel)
+    tb = _blocks(n_train, train_block_rows, at_least=min(_BLOCKS_PER_CORE * parallel, max(1, n_train)))
     qb = _blocks(n_query, query_block_rows)
     t = train.select(
         F.lit(True).alias("_train"),
