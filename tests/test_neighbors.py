@@ -32,14 +32,27 @@ def _random_points(rng, n, dim, labels, grid):
 
 
 @settings(max_examples=6, deadline=None)
-@given(seed=st.integers(0, 10_000), k=st.integers(1, 7), blocks=st.sampled_from([1, 3, 50]))
-def test_knn_join_matches_brute_force(spark, seed, k, blocks):
+@given(
+    seed=st.integers(0, 10_000),
+    k=st.integers(1, 7),
+    blocks=st.sampled_from([1, 3, 50]),
+    broadcast=st.booleans(),
+)
+def test_knn_join_matches_brute_force(spark, seed, k, blocks, broadcast):
     rng = np.random.default_rng(seed)
     # Coordinates on a small grid make equal distances common, so tie rules are exercised.
     train_rows = _random_points(rng, 60, 3, ["a", "b", "10", "2"], 4)
     query_rows = _random_points(rng, 12, 3, ["a"], 4)
     train, queries = points(spark, train_rows), points(spark, query_rows, start=1000)
-    got = N.knn_join(queries.select("id", "features"), train, k, 3, train_block_rows=blocks, query_block_rows=5)
+    got = N.knn_join(
+        queries.select("id", "features"),
+        train,
+        k,
+        3,
+        train_block_rows=blocks,
+        query_block_rows=5,
+        broadcast_queries=broadcast,
+    )
     rows = got.orderBy("query_id", "rank").collect()
     have = {}
     for r in rows:
@@ -57,9 +70,10 @@ def test_search_does_not_depend_on_blocking(spark):
     rng = np.random.default_rng(7)
     train = points(spark, [(str(rng.integers(5)), tuple(rng.normal(size=4))) for _ in range(300)])
     queries = points(spark, [("q", tuple(rng.normal(size=4))) for _ in range(40)], start=10_000).select("id", "features")
-    a = N.knn_join(queries, train, 5, 4, train_block_rows=1000).collect()
-    b = N.knn_join(queries, train, 5, 4, train_block_rows=7, query_block_rows=3).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    a = N.knn_join(queries, train, 5, 4, train_block_rows=1000, broadcast_queries=False).collect()
+    b = N.knn_join(queries, train, 5, 4, train_block_rows=7, query_block_rows=3, broadcast_queries=False).collect()
+    c = N.knn_join(queries, train.repartition(13), 5, 4, train_block_rows=11, broadcast_queries=True).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b)) == sorted(map(tuple, c))
 
 
 def test_rank_neighbors_numbers_every_pair(spark):

@@ -1,18 +1,25 @@
 """Exact k-nearest-neighbour search, neighbour ranking and voting.
 
-Search is a blocked join.  Training points are hashed by id into ``TB`` blocks
-and query points into ``QB`` blocks; every training block meets every query
-block exactly once in a group ``(tb, qb)``, so each pair of points is compared
-once and no side is broadcast.  Block counts follow the table sizes, which keeps
-every group bounded however large the tables grow, and the training table is
-shuffled once per query block (one block for a query table of normal size).
-
-Inside a group an Arrow-batched function computes distances with NumPy, adding
-squared differences in dimension order (the same arithmetic as the Spark
-expression used elsewhere) and keeps the nearest ``k`` per query, so only ``k``
-candidates per query and block leave the group.  The candidates are then cut to
-the final ``k`` per query by a window ``row_number`` over (distance, training id),
-which Spark plans with a partial group limit before the shuffle.
+Search has two shapes, chosen by the size of the query table:
+
+* **Query table within a checked size** (row count and bytes of vectors): the
+  query vectors are sent once to every task and the training partitions are
+  scanned where they lie, so the training table, the large side, is never
+  shuffled.  Each task keeps a running nearest-``k`` list per query over its
+  rows and emits at most ``k`` rows per query.
+* **Larger query tables**: a blocked join.  Training points are hashed by id into
+  ``TB`` blocks and query points into ``QB`` blocks; every training block meets
+  every query block exactly once in a group, so each pair is compared once and
+  no side is broadcast.  Block counts follow the table sizes, so every group
+  stays bounded however large the tables grow.
+
+Inside a task, NumPy pre-selects candidates with one matrix product and a
+proven rounding bound, then measures the kept pairs exactly, adding squared
+differences in dimension order (the same arithmetic as the Spark expression
+used elsewhere).  The candidates are cut to the final ``k`` per query by a
+window ``row_number`` over (distance, training id), which Spark plans with a
+partial group limit before the shuffle, merging in levels when there are many
+partitions or blocks.
 
 Ties are deterministic: equal distances keep the smaller training id, and a tied
 vote goes to the smallest label in binary string order.
@@ -38,13 +45,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CANDIDATE_SCHEMA = "query_id long, train_id long, label string, dist double, _blk int"
 
 # Training rows per block; a block and one query block are held in memory together.
-TRAIN_BLOCK_ROWS = 100_000
+TRAIN_BLOCK_ROWS = 200_000
 # Query rows per block.
 QUERY_BLOCK_ROWS = 20_000
 # Candidate groups merged at once when cutting candidates down to k per query.
 MERGE_FAN_IN = 256
-# Largest query table broadcast whole when every pair is wanted.
+# Largest query table sent whole to every task (rows, and bytes of vectors).
 MAX_BROADCAST_QUERIES = 200_000
+MAX_BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
 # Below this many training points per query, ranks come from one window per query.
 MAX_WINDOW_GROUP = 5_000_000
 # Distance-matrix elements computed at once inside a group.
@@ -169,6 +177,81 @@ def nearest_in_block(train: pa.Table, queries: pa.Table, k: int, dim: int, blk:
     )
 
 
+def _merge_best(parts: list[tuple], k: int) -> tuple:
+    """Keep the ``k`` best (distance, training id) per query row across candidate lists."""
+    rows = np.concatenate([p[0] for p in parts])
+    tids = np.concatenate([p[1] for p in parts])
+    dist = np.concatenate([p[2] for p in parts])
+    labels = pa.concat_arrays([p[3] for p in parts])
+    order = np.lexsort((tids, dist, rows))
+    rows, tids, dist = rows[order], tids[order], dist[order]
+    first = np.searchsorted(rows, rows, side="left")
+    keep = np.nonzero((np.arange(rows.shape[0]) - first) < k)[0]
+    return rows[keep], tids[keep], dist[keep], labels.take(pa.array(order[keep]))
+
+
+def _query_table(q: np.ndarray) -> pa.Table:
+    """Query matrix as an Arrow table whose ids are the row positions."""
+    flat = pa.array(q.reshape(-1))
+    feats = pa.FixedSizeListArray.from_arrays(flat, q.shape[1]).cast(pa.list_(pa.float64()))
+    return pa.table({"id": pa.array(np.arange(q.shape[0]), pa.int64()), "features": feats})
+
+
+def _stream_search(query_ids, query_matrix, k: int, dim: int, chunk_rows: int):
+    """``mapInArrow`` function: the nearest ``k`` training rows of the partition for every query.
+
+    ``query_ids`` and ``query_matrix`` are broadcast variables.  Training rows are
+    taken in chunks of ``chunk_rows``; a running best list per query is merged
+    with each chunk's, so the partition emits at most ``k`` rows per query.
+    """
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx is not None else 0
+        qids = query_ids.value
+        qtab = _query_table(query_matrix.value)
+        best = None
+        pending, pending_rows = [], 0
+
+        def flush(tables):
+            nonlocal best
+            found = nearest_in_block(pa.concat_tables(tables), qtab, k, dim, part)
+            step = (
+                found.column("query_id").to_numpy(),
+                found.column("train_id").to_numpy(),
+                found.column("dist").to_numpy(),
+                found.column("label").combine_chunks(),
+            )
+            best = step if best is None else _merge_best([best, step], k)
+
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            pending.append(pa.Table.from_batches([batch]))
+            pending_rows += batch.num_rows
+            if pending_rows >= chunk_rows:
+                flush(pending)
+                pending, pending_rows = [], 0
+        if pending:
+            flush(pending)
+        if best is None:
+            return
+        rows, tids, dist, labels = best
+        yield pa.RecordBatch.from_pydict(
+            {
+                "query_id": pa.array(qids[rows], pa.int64()),
+                "train_id": pa.array(tids, pa.int64()),
+                "label": labels,
+                "dist": pa.array(dist, pa.float64()),
+                "_blk": pa.array(np.full(rows.shape[0], part, dtype=np.int32)),
+            }
+        )
+
+    return run
+
+
 def _group_search(k: int, dim: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         blk = int(key[0].as_py())
@@ -191,17 +274,42 @@ def knn_candidates(
     dim: int = DEFAULT_DIM,
     train_block_rows: int = TRAIN_BLOCK_ROWS,
     query_block_rows: int = QUERY_BLOCK_ROWS,
+    broadcast_queries: bool | None = None,
 ) -> tuple[DataFrame, int]:
-    """Up to ``k`` nearest candidates per query from every training block.
+    """Up to ``k`` nearest candidates per query from every training partition or block.
 
     ``queries`` has ``id, features``; ``train`` has ``id, label, features``.
-    Returns the candidates and the number of blocks they came from.
+    Returns the candidates and the number of groups they came from.
+
+    When the query table is within a checked size (rows and bytes) it is sent
+    once to every task, and the training partitions are scanned where they lie,
+    with no shuffle of the training table.  Larger query tables use the blocked
+    join (:func:`search_blocks`).  ``broadcast_queries`` forces either way.
     """
     spark = queries.sparkSession
     n_train, n_query = train.count(), queries.count()
     if n_train == 0:
         raise ValueError("the training set is empty")
     parallel = spark.sparkContext.defaultParallelism
+    small = n_query <= MAX_BROADCAST_QUERIES and n_query * dim * 8 <= MAX_BROADCAST_QUERY_BYTES
+    if broadcast_queries if broadcast_queries is not None else small:
+        if not small:
+            raise ValueError("the query table is too large to send to every task")
+        if n_query == 0:
+            return spark.createDataFrame([], CANDIDATE_SCHEMA), 1
+        # Bounded by the check above: at most MAX_BROADCAST_QUERY_BYTES of vectors.
+        table = queries.select("id", "features").toArrow()
+        sc = spark.sparkContext
+        ids = sc.broadcast(table.column("id").to_numpy())
+        matrix = sc.broadcast(_matrix(table.column("features"), dim))
+        t = train.select("id", "label", "features")
+        parts = t.rdd.getNumPartitions()
+        if parts < parallel:
+            # A small input in few files: spread the compute over all cores.
+            parts = _BLOCKS_PER_CORE * parallel
+            t = t.repartition(parts)
+        cands = t.mapInArrow(_stream_search(ids, matrix, k, dim, train_block_rows), CANDIDATE_SCHEMA)
+        return cands, parts
     tb = _blocks(n_train, train_block_rows, at_least=min(_BLOCKS_PER_CORE * parallel, max(1, n_train)))
     qb = _blocks(n_query, query_block_rows)
     t = train.select(
