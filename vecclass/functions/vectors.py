@@ -3,6 +3,10 @@
 Vectors of a fixed, known dimension are handled with unrolled element
 expressions so that Spark keeps them inside whole-stage code generation;
 higher-order functions are used only where the length is arbitrary.
+
+The unrolled expressions are written as one SQL expression each: building the
+same tree from hundreds of small Python column operations costs seconds of
+driver time per query, while the parsed SQL gives the identical plan.
 """
 
 from __future__ import annotations
@@ -24,45 +28,58 @@ def as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def vector_fault(features: str | Column, dim: int = DEFAULT_DIM) -> Column:
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sum_of(terms: list[str]) -> str:
+    """``t0 + t1 + ...`` added left to right, in the order given."""
+    return " + ".join(terms)
+
+
+def vector_fault_sql(features: str, dim: int = DEFAULT_DIM) -> str:
+    v = quote(features)
+    return (
+        f"CASE WHEN {v} IS NULL THEN 'null_features' "
+        f"WHEN size({v}) <> {dim} THEN 'wrong_length' "
+        f"WHEN exists({v}, x -> x IS NULL) THEN 'null_element' "
+        f"WHEN exists({v}, x -> isnan(x) OR abs(x) = double('Infinity')) THEN 'not_finite' END"
+    )
+
+
+def vector_fault(features: str, dim: int = DEFAULT_DIM) -> Column:
     """First reason the vector is unusable, or null when it is valid.
 
     A valid vector is non-null, has exactly ``dim`` elements, and every element
     is non-null and finite.
     """
-    v = as_col(features)
-    return (
-        F.when(v.isNull(), F.lit("null_features"))
-        .when(F.size(v) != dim, F.lit("wrong_length"))
-        .when(F.exists(v, lambda x: x.isNull()), F.lit("null_element"))
-        .when(F.exists(v, lambda x: F.isnan(x) | (F.abs(x) == F.lit(INF))), F.lit("not_finite"))
-    )
+    return F.expr(vector_fault_sql(features, dim))
 
 
-def squared_distance(a: str | Column, b: str | Column, dim: int = DEFAULT_DIM) -> Column:
+def squared_distance_sql(a: str, b: str, dim: int = DEFAULT_DIM) -> str:
     """Sum of squared element differences, added in dimension order."""
-    a, b = as_col(a), as_col(b)
-    total = None
-    for i in range(dim):
-        d = a[i] - b[i]
-        term = d * d
-        total = term if total is None else total + term
-    return total
+    qa, qb = quote(a), quote(b)
+    return sum_of([f"(({qa}[{i}] - {qb}[{i}]) * ({qa}[{i}] - {qb}[{i}]))" for i in range(dim)])
+
+
+def squared_distance(a: str, b: str, dim: int = DEFAULT_DIM) -> Column:
+    return F.expr(squared_distance_sql(a, b, dim))
 
 
-def euclidean(a: str | Column, b: str | Column, dim: int = DEFAULT_DIM) -> Column:
+def euclidean(a: str, b: str, dim: int = DEFAULT_DIM) -> Column:
     """Euclidean distance between two valid vectors of length ``dim``."""
-    return F.sqrt(squared_distance(a, b, dim))
+    return F.expr(f"sqrt({squared_distance_sql(a, b, dim)})")
 
 
-def norm(v: str | Column, dim: int = DEFAULT_DIM) -> Column:
+def norm_sql(v: str, dim: int = DEFAULT_DIM) -> str:
+    q = quote(v)
+    return f"sqrt({sum_of([f'({q}[{i}] * {q}[{i}])' for i in range(dim)])})"
+
+
+def norm(v: str, dim: int = DEFAULT_DIM) -> Column:
     """Euclidean length of a valid vector."""
-    v = as_col(v)
-    total = None
-    for i in range(dim):
-        term = v[i] * v[i]
-        total = term if total is None else total + term
-    return F.sqrt(total)
+    return F.expr(norm_sql(v, dim))
 
 
 def scale(v: str | Column, factor: float | Column) -> Column:
@@ -71,16 +88,12 @@ def scale(v: str | Column, factor: float | Column) -> Column:
     return F.transform(as_col(v), lambda x: x * f)
 
 
-def unit_vector(v: str | Column, dim: int = DEFAULT_DIM) -> Column:
+def unit_vector(v: str, dim: int = DEFAULT_DIM) -> Column:
     """``v * (1 / |v|)``; a zero vector gives ``dim`` NaN elements."""
-    v = as_col(v)
-    n = norm(v, dim)
-    inv = F.when(n == 0, F.lit(NAN)).otherwise(F.lit(1.0) / n)
-    return F.array(*[v[i] * inv for i in range(dim)])
-
-
-def element(v: str | Column, i: int) -> Column:
-    return as_col(v)[i]
+    q = quote(v)
+    n = norm_sql(v, dim)
+    inv = f"(CASE WHEN {n} = 0 THEN double('NaN') ELSE 1.0D / {n} END)"
+    return F.expr(f"transform(array({', '.join(f'{q}[{i}]' for i in range(dim))}), x -> x * {inv})")
 
 
 def pack(cols: list[Column]) -> Column:

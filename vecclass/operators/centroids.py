@@ -24,20 +24,24 @@ def class_counts(points: DataFrame) -> DataFrame:
     return points.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _per_dim(fn: str, dim: int, prefix: str, features: str = "features") -> list:
+    return [F.expr(f"{fn}(`{features}`[{i}]) AS {prefix}{i}") for i in range(dim)]
+
+
+def _packed(prefix: str, dim: int, name: str):
+    return F.expr(f"array({', '.join(f'{prefix}{i}' for i in range(dim))}) AS {name}")
+
+
 def class_vector_sums(points: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """``label, n, sums``: element-wise vector sums per label."""
-    v = F.col("features")
-    aggs = [F.sum(v[i]).alias(f"_s{i}") for i in range(dim)]
-    wide = points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *aggs)
-    return wide.select("label", "n", F.array(*[F.col(f"_s{i}") for i in range(dim)]).alias("sums"))
+    wide = points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *_per_dim("sum", dim, "_s"))
+    return wide.select("label", "n", _packed("_s", dim, "sums"))
 
 
 def class_centroids(points: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """``label, n, centroid``: element-wise mean vector per label."""
-    v = F.col("features")
-    aggs = [F.avg(v[i]).alias(f"_m{i}") for i in range(dim)]
-    wide = points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *aggs)
-    return wide.select("label", "n", F.array(*[F.col(f"_m{i}") for i in range(dim)]).alias("centroid"))
+    wide = points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *_per_dim("avg", dim, "_m"))
+    return wide.select("label", "n", _packed("_m", dim, "centroid"))
 
 
 def _small(centroids: DataFrame, limit: int) -> bool:
@@ -60,10 +64,9 @@ def centroid_array(centroids: DataFrame) -> DataFrame:
 
 
 def _ranked_centroids(dim: int):
-    def dist_label(c):
-        return F.struct(euclidean(F.col("features"), c["centroid"], dim).alias("dist"), c["label"].alias("label"))
-
-    return F.transform("_cs", dist_label)
+    """``struct(dist, label)`` for every centroid in the ``_cs`` array column."""
+    d = " + ".join(f"((features[{i}] - c.centroid[{i}]) * (features[{i}] - c.centroid[{i}]))" for i in range(dim))
+    return F.expr(f"transform(_cs, c -> named_struct('dist', sqrt({d}), 'label', c.label))")
 
 
 def with_nearest(
@@ -98,12 +101,14 @@ def nearest_centroid(
     dim: int = DEFAULT_DIM,
     id_col: str = "id",
     keep: list[str] | None = None,
-    check_size: bool = True,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """``keep`` columns plus ``prediction`` and ``dist``: the nearest centroid and its distance.
 
     ``keep`` defaults to every column of ``points`` except ``features`` and must
-    include ``id_col``.  Ties go to the smaller label.
+    include ``id_col``.  Ties go to the smaller label.  ``broadcast`` says whether
+    the centroid table is small enough to send to every task; by default its row
+    count is checked here.
 
     Each point is paired with every centroid (the centroid table, of checked
     size, is broadcast) and the distances come from generated code; a grouped
@@ -112,7 +117,9 @@ def nearest_centroid(
     """
     keep = keep if keep is not None else [c for c in points.columns if c != "features"]
     cents = centroids.select(F.col("label").alias("_clabel"), F.col("centroid"))
-    side = F.broadcast(cents) if not check_size or _small(centroids, MAX_BROADCAST_CENTROIDS) else cents
+    if broadcast is None:
+        broadcast = _small(centroids, MAX_BROADCAST_CENTROIDS)
+    side = F.broadcast(cents) if broadcast else cents
     pairs = points.select(*keep, "features").crossJoin(side)
     cand = F.struct(euclidean("features", "centroid", dim).alias("dist"), F.col("_clabel").alias("label"))
     best = pairs.groupBy(*keep).agg(F.min(cand).alias("_best"))
@@ -160,27 +167,22 @@ def leave_one_group_out(points: DataFrame, group: str, dim: int = DEFAULT_DIM) -
     """
     from vecclass.sources.sinks import stage
 
-    v = F.col("features")
     # One pass over the points: per (group, label) sums, written once; the per-label
     # totals and the group list are derived from that small table.
     per = stage(
-        points.groupBy(group, "label").agg(
-            F.count(F.lit(1)).alias("_gn"), *[F.sum(v[i]).alias(f"_gs{i}") for i in range(dim)]
-        ),
+        points.groupBy(group, "label").agg(F.count(F.lit(1)).alias("_gn"), *_per_dim("sum", dim, "_gs")),
         "group-label-sums",
     )
     tot = per.groupBy("label").agg(
-        F.sum("_gn").alias("_tn"), *[F.sum(f"_gs{i}").alias(f"_ts{i}") for i in range(dim)]
+        F.sum("_gn").alias("_tn"), *[F.expr(f"sum(_gs{i}) AS _ts{i}") for i in range(dim)]
     )
     groups = per.select(group).distinct()
     labels = F.broadcast(tot) if _small(tot, MAX_BROADCAST_CENTROIDS) else tot
     grid = groups.crossJoin(labels).join(per, [group, "label"], "left")
-    others = F.col("_tn") - F.coalesce(F.col("_gn"), F.lit(0))
-    mean = [
-        (F.col(f"_ts{i}") - F.coalesce(F.col(f"_gs{i}"), F.lit(0.0))) / others.cast("double") for i in range(dim)
-    ]
-    cents = grid.where(others > 0).select(
-        group, F.col("label").alias("_clabel"), F.array(*mean).alias("centroid")
+    others = "CAST(_tn - coalesce(_gn, 0) AS DOUBLE)"
+    mean = ", ".join(f"(_ts{i} - coalesce(_gs{i}, 0D)) / {others}" for i in range(dim))
+    cents = grid.where(F.expr(f"{others} > 0")).select(
+        group, F.col("label").alias("_clabel"), F.expr(f"array({mean})").alias("centroid")
     )
     # Every point meets the centroids of its own group's complement.  That table has
     # one row per (group, label); when it is small it is broadcast, otherwise the

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecclass.functions.vectors import DEFAULT_DIM, NAN, as_col, scale, unit_vector
+from vecclass.functions.vectors import DEFAULT_DIM, norm_sql, quote, scale
 
 
 def scale_vectors(df: DataFrame, factor: float, features: str = "features") -> DataFrame:
@@ -22,7 +22,12 @@ def scale_vectors(df: DataFrame, factor: float, features: str = "features") -> D
 
 def l2_normalize(points: DataFrame, dim: int = DEFAULT_DIM, features: str = "features") -> DataFrame:
     """Rescale valid vectors to unit length as ``v * (1 / |v|)``; zero vectors become NaN."""
-    return points.withColumn(features, unit_vector(features, dim))
+    n = norm_sql(features, dim)
+    inv = F.expr(f"CASE WHEN {n} = 0 THEN double('NaN') ELSE 1.0D / {n} END")
+    q = quote(features)
+    scaled = F.expr(f"array({', '.join(f'{q}[{i}] * `_inv`' for i in range(dim))})")
+    out = points.withColumn("_inv", inv).withColumn(features, scaled)
+    return out.select(*points.columns)
 
 
 def drop_zero_vectors(points: DataFrame, dim: int = DEFAULT_DIM, features: str = "features") -> DataFrame:
@@ -43,11 +48,15 @@ def feature_dimension(df: DataFrame, dim: int = DEFAULT_DIM, features: str = "fe
     )
 
 
-def _stat_aggs(features: Column, dim: int) -> list[Column]:
+def _stat_aggs(features: str, dim: int) -> list[Column]:
+    q = quote(features)
     aggs = []
     for i in range(dim):
-        x = features[i]
-        aggs += [F.min(x).alias(f"_min{i}"), F.max(x).alias(f"_max{i}"), F.avg(x).alias(f"_mean{i}")]
+        aggs += [
+            F.expr(f"min({q}[{i}]) AS _min{i}"),
+            F.expr(f"max({q}[{i}]) AS _max{i}"),
+            F.expr(f"avg({q}[{i}]) AS _mean{i}"),
+        ]
     return aggs
 
 
@@ -70,7 +79,7 @@ def _unpivot_stats(wide: DataFrame, dim: int, keys: list[str]) -> DataFrame:
 
 def stats_row(points: DataFrame, dim: int = DEFAULT_DIM, features: str = "features") -> DataFrame:
     """One row with ``_min{i}``, ``_max{i}`` and ``_mean{i}`` for every dimension."""
-    return points.agg(*_stat_aggs(as_col(features), dim))
+    return points.agg(*_stat_aggs(features, dim))
 
 
 def feature_stats(points: DataFrame, dim: int = DEFAULT_DIM, features: str = "features") -> DataFrame:
@@ -82,7 +91,7 @@ def feature_stats_by(
     points: DataFrame, by: list[str], dim: int = DEFAULT_DIM, features: str = "features"
 ) -> DataFrame:
     """Per group and dimension ``pos, min, max, mean``."""
-    wide = points.groupBy(*by).agg(*_stat_aggs(as_col(features), dim))
+    wide = points.groupBy(*by).agg(*_stat_aggs(features, dim))
     return _unpivot_stats(wide, dim, by)
 
 
@@ -101,11 +110,12 @@ def mean_range_normalize(
     """
     stats = stats if stats is not None else stats_row(points, dim, features)
     joined = points.crossJoin(F.broadcast(stats))
-    v = F.col(features)
-    const = F.lit(NAN if fill is None else float(fill))
-    elems = []
-    for i in range(dim):
-        span = F.col(f"_max{i}") - F.col(f"_min{i}")
-        elems.append(F.when(span == 0, const).otherwise((v[i] - F.col(f"_mean{i}")) / span))
-    out_cols = [F.array(*elems).alias(c) if c == features else F.col(c) for c in points.columns]
+    q = quote(features)
+    const = "double('NaN')" if fill is None else f"CAST({float(fill)!r} AS DOUBLE)"
+    elems = [
+        f"CASE WHEN _max{i} - _min{i} = 0 THEN {const} ELSE ({q}[{i}] - _mean{i}) / (_max{i} - _min{i}) END"
+        for i in range(dim)
+    ]
+    normalized = F.expr(f"array({', '.join(elems)})")
+    out_cols = [normalized.alias(c) if c == features else F.col(c) for c in points.columns]
     return joined.select(*out_cols)

@@ -66,20 +66,23 @@ class NearestCentroidClassifier:
         cents = C.class_centroids(points, self.dim)
         if stage_model:
             cents = stage(cents, "ncc-model")
-        if cents.isEmpty():
+        size = cents.count()
+        if size == 0:
             raise ValueError("the training set is empty")
-        return NearestCentroidModel(cents, self.dim)
+        return NearestCentroidModel(cents, self.dim, size)
 
 
 class NearestCentroidModel:
-    """``centroids``: ``label, n, centroid`` per class."""
+    """``centroids``: ``label, n, centroid`` per class; ``size`` is their number."""
 
-    def __init__(self, centroids: DataFrame, dim: int):
-        self.centroids, self.dim = centroids, dim
+    def __init__(self, centroids: DataFrame, dim: int, size: int):
+        self.centroids, self.dim, self.size = centroids, dim, size
 
-    def transform(self, points: DataFrame, check_size: bool = True) -> DataFrame:
-        """Input columns plus ``prediction`` and ``dist`` (to the predicted centroid)."""
-        return C.nearest_centroid(points, self.centroids, self.dim, check_size=check_size)
+    def transform(self, points: DataFrame, id_col: str = "id") -> DataFrame:
+        """``id``, the other non-vector columns, ``prediction`` and ``dist`` (to the predicted centroid)."""
+        return C.nearest_centroid(
+            points, self.centroids, self.dim, id_col=id_col, broadcast=self.size <= C.MAX_BROADCAST_CENTROIDS
+        )
 
 
 def method_rows(**scores: DataFrame) -> DataFrame:
