@@ -24,24 +24,19 @@ def class_counts(points: DataFrame) -> DataFrame:
     return points.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _per_dim(fn: str, dim: int, prefix: str, features: str = "features") -> list:
-    return [F.expr(f"{fn}(`{features}`[{i}]) AS {prefix}{i}") for i in range(dim)]
-
-
-def _packed(prefix: str, dim: int, name: str):
-    return F.expr(f"array({', '.join(f'{prefix}{i}' for i in range(dim))}) AS {name}")
+def _per_dim(fn: str, dim: int, name: str, features: str = "features"):
+    """One aggregate expression: ``array(fn(features[0]), ..., fn(features[dim-1]))``."""
+    return F.expr(f"array({', '.join(f'{fn}(`{features}`[{i}])' for i in range(dim))})").alias(name)
 
 
 def class_vector_sums(points: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """``label, n, sums``: element-wise vector sums per label."""
-    wide = points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *_per_dim("sum", dim, "_s"))
-    return wide.select("label", "n", _packed("_s", dim, "sums"))
+    return points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), _per_dim("sum", dim, "sums"))
 
 
 def class_centroids(points: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """``label, n, centroid``: element-wise mean vector per label."""
-    wide = points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *_per_dim("avg", dim, "_m"))
-    return wide.select("label", "n", _packed("_m", dim, "centroid"))
+    return points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), _per_dim("avg", dim, "centroid"))
 
 
 def _small(centroids: DataFrame, limit: int) -> bool:
@@ -170,17 +165,17 @@ def leave_one_group_out(points: DataFrame, group: str, dim: int = DEFAULT_DIM) -
     # One pass over the points: per (group, label) sums, written once; the per-label
     # totals and the group list are derived from that small table.
     per = stage(
-        points.groupBy(group, "label").agg(F.count(F.lit(1)).alias("_gn"), *_per_dim("sum", dim, "_gs")),
+        points.groupBy(group, "label").agg(F.count(F.lit(1)).alias("_gn"), _per_dim("sum", dim, "_gs")),
         "group-label-sums",
     )
     tot = per.groupBy("label").agg(
-        F.sum("_gn").alias("_tn"), *[F.expr(f"sum(_gs{i}) AS _ts{i}") for i in range(dim)]
+        F.sum("_gn").alias("_tn"), F.expr(f"array({', '.join(f'sum(_gs[{i}])' for i in range(dim))})").alias("_ts")
     )
     groups = per.select(group).distinct()
     labels = F.broadcast(tot) if _small(tot, MAX_BROADCAST_CENTROIDS) else tot
     grid = groups.crossJoin(labels).join(per, [group, "label"], "left")
     others = "CAST(_tn - coalesce(_gn, 0) AS DOUBLE)"
-    mean = ", ".join(f"(_ts{i} - coalesce(_gs{i}, 0D)) / {others}" for i in range(dim))
+    mean = ", ".join(f"(_ts[{i}] - coalesce(_gs[{i}], 0D)) / {others}" for i in range(dim))
     cents = grid.where(F.expr(f"{others} > 0")).select(
         group, F.col("label").alias("_clabel"), F.expr(f"array({mean})").alias("centroid")
     )

@@ -48,50 +48,39 @@ def feature_dimension(df: DataFrame, dim: int = DEFAULT_DIM, features: str = "fe
     )
 
 
-def _stat_aggs(features: str, dim: int) -> list[Column]:
+def _stat_struct(features: str, dim: int):
+    """One aggregate expression: ``struct(_min0, _max0, _mean0, ..., _mean{dim-1})``."""
     q = quote(features)
-    aggs = []
+    fields = []
     for i in range(dim):
-        aggs += [
-            F.expr(f"min({q}[{i}]) AS _min{i}"),
-            F.expr(f"max({q}[{i}]) AS _max{i}"),
-            F.expr(f"avg({q}[{i}]) AS _mean{i}"),
-        ]
-    return aggs
+        fields += [f"'_min{i}', min({q}[{i}])", f"'_max{i}', max({q}[{i}])", f"'_mean{i}', avg({q}[{i}])"]
+    return F.expr(f"named_struct({', '.join(fields)})").alias("_stats")
 
 
 def _unpivot_stats(wide: DataFrame, dim: int, keys: list[str]) -> DataFrame:
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("pos"),
-                    F.col(f"_min{i}").alias("min"),
-                    F.col(f"_max{i}").alias("max"),
-                    F.col(f"_mean{i}").alias("mean"),
-                )
-                for i in range(dim)
-            ]
-        )
+    rows = ", ".join(
+        f"named_struct('pos', {i}, 'min', _stats._min{i}, 'max', _stats._max{i}, 'mean', _stats._mean{i})"
+        for i in range(dim)
     )
-    return wide.select(*keys, rows.alias("_s")).select(*keys, "_s.pos", "_s.min", "_s.max", "_s.mean")
+    exploded = wide.select(*keys, F.expr(f"explode(array({rows}))").alias("_s"))
+    return exploded.select(*keys, "_s.pos", "_s.min", "_s.max", "_s.mean")
 
 
 def stats_row(points: DataFrame, dim: int = DEFAULT_DIM, features: str = "features") -> DataFrame:
     """One row with ``_min{i}``, ``_max{i}`` and ``_mean{i}`` for every dimension."""
-    return points.agg(*_stat_aggs(features, dim))
+    return points.agg(_stat_struct(features, dim)).select("_stats.*")
 
 
 def feature_stats(points: DataFrame, dim: int = DEFAULT_DIM, features: str = "features") -> DataFrame:
     """Per dimension ``pos, min, max, mean`` over all points."""
-    return _unpivot_stats(stats_row(points, dim, features), dim, [])
+    return _unpivot_stats(points.agg(_stat_struct(features, dim)), dim, [])
 
 
 def feature_stats_by(
     points: DataFrame, by: list[str], dim: int = DEFAULT_DIM, features: str = "features"
 ) -> DataFrame:
     """Per group and dimension ``pos, min, max, mean``."""
-    wide = points.groupBy(*by).agg(*_stat_aggs(features, dim))
+    wide = points.groupBy(*by).agg(_stat_struct(features, dim))
     return _unpivot_stats(wide, dim, by)
 
 
