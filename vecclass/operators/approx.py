@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from vecclass.functions.vectors import DEFAULT_DIM
 from vecclass.operators import centroids as C
 from vecclass.operators import neighbors as N
+from vecclass.operators.neighbors import _matrix, _merge_best, _query_table, nearest_in_block
 from vecclass.sources.sinks import stage
 
 # The cell search runs in Python workers; ship its code with the task.
@@ -80,20 +81,20 @@ def _cell_search(query_ids, query_matrix, centres, probe_lists, k: int, dim: int
 
         def query_table(c):
             if c not in tables:
-                tables[c] = N._query_table(q[lists[c]])
+                tables[c] = _query_table(q[lists[c]])
             return tables[c]
 
         def flush(parts):
             nonlocal best
             chunk = pa.concat_tables(parts).combine_chunks()
-            x = N._matrix(chunk.column("features"), dim)
+            x = _matrix(chunk.column("features"), dim)
             cells = _nearest_cells(x, cents)
             steps = []
             for c in np.unique(cells):
                 if lists[c].shape[0] == 0:
                     continue
                 rows = np.nonzero(cells == c)[0]
-                found = N.nearest_in_block(chunk.take(pa.array(rows)), query_table(c), k, dim, part)
+                found = nearest_in_block(chunk.take(pa.array(rows)), query_table(c), k, dim, part)
                 steps.append(
                     (
                         lists[c][found.column("query_id").to_numpy()],
@@ -103,7 +104,7 @@ def _cell_search(query_ids, query_matrix, centres, probe_lists, k: int, dim: int
                     )
                 )
             if steps:
-                best = N._merge_best(steps if best is None else [best, *steps], k)
+                best = _merge_best(steps if best is None else [best, *steps], k)
 
         for batch in batches:
             if batch.num_rows == 0:
@@ -166,7 +167,7 @@ def _scan_cells(spark, queries, train, cents, k, dim, probes, block_rows):
     centre_rows = sorted(cents.select("label", "centroid").collect(), key=lambda r: r.label.encode("utf-8"))
     centres = np.array([r.centroid for r in centre_rows], dtype=np.float64)
     table = queries.select("id", "features").toArrow()
-    q = N._matrix(table.column("features"), dim)
+    q = _matrix(table.column("features"), dim)
     sc = spark.sparkContext
     ids = sc.broadcast(table.column("id").to_numpy())
     matrix = sc.broadcast(q)

@@ -37,9 +37,9 @@ def number_rows(
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [*group_by, *order_by]
-    n = num_partitions or max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    # As many ranges as the input has splits (each about one file split in size),
+    # and at least one per core.
+    n = num_partitions or max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
