@@ -62,8 +62,8 @@ def _with(*parts: str) -> str:
 
 def _accuracy(pred: str) -> str:
     return f"""
-SELECT count_if(t.label = p.prediction) AS n_correct, count(*) AS n_total,
-       CASE WHEN count(*) = 0 THEN 'NaN'::DOUBLE ELSE count_if(t.label = p.prediction) / count(*) END AS accuracy
+SELECT count(*) FILTER (WHERE t.label = p.prediction) AS n_correct, count(*) AS n_total,
+       CASE WHEN count(*) = 0 THEN 'NaN'::DOUBLE ELSE count(*) FILTER (WHERE t.label = p.prediction) / count(*) END AS accuracy
 FROM truth t LEFT JOIN {pred} p ON t.id = p.id
 """
 
@@ -162,9 +162,9 @@ FROM (SELECT label, unnest(features) AS x, unnest(range(28)) AS pos FROM train)
 """
 
 FEATURE_DIMENSION_SQL = _with(_POINTS) + """
-SELECT count(*) AS n_rows, count_if(features IS NULL) AS n_null_features,
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE features IS NULL) AS n_null_features,
        min(len(features))::INTEGER AS min_len, max(len(features))::INTEGER AS max_len,
-       count_if(len(features) = 28) AS n_len_28
+       count(*) FILTER (WHERE len(features) = 28) AS n_len_28
 FROM tp
 """
 
@@ -215,8 +215,8 @@ methods AS (SELECT * FROM (VALUES ('knn'), ('ncc')) m(method))
 """
 
 PER_CLASS_ACCURACY_SQL = _with(_POINTS, _KNN5, _CENTROIDS, _BOTH) + """
-SELECT m.method, t.label, count(*) AS n_total, count_if(t.label = p.prediction) AS n_correct,
-       count_if(t.label = p.prediction) / count(*) AS recall
+SELECT m.method, t.label, count(*) AS n_total, count(*) FILTER (WHERE t.label = p.prediction) AS n_correct,
+       count(*) FILTER (WHERE t.label = p.prediction) / count(*) AS recall
 FROM methods m CROSS JOIN truth t LEFT JOIN both_preds p ON p.method = m.method AND p.id = t.id
 GROUP BY m.method, t.label
 """
@@ -233,13 +233,13 @@ FROM both_preds GROUP BY method, prediction
 """
 
 CLASSIFIER_AGREEMENT_SQL = _with(_POINTS, _KNN5, _CENTROIDS) + """
-SELECT count(*) AS n_points, count_if(a = b) AS n_agree,
-       CASE WHEN count(*) = 0 THEN 'NaN'::DOUBLE ELSE count_if(a = b) / count(*) END AS agreement,
-       count_if(a = b AND label IS NOT NULL) AS n_labeled_agree,
-       count_if(a = b AND a = label) AS n_correct_agree,
-       count_if(a <> b AND label IS NOT NULL) AS n_labeled_differ,
-       count_if(a <> b AND a = label) AS n_knn_right_differ,
-       count_if(a <> b AND b = label) AS n_ncc_right_differ
+SELECT count(*) AS n_points, count(*) FILTER (WHERE a = b) AS n_agree,
+       CASE WHEN count(*) = 0 THEN 'NaN'::DOUBLE ELSE count(*) FILTER (WHERE a = b) / count(*) END AS agreement,
+       count(*) FILTER (WHERE a = b AND label IS NOT NULL) AS n_labeled_agree,
+       count(*) FILTER (WHERE a = b AND a = label) AS n_correct_agree,
+       count(*) FILTER (WHERE a <> b AND label IS NOT NULL) AS n_labeled_differ,
+       count(*) FILTER (WHERE a <> b AND a = label) AS n_knn_right_differ,
+       count(*) FILTER (WHERE a <> b AND b = label) AS n_ncc_right_differ
 FROM (SELECT q.label, k.prediction AS a, c.prediction AS b
       FROM queries q JOIN knn k ON q.id = k.id JOIN ncc c ON q.id = c.id)
 """
@@ -257,8 +257,8 @@ kpred AS (SELECT k, query_id AS id, label AS prediction FROM kvotes
 """
 
 KNN_K_SWEEP_SQL = _with(_POINTS, _SWEEP) + """
-SELECT ks.k::INTEGER AS k, count_if(t.label = p.prediction) AS n_correct, count(*) AS n_total,
-       count_if(t.label = p.prediction) / count(*) AS accuracy
+SELECT ks.k::INTEGER AS k, count(*) FILTER (WHERE t.label = p.prediction) AS n_correct, count(*) AS n_total,
+       count(*) FILTER (WHERE t.label = p.prediction) / count(*) AS accuracy
 FROM ks CROSS JOIN truth t LEFT JOIN kpred p ON p.k = ks.k AND p.id = t.id
 GROUP BY ks.k
 """
@@ -280,23 +280,25 @@ pred AS (
   FROM pts p LEFT JOIN cent c ON c.run_id = p.run_id
   QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY list_distance(p.features, c.centroid), c.label) = 1
 )
-SELECT run_id, count(*) AS n_total, count_if(label = prediction) AS n_correct,
-       count_if(label = prediction) / count(*) AS accuracy
+SELECT run_id, count(*) AS n_total, count(*) FILTER (WHERE label = prediction) AS n_correct,
+       count(*) FILTER (WHERE label = prediction) / count(*) AS accuracy
 FROM pred GROUP BY run_id
 """
 
 # Line numbering and parsing of the text tables.
-_LINES = r"""
-nb AS (
+def _lines_cte(table: str, p: str = "") -> str:
+    """CTEs ``{p}lines`` (parseable or not, numbered) and ``{p}judged`` (with the first fault)."""
+    return rf"""
+{p}nb AS (
   SELECT file_name, line_no, value,
          row_number() OVER (ORDER BY file_name, line_no) - 1 AS id
   FROM {table} WHERE NOT regexp_full_match(value, '[ \t]*')
 ),
-body AS (SELECT *, regexp_replace(value, ',+$', '') AS b FROM nb),
-split AS (
-  SELECT *, string_split(b, ',') AS parts, strpos(b, ',') > 0 AS has_fields FROM body
+{p}body AS (SELECT *, regexp_replace(value, ',+$', '') AS b FROM {p}nb),
+{p}split AS (
+  SELECT *, string_split(b, ',') AS parts, strpos(b, ',') > 0 AS has_fields FROM {p}body
 ),
-parsed AS (
+{p}parsed AS (
   SELECT file_name, line_no, value, id, parts[1] AS label,
          CASE WHEN NOT has_fields THEN true
               ELSE len(list_filter(parts[2:], lambda f: NOT regexp_full_match(
@@ -304,25 +306,28 @@ parsed AS (
                      '[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity'))) = 0
          END AS parseable,
          parts, has_fields
-  FROM split
+  FROM {p}split
 ),
-lines AS (
+{p}lines AS (
   SELECT file_name, line_no, value, id, label, parseable,
          CASE WHEN NOT parseable THEN NULL
               WHEN NOT has_fields THEN []::DOUBLE[]
               ELSE list_transform(parts[2:], lambda f: regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')::DOUBLE)
          END AS features
-  FROM parsed
+  FROM {p}parsed
 ),
-judged AS (
+{p}judged AS MATERIALIZED (
   SELECT *, CASE WHEN NOT parseable THEN 'bad_field'
                  WHEN len(features) <> 28 THEN 'wrong_length'
                  WHEN len(list_filter(features, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'not_finite'
             END AS fault
-  FROM lines
+  FROM {p}lines
 )
 """
 
+
+_LINES = _lines_cte("{table}")
+
 ROW_INDEX_SQL = r"""
 SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) - 1 AS id
 FROM train_lines WHERE NOT regexp_full_match(value, '[ \t]*')
@@ -344,10 +349,10 @@ INGEST_REPORT_SQL = "WITH " + _LINES.replace("{table}", "train_lines").strip() +
 SELECT a.file_name, a.n_lines, a.n_blank,
        coalesce(j.n_valid, 0) AS n_valid, coalesce(j.n_bad_field, 0) AS n_bad_field,
        coalesce(j.n_wrong_length, 0) AS n_wrong_length, coalesce(j.n_not_finite, 0) AS n_not_finite
-FROM (SELECT file_name, count(*) AS n_lines, count_if(regexp_full_match(value, '[ \t]*')) AS n_blank
+FROM (SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE regexp_full_match(value, '[ \t]*')) AS n_blank
       FROM train_lines GROUP BY file_name) a
-LEFT JOIN (SELECT file_name, count_if(fault IS NULL) AS n_valid, count_if(fault = 'bad_field') AS n_bad_field,
-                  count_if(fault = 'wrong_length') AS n_wrong_length, count_if(fault = 'not_finite') AS n_not_finite
+LEFT JOIN (SELECT file_name, count(*) FILTER (WHERE fault IS NULL) AS n_valid, count(*) FILTER (WHERE fault = 'bad_field') AS n_bad_field,
+                  count(*) FILTER (WHERE fault = 'wrong_length') AS n_wrong_length, count(*) FILTER (WHERE fault = 'not_finite') AS n_not_finite
            FROM judged GROUP BY file_name) j USING (file_name)
 """
 
@@ -411,3 +416,117 @@ ORACLE_SQL: dict[str, str] = {
     "ncc_fit_text": NCC_FIT_TEXT_SQL,
     "feature_stats_text": FEATURE_STATS_TEXT_SQL,
 }
+
+
+# --- text jobs with classification -----------------------------------------------------
+
+_TEXT_POINTS = (
+    _lines_cte("train_lines", "tr_").strip()
+    + ","
+    + _lines_cte("test_lines", "te_").strip()
+    + """,
+train AS MATERIALIZED (SELECT id, label, features FROM tr_judged WHERE fault IS NULL),
+queries AS MATERIALIZED (SELECT id, label, features FROM te_judged WHERE fault IS NULL),
+truth AS (SELECT id, label FROM te_lines WHERE parseable)
+"""
+)
+
+KNN_CLASSIFY_TEXT_SQL = _with(_TEXT_POINTS, _KNN5) + """
+SELECT q.id, q.label, k.prediction FROM queries q JOIN knn k ON q.id = k.id
+"""
+
+NCC_CLASSIFY_TEXT_SQL = _with(_TEXT_POINTS, _CENTROIDS) + """
+SELECT q.id, q.label, c.prediction, c.dist FROM queries q JOIN ncc c ON q.id = c.id
+"""
+
+COMPARE_CLASSIFIERS_TEXT_SQL = _with(_TEXT_POINTS, _KNN5, _CENTROIDS) + f"""
+SELECT 'knn' AS method, * FROM ({_accuracy("knn")})
+UNION ALL
+SELECT 'ncc' AS method, * FROM ({_accuracy("ncc")})
+"""
+
+MEAN_RANGE_NORMALIZE_TEXT_SQL = _with(_TEXT_POINTS, _STATS) + """
+SELECT p.id, p.label,
+  list(CASE WHEN s.max = s.min THEN 'NaN'::DOUBLE ELSE (p.features[s.pos + 1] - s.mean) / (s.max - s.min) END
+       ORDER BY s.pos) AS features
+FROM train p CROSS JOIN stats s
+GROUP BY p.id, p.label
+"""
+
+# --- arriving points, final over the whole table -----------------------------------------
+
+_EVENTS = f"""
+tp AS (SELECT DISTINCT ON (point_id) * FROM train_points),
+train AS MATERIALIZED (SELECT point_id AS id, label, features FROM tp WHERE label IS NOT NULL AND {_VALID}),
+ev AS MATERIALIZED (SELECT DISTINCT ON (event_id) * FROM incoming_points),
+queries AS MATERIALIZED (
+  SELECT event_id AS id, site, sent_at, received_at, label, features FROM ev WHERE {_VALID}
+)
+"""
+
+NCC_PREDICT_STREAM_SQL = _with(_EVENTS, _CENTROIDS) + """
+SELECT q.id AS event_id, q.site, timezone('UTC', q.sent_at) AS sent_at, c.prediction
+FROM queries q JOIN ncc c ON q.id = c.id
+"""
+
+KNN_PREDICT_STREAM_SQL = _with(_EVENTS, _KNN5) + """
+SELECT q.id AS event_id, q.site, timezone('UTC', q.sent_at) AS sent_at, k.prediction
+FROM queries q JOIN knn k ON q.id = k.id
+"""
+
+STREAM_PREDICTION_COUNTS_SQL = _with(_EVENTS, _CENTROIDS) + """
+SELECT timezone('UTC', time_bucket(INTERVAL 10 MINUTE, q.sent_at, TIMESTAMPTZ '1970-01-01 00:00:00+00')) AS window_start,
+       c.prediction, count(*) AS n
+FROM queries q JOIN ncc c ON q.id = c.id
+GROUP BY ALL
+"""
+
+STREAM_ACCURACY_BY_SITE_SQL = _with(_EVENTS, _CENTROIDS) + """
+SELECT e.site, count(*) AS n_total, count(*) FILTER (WHERE c.prediction = e.label) AS n_correct,
+       count(*) FILTER (WHERE c.prediction = e.label) / count(*) AS accuracy
+FROM ev e LEFT JOIN ncc c ON e.event_id = c.id
+WHERE e.label IS NOT NULL
+GROUP BY e.site
+"""
+
+NCC_FIT_STREAM_SQL = f"""
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM incoming_points),
+train AS MATERIALIZED (SELECT event_id AS id, label, features FROM ev WHERE label IS NOT NULL AND {_VALID}),
+""" + _CENTROIDS.strip().split(",\nncc AS")[0] + """
+SELECT label, n, centroid FROM cent
+"""
+
+STREAM_QUARANTINE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM incoming_points)
+SELECT event_id, site, timezone('UTC', received_at) AS received_at, reason FROM (
+  SELECT *, CASE WHEN features IS NULL THEN 'null_features'
+                 WHEN len(features) <> 28 THEN 'wrong_length'
+                 WHEN len(list_filter(features, lambda x: x IS NULL)) > 0 THEN 'null_element'
+                 WHEN len(list_filter(features, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'not_finite'
+            END AS reason
+  FROM ev)
+WHERE reason IS NOT NULL
+"""
+
+STREAM_ARRIVAL_LAG_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) *, (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS lag
+            FROM incoming_points)
+SELECT site, count(*) AS n, max(lag) AS max_lag, count(*) FILTER (WHERE lag > 600) AS n_late_10m, count(*) FILTER (WHERE lag < 0) AS n_negative
+FROM ev GROUP BY site
+"""
+
+ORACLE_SQL.update(
+    {
+        "knn_classify_text": KNN_CLASSIFY_TEXT_SQL,
+        "ncc_classify_text": NCC_CLASSIFY_TEXT_SQL,
+        "compare_classifiers_text": COMPARE_CLASSIFIERS_TEXT_SQL,
+        "mean_range_normalize_text": MEAN_RANGE_NORMALIZE_TEXT_SQL,
+        "ncc_predict_stream": NCC_PREDICT_STREAM_SQL,
+        "knn_predict_stream": KNN_PREDICT_STREAM_SQL,
+        "stream_prediction_counts": STREAM_PREDICTION_COUNTS_SQL,
+        "stream_accuracy_by_site": STREAM_ACCURACY_BY_SITE_SQL,
+        "ncc_fit_stream": NCC_FIT_STREAM_SQL,
+        "stream_quarantine": STREAM_QUARANTINE_SQL,
+        "stream_arrival_lag": STREAM_ARRIVAL_LAG_SQL,
+    }
+)
