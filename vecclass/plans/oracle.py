@@ -530,3 +530,68 @@ ORACLE_SQL.update(
         "stream_arrival_lag": STREAM_ARRIVAL_LAG_SQL,
     }
 )
+
+# --- classification after rescaling both sides ---------------------------------------------
+
+_RAW_POINTS = _POINTS.replace("train AS MATERIALIZED (", "rtrain AS MATERIALIZED (").replace(
+    "queries AS MATERIALIZED (", "rqueries AS MATERIALIZED ("
+)
+
+# Unit length: zero vectors left out, every other vector times 1 / |v|.
+_UNIT = """
+train AS MATERIALIZED (
+  SELECT id, label, list_transform(features, lambda x: x * (1.0 / nrm)) AS features
+  FROM (SELECT *, sqrt(list_reduce(list_transform(features, lambda x: x * x), lambda a, b: a + b)) AS nrm FROM rtrain)
+  WHERE nrm <> 0
+),
+queries AS MATERIALIZED (
+  SELECT id, label, list_transform(features, lambda x: x * (1.0 / nrm)) AS features
+  FROM (SELECT *, sqrt(list_reduce(list_transform(features, lambda x: x * x), lambda a, b: a + b)) AS nrm FROM rqueries)
+  WHERE nrm <> 0
+)
+"""
+
+# Mean-range scaling of both sides with the training statistics; constant dimensions become 0.
+_SCALED = """
+rstats AS (
+  SELECT pos, min(x) AS min, max(x) AS max, avg(x) AS mean
+  FROM (SELECT unnest(features) AS x, unnest(range(28)) AS pos FROM rtrain) GROUP BY pos
+),
+train AS MATERIALIZED (
+  SELECT p.id, p.label,
+    list(CASE WHEN s.max = s.min THEN 0.0 ELSE (p.features[s.pos + 1] - s.mean) / (s.max - s.min) END
+         ORDER BY s.pos) AS features
+  FROM rtrain p CROSS JOIN rstats s GROUP BY p.id, p.label
+),
+queries AS MATERIALIZED (
+  SELECT p.id, p.label,
+    list(CASE WHEN s.max = s.min THEN 0.0 ELSE (p.features[s.pos + 1] - s.mean) / (s.max - s.min) END
+         ORDER BY s.pos) AS features
+  FROM rqueries p CROSS JOIN rstats s GROUP BY p.id, p.label
+)
+"""
+
+KNN_PREDICT_L2_SQL = _with(_RAW_POINTS, _UNIT, _KNN5) + """
+SELECT q.id AS point_id, q.label, k.prediction FROM queries q JOIN knn k ON q.id = k.id
+"""
+
+NCC_PREDICT_L2_SQL = _with(_RAW_POINTS, _UNIT, _CENTROIDS) + """
+SELECT q.id AS point_id, q.label, c.prediction FROM queries q JOIN ncc c ON q.id = c.id
+"""
+
+KNN_PREDICT_NORMALIZED_SQL = _with(_RAW_POINTS, _SCALED, _KNN5) + """
+SELECT q.id AS point_id, q.label, k.prediction FROM queries q JOIN knn k ON q.id = k.id
+"""
+
+NCC_PREDICT_NORMALIZED_SQL = _with(_RAW_POINTS, _SCALED, _CENTROIDS) + """
+SELECT q.id AS point_id, q.label, c.prediction FROM queries q JOIN ncc c ON q.id = c.id
+"""
+
+ORACLE_SQL.update(
+    {
+        "knn_predict_l2": KNN_PREDICT_L2_SQL,
+        "ncc_predict_l2": NCC_PREDICT_L2_SQL,
+        "knn_predict_normalized": KNN_PREDICT_NORMALIZED_SQL,
+        "ncc_predict_normalized": NCC_PREDICT_NORMALIZED_SQL,
+    }
+)
