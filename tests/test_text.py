@@ -133,3 +133,23 @@ def test_end_to_end_text_job(spark, scratch):
     assert got == {"knn": (3, 4), "ncc": (3, 4)}
     for out in (knn_out, ncc_out):
         assert os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+def test_positional_join_pairs_rows_by_order(spark):
+    from vecclass.sources.positions import positional_join
+
+    left = spark.createDataFrame([(f"f{i:02d}", i, f"v{i}") for i in range(30)], "file string, n long, v string")
+    right = spark.createDataFrame([(100 - i, f"w{i}") for i in range(25)], "k long, w string").repartition(4)
+    got = positional_join(left, right, ["file", "n"], ["k"]).orderBy("id").collect()
+    assert len(got) == 25
+    # Right rows are ordered by k ascending, so row i of the right side is w(24 - i).
+    assert [(r.v, r.w) for r in got[:3]] == [("v0", "w24"), ("v1", "w23"), ("v2", "w22")]
+
+
+def test_attach_labels_keeps_vectors_without_a_label(spark):
+    from vecclass.operators.evaluate import attach_labels
+
+    vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "id long, features array<double>")
+    labels = spark.createDataFrame([(1, "b")], "id long, label string")
+    got = {r.id: r.label for r in attach_labels(vectors, labels).collect()}
+    assert got == {0: None, 1: "b"}

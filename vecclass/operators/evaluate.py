@@ -20,6 +20,11 @@ def ratio(num: str | Column, den: str | Column) -> Column:
     return F.when(d == 0, F.lit(NAN)).otherwise(n.cast("double") / d.cast("double"))
 
 
+def attach_labels(vectors: DataFrame, labels: DataFrame, id_col: str = "id", label: str = "label") -> DataFrame:
+    """Pair every vector with its label from a separate ``id, label`` table (missing labels are null)."""
+    return vectors.join(labels.select(id_col, label), id_col, "left")
+
+
 def scored(truth: DataFrame, predictions: DataFrame, id_col: str = "id") -> DataFrame:
     """``id, label, prediction`` for every truth row; prediction null when missing."""
     preds = predictions.select(F.col(id_col).alias("_pid"), "prediction")

@@ -58,3 +58,18 @@ def number_rows(
     out = ranged.join(spans.select("_part", *group_by, "_offset", "_first"), ["_part", *group_by])
     pos = F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(start)
     return out.withColumn(name, pos.cast("bigint")).drop("_seq", "_part", "_local", "_offset", "_first")
+
+
+def positional_join(
+    left: DataFrame, right: DataFrame, left_order: Sequence[str], right_order: Sequence[str], name: str = "id"
+) -> DataFrame:
+    """Pair row *i* of ``left`` with row *i* of ``right``, each in its own order.
+
+    Both sides are numbered from 0 with :func:`number_rows` and joined on the
+    number, whatever their partitioning; surplus rows of the longer side are
+    dropped.  The result has ``name`` and the columns of both sides (which must
+    not share other names).
+    """
+    a = number_rows(left, order_by=left_order, name=name)
+    b = number_rows(right, order_by=right_order, name=name)
+    return a.join(b, name, "inner")
