@@ -153,3 +153,11 @@ def test_attach_labels_keeps_vectors_without_a_label(spark):
     labels = spark.createDataFrame([(1, "b")], "id long, label string")
     got = {r.id: r.label for r in attach_labels(vectors, labels).collect()}
     assert got == {0: None, 1: "b"}
+
+
+def test_tab_separated_lines_with_the_label_last(spark):
+    values = ["1.5\t2\ta", "3\t-4.0\tb\t", "x\t1\tc", "7\t d"]
+    pts, rejects = L.read_labeled_lines(_lines(spark, values), dim=2, sep="\t", label_last=True)
+    got = {r.line_no: (r.label, r.features) for r in pts.collect()}
+    assert got == {1: ("a", [1.5, 2.0]), 2: ("b", [3.0, -4.0]), 4: (" d", [7.0])}
+    assert [r.line_no for r in rejects.collect()] == [3]

@@ -24,8 +24,6 @@ from vecclass.functions.vectors import DEFAULT_DIM, INF, as_col
 _PAD = r"[\x00-\x20]"
 # One numeric field: a decimal number or one of the three special values.
 _NUMBER = r"(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)"
-# One well-formed numeric field together with the comma before it.
-_FIELD = rf",{_PAD}*{_NUMBER}{_PAD}*(?=,|$)"
 
 # Reasons a non-blank line cannot be used, in the order they are checked.
 LINE_FAULTS = ("bad_field", "wrong_length", "not_finite")
@@ -36,26 +34,33 @@ def is_blank(value: str | Column) -> Column:
     return as_col(value).rlike(r"^[ \t]*$")
 
 
-def strip_trailing_commas(value: str | Column) -> Column:
-    return F.regexp_replace(as_col(value), r",+$", "")
+def strip_trailing_commas(value: str | Column, sep: str = ",") -> Column:
+    return F.regexp_replace(as_col(value), rf"(?:\Q{sep}\E)+$", "")
 
 
-def parse_columns(value: str | Column) -> dict[str, Column]:
+def parse_columns(value: str | Column, sep: str = ",", label_last: bool = False) -> dict[str, Column]:
     """Expressions for ``label``, ``parseable`` and ``features`` of one line.
 
-    ``features`` is null for an unparseable line and an empty array for a label
-    alone.
+    Fields are separated by ``sep``; the label is the first field, or the last
+    one with ``label_last``.  ``features`` is null for an unparseable line and an
+    empty array for a label alone.
     """
-    body = strip_trailing_commas(value)
-    has_fields = F.instr(body, ",") > 0
-    label = F.substring_index(body, ",", 1)
-    rest = F.substring(body, F.instr(body, ",") + 1, 1 << 30)
-    tidy = F.regexp_replace(F.regexp_replace(rest, rf"^{_PAD}+|{_PAD}+$", ""), rf"{_PAD}*,{_PAD}*", ",")
+    q = rf"\Q{sep}\E"
+    body = strip_trailing_commas(value, sep)
+    has_fields = F.instr(body, sep) > 0
+    if label_last:
+        label = F.substring_index(body, sep, -1)
+        rest = F.substring(body, F.lit(1), F.length(body) - F.length(label) - len(sep))
+    else:
+        label = F.substring_index(body, sep, 1)
+        rest = F.substring(body, F.instr(body, sep) + len(sep), 1 << 30)
+    tidy = F.regexp_replace(F.regexp_replace(rest, rf"^{_PAD}+|{_PAD}+$", ""), rf"{_PAD}*{q}{_PAD}*", sep)
     # Removing every well-formed field leaves nothing exactly when all fields parse.  Matching
     # field by field keeps the regular expression shallow however long the line is.
-    after_label = F.substring(body, F.instr(body, ","), 1 << 30)
-    parseable = ~has_fields | (F.regexp_replace(after_label, _FIELD, "") == "")
-    numbers = F.split(tidy, ",").cast("array<double>")
+    fields = F.concat(F.lit(sep), rest)
+    field = rf"{q}{_PAD}*{_NUMBER}{_PAD}*(?={q}|$)"
+    parseable = ~has_fields | (F.regexp_replace(fields, field, "") == "")
+    numbers = F.split(tidy, q).cast("array<double>")
     features = (
         F.when(~parseable, F.lit(None).cast("array<double>"))
         .when(~has_fields, F.array().cast("array<double>"))

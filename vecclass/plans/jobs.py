@@ -10,7 +10,8 @@ ones.
 Run from the command line::
 
     python -m vecclass.plans.jobs --train TRAIN_PATH --test TEST_PATH \\
-        --knn-output KNN_DIR --ncc-output NCC_DIR [--k 5] [--quarantine DIR]
+        --knn-output KNN_DIR --ncc-output NCC_DIR [--k 5] [--quarantine DIR] \\
+        [--dim 28] [--sep ','] [--label-last]
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ class ParsedText:
         )
 
 
-def parse_text(lines: DataFrame, dim: int = DEFAULT_DIM) -> ParsedText:
-    return ParsedText(number_lines(parse_lines(lines, dim)))
+def parse_text(lines: DataFrame, dim: int = DEFAULT_DIM, sep: str = ",", label_last: bool = False) -> ParsedText:
+    return ParsedText(number_lines(parse_lines(lines, dim, sep, label_last)))
 
 
 def knn_text_predictions(train: ParsedText, test: ParsedText, k: int = 5, dim: int = DEFAULT_DIM) -> DataFrame:
@@ -73,6 +74,8 @@ def classify_text(
     k: int = 5,
     quarantine_output: str | None = None,
     dim: int = DEFAULT_DIM,
+    sep: str = ",",
+    label_last: bool = False,
 ) -> DataFrame:
     """Classify every test line both ways, write both prediction folders and score them.
 
@@ -82,7 +85,8 @@ def classify_text(
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    train, test = parse_text(train_lines, dim), parse_text(test_lines, dim)
+    train = parse_text(train_lines, dim, sep, label_last)
+    test = parse_text(test_lines, dim, sep, label_last)
     if quarantine_output:
         write_table(train.rejects.unionByName(test.rejects), quarantine_output)
     # Each prediction table is written once, then both saved as text and scored.
@@ -104,6 +108,9 @@ def run_text_job(
     ncc_output: str,
     k: int = 5,
     quarantine_output: str | None = None,
+    dim: int = DEFAULT_DIM,
+    sep: str = ",",
+    label_last: bool = False,
 ) -> DataFrame:
     """Read training and test text files and run :func:`classify_text`."""
     return classify_text(
@@ -113,6 +120,9 @@ def run_text_job(
         ncc_output,
         k,
         quarantine_output,
+        dim,
+        sep,
+        label_last,
     )
 
 
@@ -124,9 +134,23 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--ncc-output", required=True)
     p.add_argument("--quarantine")
     p.add_argument("--k", type=int, default=5)
+    p.add_argument("--dim", type=int, default=DEFAULT_DIM, help="vector length a line must have")
+    p.add_argument("--sep", default=",", help="field separator (default ',')")
+    p.add_argument("--label-last", action="store_true", help="the label is the last field, not the first")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("vecclass-text-job").getOrCreate()
-    result = run_text_job(spark, args.train, args.test, args.knn_output, args.ncc_output, args.k, args.quarantine)
+    result = run_text_job(
+        spark,
+        args.train,
+        args.test,
+        args.knn_output,
+        args.ncc_output,
+        args.k,
+        args.quarantine,
+        args.dim,
+        args.sep,
+        args.label_last,
+    )
     for row in result.collect():
         print(f"{row.method}: accuracy {row.accuracy} ({row.n_correct} of {row.n_total})")
 

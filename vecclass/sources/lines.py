@@ -32,13 +32,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", "line_no", "value")
 
 
-def parse_lines(lines: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
+def parse_lines(lines: DataFrame, dim: int = DEFAULT_DIM, sep: str = ",", label_last: bool = False) -> DataFrame:
     """Add ``blank``, ``label``, ``parseable``, ``features`` and ``fault`` to every line.
 
     ``fault`` is the first of ``bad_field``, ``wrong_length`` and ``not_finite``
-    that applies to a non-blank line, or null for a usable one.
+    that applies to a non-blank line, or null for a usable one.  ``sep`` and
+    ``label_last`` describe other layouts, such as tab-separated lines ending
+    with the label.
     """
-    parsed = parse_columns("value")
+    parsed = parse_columns("value", sep, label_last)
     out = (
         lines.withColumn("blank", is_blank("value"))
         .withColumn("label", parsed["label"])
@@ -55,14 +57,16 @@ def number_lines(parsed: DataFrame) -> DataFrame:
     return number_rows(parsed.where(~F.col("blank")), order_by=["file_name", "line_no"], name="id")
 
 
-def read_labeled_lines(lines: DataFrame, dim: int = DEFAULT_DIM) -> tuple[DataFrame, DataFrame]:
+def read_labeled_lines(
+    lines: DataFrame, dim: int = DEFAULT_DIM, sep: str = ",", label_last: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Parse and number text lines.
 
     Returns ``(points, rejects)``: ``points`` has ``id, file_name, line_no, label,
     features, fault`` for every parseable line (any vector length);
     ``rejects`` has ``file_name, line_no, id, value, reason`` for unparseable ones.
     """
-    numbered = number_lines(parse_lines(lines, dim))
+    numbered = number_lines(parse_lines(lines, dim, sep, label_last))
     points = numbered.where(F.col("parseable")).select("id", "file_name", "line_no", "label", "features", "fault")
     rejects = numbered.where(~F.col("parseable")).select(
         "file_name", "line_no", "id", "value", F.lit("bad_field").alias("reason")
