@@ -1,4 +1,4 @@
-"""Classifiers with a ``fit(points) -> model`` / ``model.transform(points)`` contract.
+"""Classifiers with a ``fit(points) -> model`` / ``model.transform(points)`` interface.
 
 Points frames have ``id, label, features``.  Fitting validates its input and
 fails on an empty training set; transforming adds ``prediction``.
