@@ -72,3 +72,14 @@ def test_centroid_stream_matches_batch(spark, data_root):
     for k in want:
         assert got[k][0] == want[k][0]
         assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(got[k][1], want[k][1]))
+
+
+def test_leftover_staging_folder_is_not_read(spark, scratch):
+    from vecclass.sources.sinks import commit_folder
+
+    out = os.path.join(scratch, "published")
+    os.makedirs(os.path.join(out, "_staging-batch_id=1-left-by-a-crash"))
+    rows = spark.createDataFrame([(1, "a")], "event_id long, prediction string")
+    rows.write.parquet(os.path.join(out, "_staging-batch_id=1-left-by-a-crash", "data"))
+    commit_folder(spark, os.path.join(out, "batch_id=0"), lambda p: rows.write.parquet(p))
+    assert spark.read.parquet(out).count() == 1

@@ -1,7 +1,8 @@
 """Writers that publish a folder completely or not at all.
 
-Output is written to a fresh staging folder beside the target and renamed into
-place once Spark's commit succeeded, so a reader never sees a half-written
+Output is written to a fresh staging folder beside the target (named with a
+leading ``_`` so that readers skip it) and renamed into place once Spark's
+commit succeeded, so a reader never sees a half-written
 folder and old part files never mix with new ones.  A rerun that finds the
 target already complete leaves it as it is; a target that exists but was not
 made this way is an error rather than something to delete.
@@ -43,7 +44,11 @@ def commit_folder(spark: SparkSession, path: str, write: Callable[[str], None])
         return False
     if exists(spark, path):
         raise FileExistsError(f"{path} exists and was not written by a completed run")
-    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
+    # The staging folder sits beside the target under a name starting with "_", which
+    # Spark's readers skip, so a folder left by a crash is never read as output.
+    base = path.rstrip("/")
+    parent, _, name = base.rpartition("/")
+    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
     write(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, path)
