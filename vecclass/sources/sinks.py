@@ -44,11 +44,12 @@ def commit_folder(spark: SparkSession, path: str, write: Callable[[str], None])
         return False
     if exists(spark, path):
         raise FileExistsError(f"{path} exists and was not written by a completed run")
-    # The staging folder sits beside the target under a name starting with "_", which
-    # Spark's readers skip, so a folder left by a crash is never read as output.
+    # The staging folder sits beside the target under a name starting with "_" and
+    # holding no "=", which Spark's readers skip, so a folder left by a crash is never
+    # read as output (nor as a partition).
     base = path.rstrip("/")
     parent, _, name = base.rpartition("/")
-    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
+    staging = f"{parent}/_staging-{name.replace('=', '-')}-{uuid.uuid4().hex}"
     write(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, path)
