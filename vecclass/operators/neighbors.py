@@ -287,18 +287,24 @@ def knn_candidates(
     join (:func:`search_blocks`).  ``broadcast_queries`` forces either way.
     """
     spark = queries.sparkSession
-    n_train, n_query = train.count(), queries.count()
+    n_train = train.count()
     if n_train == 0:
         raise ValueError("the training set is empty")
     parallel = spark.sparkContext.defaultParallelism
+    table = None
+    if broadcast_queries is not False:
+        # At most one row past the limit is collected: enough to tell whether the
+        # query table is small, and the table itself when it is.
+        table = queries.select("id", "features").limit(MAX_BROADCAST_QUERIES + 1).toArrow()
+        n_query = table.num_rows
+    else:
+        n_query = queries.count()
     small = n_query <= MAX_BROADCAST_QUERIES and n_query * dim * 8 <= MAX_BROADCAST_QUERY_BYTES
     if broadcast_queries if broadcast_queries is not None else small:
         if not small:
             raise ValueError("the query table is too large to send to every task")
         if n_query == 0:
             return spark.createDataFrame([], CANDIDATE_SCHEMA), 1
-        # Bounded by the check above: at most MAX_BROADCAST_QUERY_BYTES of vectors.
-        table = queries.select("id", "features").toArrow()
         sc = spark.sparkContext
         ids = sc.broadcast(table.column("id").to_numpy())
         matrix = sc.broadcast(_matrix(table.column("features"), dim))
@@ -310,6 +316,8 @@ def knn_candidates(
             t = t.repartition(parts)
         cands = t.mapInArrow(_stream_search(ids, matrix, k, dim, train_block_rows), CANDIDATE_SCHEMA)
         return cands, parts
+    if table is not None and n_query > MAX_BROADCAST_QUERIES:
+        n_query = queries.count()
     tb = _blocks(n_train, train_block_rows, at_least=min(_BLOCKS_PER_CORE * parallel, max(1, n_train)))
     qb = _blocks(n_query, query_block_rows)
     t = train.select(
