@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import re
 import sys
-import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark import cloudpickle
@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LETTERS = r"[^\W\d_]+"
 VISIBLE = r"\S+"
-_LONGEST = 40  # characters of a word; the rest is treated as further words
+_ECHO = "\t"  # no word holds white space
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -35,13 +35,17 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass
 class SubwordClassifier:
-    """``classes`` in the order of the probability columns; ``word`` is the pattern of a word."""
+    """``classes`` in the order of the probability columns; ``word`` is the pattern of a word.
+
+    With ``echoes``, a word said again at once counts as one special word instead.
+    """
 
     word: str = LETTERS
     lower: bool = True
     buckets: int = 4096
     size: int = 16
     longest: int = 4
+    echoes: bool = False
 
     def __post_init__(self) -> None:
         self.classes: list[str] = []
@@ -49,20 +53,24 @@ class SubwordClassifier:
 
     def _words(self):
         find = re.compile(self.word).findall
+        if self.echoes:
+            return lambda t: [_ECHO if w == before else w for before, w in pairwise(["", *find(t)])]
         return (lambda t: find(t.lower())) if self.lower else find
 
-    def _grams(self, word: str) -> list[int]:
-        out = []
-        for at in range(0, len(word), _LONGEST):
-            marked = f"<{word[at : at + _LONGEST]}>".encode()
-            for n in range(1, self.longest + 1):
-                out += [zlib.crc32(marked[i : i + n]) % self.buckets for i in range(len(marked) - n + 1)]
-        return out
-
-    def _spread(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        grams = [self._grams(w) for w in words]
-        size = np.array([len(g) for g in grams])
-        return np.concatenate([np.array(g) for g in grams]), np.cumsum(size) - size, size
+    def _grams(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of all words' n-grams, and for each the position of its word."""
+        marked = "\0".join([f"<{w}>".replace("\0", " ") for w in words])
+        raw = np.frombuffer(marked.encode(), np.uint8).astype(np.uint32)
+        word = np.cumsum(raw == 0)
+        value = np.zeros(len(raw), np.uint32)
+        buckets, owners = [], []
+        for n in range(1, self.longest + 1):
+            value = value[: len(raw) - n + 1] * np.uint32(0x01000193) + raw[n - 1 :]
+            inside = (word[: len(value)] == word[n - 1 :]) & (raw[: len(value)] != 0)
+            mixed = (value[inside] ^ (value[inside] >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+            buckets.append((mixed >> np.uint32(12)) % np.uint32(self.buckets))
+            owners.append(word[: len(value)][inside])
+        return np.concatenate(buckets), np.concatenate(owners)
 
     def features(self, texts: Sequence[str]) -> np.ndarray:
         """One row per text: the share of each bucket in the mean over its words."""
@@ -72,9 +80,9 @@ class SubwordClassifier:
             for w in words(text):
                 found[w] = found.get(w, 0) + 1
             if found:
-                grams, _, size = self._spread(list(found))
-                weight = np.fromiter(found.values(), float, len(found)) / size
-                row += np.bincount(grams, np.repeat(weight, size), self.buckets).astype(np.float32)
+                grams, owner = self._grams(list(found))
+                weight = np.fromiter(found.values(), float, len(found)) / np.bincount(owner)
+                row += np.bincount(grams, weight[owner], self.buckets).astype(np.float32)
                 row /= row.sum()
         return out
 
@@ -120,8 +128,9 @@ class SubwordClassifier:
         words = self._words()
 
         def score(new: Sequence[str]) -> np.ndarray:
-            grams, first, size = self._spread(new)
-            return np.add.reduceat(self.weights[grams], first, axis=0) / size[:, None]
+            grams, owner = self._grams(new)
+            sums = [np.bincount(owner, column[grams]) for column in self.weights.T]
+            return np.stack(sums, axis=1) / np.bincount(owner)[:, None]
 
         means = WordScores(score, len(self.classes))
         return lambda texts: softmax((means.means(texts, words) + self.bias) * self.sharpness)

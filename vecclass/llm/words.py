@@ -125,7 +125,7 @@ class TextEncoder:
 
 
 class WordScores:
-    """The mean over a text's words of a score vector that depends on the word alone."""
+    """Score vectors that depend on a word alone, for all words of many texts."""
 
     def __init__(self, score, width: int) -> None:
         """``score(words)`` gives one row of ``width`` numbers per word."""
@@ -133,9 +133,11 @@ class WordScores:
         self._numbers = WordNumbers()
         self._scores = np.empty((0, width), np.float32)
 
-    def means(self, texts: Sequence[str], words) -> np.ndarray:
-        """One row per text; zeros for a text without words.  ``words(text)`` lists its words."""
-        out = np.zeros((len(texts), self._width))
+    def gather(self, texts: Sequence[str], words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Slice by slice: the texts that have words, where each one's words start, and all words' scores.
+
+        ``words(text)`` lists a text's words.
+        """
         for a, b in slices(texts):
             if self._numbers.full:
                 self._numbers.clear()
@@ -147,7 +149,12 @@ class WordScores:
                 self._scores = np.concatenate([self._scores, self._score(new).astype(np.float32)])
             some = np.flatnonzero(size)
             if len(some):
-                first = (np.cumsum(size) - size)[some]
-                sums = np.add.reduceat(self._scores[numbers], first, axis=0, dtype=np.float64)
-                out[a + some] = sums / size[some, None]
+                yield a + some, (np.cumsum(size) - size)[some], self._scores[numbers]
+
+    def means(self, texts: Sequence[str], words) -> np.ndarray:
+        """The mean score vector of each text; zeros for a text without words."""
+        out = np.zeros((len(texts), self._width))
+        for some, first, scores in self.gather(texts, words):
+            size = np.diff(np.r_[first, len(scores)])
+            out[some] = np.add.reduceat(scores, first, axis=0, dtype=np.float64) / size[:, None]
         return out
