@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecclass.llm.words import slices
@@ -153,28 +153,50 @@ def _repeated(found: DataFrame) -> DataFrame:
     return again.select("doc", run).groupBy("doc").agg(F.collect_list("run").alias("runs"))
 
 
-def _without(words: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
+def _keep(text: str | None, runs: list[int] | None, words: int) -> tuple[int, int, str]:
+    """How many words a text has, how many of them repeated windows cover, and the others."""
+    every = words_of(text)
+    kept = every
+    if runs:
+        packed = np.array(runs, np.int64)
+        start = packed >> 32
+        change = np.bincount(start, minlength=len(every) + 1)
+        change -= np.bincount(start + (packed & 0xFFFFFFFF) + words - 1, minlength=len(every) + 1)
+        kept = [every[i] for i in np.flatnonzero(np.cumsum(change)[:-1] == 0)]
+    return len(every), len(every) - len(kept), b" ".join(kept).decode()
+
+
+def _without_repeats(docs: DataFrame, words: int) -> DataFrame:
+    """``docs``, its columns renamed ``c0, c1, ...``, with ``n_words, n_removed, kept``."""
+    at = docs.columns.index("text")
+    columns = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)]
+    given = docs.select(_row().alias("doc"), *columns).join(_repeated_windows(docs, words), "doc", "left").drop("doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, found = (c.to_pylist() for c in batch.columns)
-            rows = []
-            for key, text, runs in zip(ids, texts, found, strict=True):
-                every = words_of(text)
-                kept = every
-                if runs:
-                    packed = np.array(runs, np.int64)
-                    start = packed >> 32
-                    change = np.bincount(start, minlength=len(every) + 1)
-                    change -= np.bincount(start + (packed & 0xFFFFFFFF) + words - 1, minlength=len(every) + 1)
-                    kept = [every[i] for i in np.flatnonzero(np.cumsum(change)[:-1] == 0)]
-                rows.append((key, len(every), len(every) - len(kept), b" ".join(kept).decode()))
-            if rows:
-                columns = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+            texts, runs = batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()
+            found = [_keep(t, r, words) for t, r in zip(texts, runs, strict=True)]
+            new = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.string()))]
+            names = [*batch.schema.names[:-1], "n_words", "n_removed", "kept"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=names)
+
+    schema = given.drop("runs").schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    return given.mapInArrow(run, schema)
 
-    return run
+
+def _row() -> Column:
+    """Tells rows apart that share an id."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _repeated_windows(docs: DataFrame, words: int) -> DataFrame:
+    """``doc, runs``: per row of ``docs``, by :func:`_row`, where its repeated windows start."""
+    short = (words + 1) // 2
+    texts = docs.select(_row().alias("doc"), "text")
+    first = texts.mapInArrow(_short_windows(short, words), FOUND)
+    # Sorted, so that a task run again sees the same documents together.
+    likely = texts.join(_repeated(first), "doc").sortWithinPartitions("doc").select("doc", "text", "runs")
+    return _repeated(likely.mapInArrow(_long_windows(short, words), FOUND))
 
 
 def remove_repeats(docs: DataFrame, words: int = 35) -> DataFrame:
@@ -184,11 +206,16 @@ def remove_repeats(docs: DataFrame, words: int = 35) -> DataFrame:
     a window whose word sequence also starts anywhere else, in the same document or
     another, is removed; the remaining words are joined by one space.
     """
-    short = (words + 1) // 2
-    doc = F.xxhash64("doc_id", "text").alias("doc")  # tells rows apart that share an id
-    texts = docs.select(doc, F.col("doc_id").cast("long"), "text").repartition("doc")
-    first = docs.select(doc, "text").mapInArrow(_short_windows(short, words), FOUND)
-    likely = texts.join(_repeated(first), "doc").sortWithinPartitions("doc").select("doc", "text", "runs")
-    second = likely.mapInArrow(_long_windows(short, words), FOUND)
-    marked = texts.join(_repeated(second), "doc", "left").select("doc_id", "text", "runs")
-    return marked.mapInArrow(_without(words), "doc_id long, n_words long, n_removed long, kept string")
+    found = _without_repeats(docs.select(F.col("doc_id").cast("long"), "text"), words)
+    return found.select(F.col("c0").alias("doc_id"), "n_words", "n_removed", "kept")
+
+
+def cut_repeats(docs: DataFrame, words: int = 35) -> DataFrame:
+    """``docs`` with all their columns; texts with repeated windows lose those words.
+
+    ``n_chars``, if there is such a column, follows the text.
+    """
+    found = _without_repeats(docs, words)
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col(f"c{docs.columns.index('text')}"))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return found.select(*[new.get(c, F.col(f"c{i}")).alias(c) for i, c in enumerate(docs.columns)])

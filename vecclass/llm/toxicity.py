@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from vecclass.llm.words import WordScores
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CATEGORIES = ("toxic", "repeated", "dense")
-MAX_LABELLED = 8_000
+MAX_LABELLED = 6_000
 FOLDS = 5
 _BEGINNINGS = (4, 5, 6)
 # Documents that must hold a term, and how much likelier it must be in toxic ones (log scale).
@@ -51,19 +52,32 @@ def _words(text: str) -> list[str]:
     return re.findall(LETTERS, text.lower())
 
 
-def find_evidence(terms: Sequence[set[str]], toxic: np.ndarray) -> dict[str, float]:
-    """How much likelier each telling term is in toxic documents, on a log scale."""
-    counts = [Counter(), Counter()]
-    for found, label in zip(terms, toxic, strict=True):
-        counts[int(label)].update(found)
-    totals = [int((~toxic).sum()) + 1, int(toxic.sum()) + 1]
-    out = {}
-    for term, n in counts[1].items():
-        if n >= _LEAST_DOCS:
-            ratio = np.log((n + 0.5) / totals[1]) - np.log((counts[0][term] + 0.5) / totals[0])
-            if ratio >= _LEAST_EVIDENCE:
-                out[term] = float(ratio)
-    return out
+class TermCounts:
+    """Which terms each text has, as sorted arrays of term numbers."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        of_word: dict[str, list[int]] = {}
+        self.found = []
+        for text in texts:
+            words = set(_words(text))
+            for w in (w for w in words if w not in of_word):
+                of_word[w] = [numbers[t] for t in _terms(w)]
+            self.found.append(np.unique(np.fromiter(chain.from_iterable(of_word[w] for w in words), np.int32)))
+        self.names = list(numbers)
+
+    def evidence(self, rows: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
+        """How much likelier each telling term is in the toxic ones of ``rows``, on a log scale."""
+
+        def share(picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            held = [np.empty(0, np.int32), *(self.found[i] for i in picked)]
+            counts = np.bincount(np.concatenate(held), minlength=len(self.names))
+            return counts, np.log((counts + 0.5) / (len(picked) + 1))
+
+        (held, bad), (_, good) = share(rows[toxic[rows]]), share(rows[~toxic[rows]])
+        telling = np.flatnonzero((held >= _LEAST_DOCS) & (bad - good >= _LEAST_EVIDENCE))
+        return {self.names[i]: float(bad[i] - good[i]) for i in telling}
 
 
 def _measure(evidence: dict[str, float]) -> Callable[[Sequence[str]], np.ndarray]:
@@ -93,13 +107,12 @@ def fit_chain(texts: Sequence[str], toxic: np.ndarray) -> Callable[[Sequence[str
     """A function from texts to one probability per category, or None without both kinds of labels."""
     if toxic.all() or not toxic.any():
         return None
-    terms = [{t for w in set(_words(text)) for t in _terms(w)} for text in texts]
+    terms = TermCounts(texts)
     fold = np.arange(len(texts)) % FOLDS
     rows = np.zeros((len(texts), 4))
     for k in range(FOLDS):
         others, own = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-        evidence = find_evidence([terms[i] for i in others], toxic[others])
-        rows[own] = _measure(evidence)([texts[i] for i in own])
+        rows[own] = _measure(terms.evidence(others, toxic))([texts[i] for i in own])
     targets = [toxic, toxic & (np.expm1(rows[:, 2]) > 2.5), toxic & (rows[:, 3] ** 2 > 0.02)]
     models = []
     for target in targets:
@@ -108,7 +121,7 @@ def fit_chain(texts: Sequence[str], toxic: np.ndarray) -> Callable[[Sequence[str
             unseen[fold == k] = fit_logistic(rows[fold != k], target[fold != k])(rows[fold == k])
         models.append(fit_logistic(rows, target))
         rows = np.hstack([rows, probability(unseen)[:, None]])
-    measure = _measure(find_evidence(terms, toxic))
+    measure = _measure(terms.evidence(np.arange(len(texts)), toxic))
 
     def predict(new: Sequence[str]) -> np.ndarray:
         seen = measure(new)

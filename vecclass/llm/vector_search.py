@@ -149,12 +149,10 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``vec_id, vector``: the rows that take part."""
-    vector = F.col(vector_col).cast("array<double>")
-    real = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector")).where("vector is not null and vec_id is not null")
-    rows = rows.where(real & F.exists(vector, lambda x: x != 0) if vector_col == "vector" else F.lit(True))
-    good = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where(good).where(F.exists("vector", lambda x: x != 0)).dropDuplicates(["vec_id"])
+    vector = F.col(vector_col).cast("array<double>").alias("vector")
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), vector).where("vector is not null and vec_id is not null")
+    real = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return rows.where(real).where(F.exists("vector", lambda x: x != 0)).dropDuplicates(["vec_id"])
 
 
 def nearest(
