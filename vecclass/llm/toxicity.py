@@ -21,7 +21,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import chain as joined
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +64,7 @@ class TermCounts:
             words = set(_words(text))
             for w in (w for w in words if w not in of_word):
                 of_word[w] = [numbers[t] for t in _terms(w)]
-            self.found.append(np.unique(np.fromiter(chain.from_iterable(of_word[w] for w in words), np.int32)))
+            self.found.append(np.unique(np.fromiter(joined.from_iterable(of_word[w] for w in words), np.int32)))
         self.names = list(numbers)
 
     def evidence(self, rows: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
@@ -103,8 +103,11 @@ def _measure(evidence: dict[str, float]) -> Callable[[Sequence[str]], np.ndarray
     return run
 
 
-def fit_chain(texts: Sequence[str], toxic: np.ndarray) -> Callable[[Sequence[str]], np.ndarray] | None:
-    """A function from texts to one probability per category, or None without both kinds of labels."""
+def fit_chain(texts: Sequence[str], toxic: np.ndarray) -> Callable[[], Callable] | None:
+    """What makes a function from texts to one probability per category; None without both kinds of labels.
+
+    Each task makes its own, as it remembers the words it has seen.
+    """
     if toxic.all() or not toxic.any():
         return None
     terms = TermCounts(texts)
@@ -121,15 +124,20 @@ def fit_chain(texts: Sequence[str], toxic: np.ndarray) -> Callable[[Sequence[str
             unseen[fold == k] = fit_logistic(rows[fold != k], target[fold != k])(rows[fold == k])
         models.append(fit_logistic(rows, target))
         rows = np.hstack([rows, probability(unseen)[:, None]])
-    measure = _measure(terms.evidence(np.arange(len(texts)), toxic))
+    evidence = terms.evidence(np.arange(len(texts)), toxic)
+
+    def scorer() -> Callable[[Sequence[str]], np.ndarray]:
+        measure = _measure(evidence)
+
+        def predict(new: Sequence[str]) -> np.ndarray:
+            seen = measure(new)
+            for model in models:
+                seen = np.hstack([seen, probability(model(seen))[:, None]])
+            return seen[:, 4:]
 
-    def predict(new: Sequence[str]) -> np.ndarray:
-        seen = measure(new)
-        for model in models:
-            seen = np.hstack([seen, probability(model(seen))[:, None]])
-        return seen[:, 4:]
+        return predict
 
-    return predict
+    return scorer
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> DataFrame:
@@ -139,10 +147,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABEL
     """
     known = docs.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
     sample = labelled_sample(known, max_rows, "toxic")
-    predict = fit_chain(sample["text"].tolist(), sample["toxic"].to_numpy().astype(bool)) if len(sample) else None
+    chain = fit_chain(sample["text"].tolist(), sample["toxic"].to_numpy().astype(bool)) if len(sample) else None
     names = ["doc_id", "toxic", *(f"p_{c}" for c in CATEGORIES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        predict = chain() if chain else None
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             found = predict(texts) if predict else np.zeros((len(texts), len(CATEGORIES)))
