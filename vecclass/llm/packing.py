@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecclass.llm.words import TextEncoder, slices
+from vecclass.llm.words import slices, worker_encoder
 from vecclass.sources.sinks import stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +46,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         end = np.array([end_id], "<u4")
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]

@@ -29,7 +29,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vecclass.llm.words import TextEncoder, slices
+from vecclass.llm.words import slices, worker_encoder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -82,7 +82,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Tokenize ``docs`` (``doc_id, text``) into a new token folder at ``path``."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         bits = max(encoder.vocabulary - 1, end_id).bit_length()
         part, number, written = TaskContext.get().partitionId(), 0, 0
         held: list[np.ndarray] = []

@@ -14,6 +14,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain, islice
+from types import ModuleType
 
 import numpy as np
 from pyspark import cloudpickle
@@ -21,8 +22,8 @@ from pyspark import cloudpickle
 # Runs in Python workers; the code travels with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_WORDS = 400_000
-MAX_CHARS = 30_000_000
+MAX_WORDS = 800_000
+MAX_CHARS = 40_000_000
 _SLICE_CHARS = 4_000_000
 _SLICE_WORDS = 500_000
 
@@ -124,6 +125,14 @@ class TextEncoder:
         return self._ids[np.arange(int(size.sum())) + np.repeat(shift, size)]
 
 
+def worker_encoder(tokenizer_file: str) -> TextEncoder:
+    """This Python worker's encoder: Spark reuses workers, so later tasks find the words of earlier ones."""
+    kept = sys.modules.setdefault("_vecclass_encoders", ModuleType("_vecclass_encoders")).__dict__
+    if tokenizer_file not in kept:
+        kept[tokenizer_file] = TextEncoder(tokenizer_file)
+    return kept[tokenizer_file]
+
+
 class WordScores:
     """Score vectors that depend on a word alone, for all words of many texts."""
 
