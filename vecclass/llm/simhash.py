@@ -125,7 +125,7 @@ def _spanning(fp: np.ndarray, home: np.ndarray, first: np.ndarray, size: np.ndar
         n = size[homes[at:upto]]
         a = np.repeat(homes[at:upto], n)
         b = np.arange(len(a)) - np.repeat(np.cumsum(n) - n - first[homes[at:upto]], n)
-        near = (np.bitwise_count(fp[a] ^ fp[b]) <= MAX_BITS) & (a != b)
+        near = (np.bitwise_count((fp[a] ^ fp[b]).view(np.uint64)) <= MAX_BITS) & (a != b)
         _join(root, a[near], b[near])
         at = upto
     moved = np.flatnonzero(root != np.arange(len(fp)))
