@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from vecclass.operators.approx import knn_predict_approx
 from vecclass.plans import tables
 
 
@@ -19,3 +20,11 @@ def test_approximate_vote_agrees_with_exact(spark, data_root):
     acc_exact = sum(exact[p][1] == exact[p][0] for p in labelled) / len(labelled)
     acc_approx = sum(approx[p][1] == approx[p][0] for p in labelled) / len(labelled)
     assert acc_approx >= acc_exact - 0.02
+
+
+def test_queries_in_sparse_cells_still_get_an_answer(spark):
+    # Both class means lie far from their own points, so the nearest cell of a query may be empty.
+    rows = [(i, "a" if i % 2 else "b", [10.0 * (i % 4), float(i)]) for i in range(12)]
+    train = spark.createDataFrame(rows, "id long, label string, features array<double>")
+    queries = spark.createDataFrame([(100 + i, None, [5.0 * i, 3.0]) for i in range(6)], "id long, label string, features array<double>")
+    assert knn_predict_approx(queries, train, k=9, dim=2, probes=1).count() == 6

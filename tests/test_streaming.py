@@ -83,3 +83,22 @@ def test_leftover_staging_folder_is_not_read(spark, scratch):
     rows.write.parquet(os.path.join(out, "_staging-batch_id-1-0123abcd", "data"))
     commit_folder(spark, os.path.join(out, "batch_id=0"), lambda p: rows.write.parquet(p))
     assert spark.read.parquet(out).count() == 1
+
+
+def test_stop_after_publishing_a_batch_loses_and_repeats_nothing(spark, data_root, scratch):
+    events = read_table(spark, _folder(data_root), "incoming_points")
+    train = training_points(read_table(spark, _folder(data_root), "train_points"))
+    path, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    events.repartition(3).write.parquet(path)
+    S.predict_ncc(spark, path, train, out, ckpt, files_per_trigger=1)
+    first = sorted(map(tuple, spark.read.parquet(out).drop("batch_id").collect()))
+    # As if the job had stopped once the last batch's folder was in place but not yet committed.
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    assert last >= 2
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    events.limit(5).write.mode("append").parquet(path)  # redelivered events only
+    S.predict_ncc(spark, path, train, out, ckpt, files_per_trigger=1)
+    assert sorted(map(tuple, spark.read.parquet(out).drop("batch_id").collect())) == first

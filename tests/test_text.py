@@ -161,3 +161,22 @@ def test_tab_separated_lines_with_the_label_last(spark):
     got = {r.line_no: (r.label, r.features) for r in pts.collect()}
     assert got == {1: ("a", [1.5, 2.0]), 2: ("b", [3.0, -4.0]), 4: (" d", [7.0])}
     assert [r.line_no for r in rejects.collect()] == [3]
+
+
+def test_line_terminators_are_not_blank_space(spark):
+    from vecclass.functions.text import is_blank, strip_trailing_commas
+
+    df = spark.createDataFrame([(" \t",), ("\r",), ("b,1,2,\r",), ("b,1,,",)], "value string")
+    got = df.select(is_blank("value"), strip_trailing_commas("value")).collect()
+    assert [tuple(r) for r in got] == [(True, " \t"), (False, "\r"), (False, "b,1,2,\r"), (False, "b,1")]
+
+
+def test_other_results_in_a_used_folder_are_refused(spark, scratch):
+    import pytest
+    from vecclass.sources.sinks import write_text_lines
+
+    rows = [spark.createDataFrame([(0, "a"), (1, x)], "id long, line string") for x in ("b", "c")]
+    assert write_text_lines(rows[0], f"{scratch}/out")
+    assert not write_text_lines(rows[0], f"{scratch}/out")
+    with pytest.raises(FileExistsError):
+        write_text_lines(rows[1], f"{scratch}/out")

@@ -31,11 +31,11 @@ LINE_FAULTS = ("bad_field", "wrong_length", "not_finite")
 
 def is_blank(value: str | Column) -> Column:
     """True for a line that is empty or holds only spaces and tabs."""
-    return as_col(value).rlike(r"^[ \t]*$")
+    return as_col(value).rlike(r"^[ \t]*\z")
 
 
 def strip_trailing_commas(value: str | Column, sep: str = ",") -> Column:
-    return F.regexp_replace(as_col(value), rf"(?:\Q{sep}\E)+$", "")
+    return F.regexp_replace(as_col(value), rf"(?:\Q{sep}\E)+\z", "")
 
 
 def parse_columns(value: str | Column, sep: str = ",", label_last: bool = False) -> dict[str, Column]:
@@ -54,11 +54,11 @@ def parse_columns(value: str | Column, sep: str = ",", label_last: bool = False)
     else:
         label = F.substring_index(body, sep, 1)
         rest = F.substring(body, F.instr(body, sep) + len(sep), 1 << 30)
-    tidy = F.regexp_replace(F.regexp_replace(rest, rf"^{_PAD}+|{_PAD}+$", ""), rf"{_PAD}*{q}{_PAD}*", sep)
+    tidy = F.regexp_replace(F.regexp_replace(rest, rf"^{_PAD}+|{_PAD}+\z", ""), rf"{_PAD}*{q}{_PAD}*", sep)
     # Removing every well-formed field leaves nothing exactly when all fields parse.  Matching
     # field by field keeps the regular expression shallow however long the line is.
     fields = F.concat(F.lit(sep), rest)
-    field = rf"{q}{_PAD}*{_NUMBER}{_PAD}*(?={q}|$)"
+    field = rf"{q}{_PAD}*{_NUMBER}{_PAD}*(?={q}|\z)"
     parseable = ~has_fields | (F.regexp_replace(fields, field, "") == "")
     numbers = F.split(tidy, q).cast("array<double>")
     features = (

@@ -154,7 +154,13 @@ def knn_predict_approx(
         cands, groups = _scan_cells(spark, queries, train, cents, k, dim, probes, block_rows)
     else:
         cands, groups = _blocked_cells(spark, queries, train, cents, k, dim, probes, block_rows)
-    top = N.cut_candidates(cands, k, ["query_id"])
+    top = stage(N.cut_candidates(cands, k, ["query_id"]).drop("_blk", "rank"), "near-cells")
+    # Queries whose cells hold fewer than k points are searched everywhere.
+    served = top.groupBy("query_id").count().where(F.col("count") >= k)
+    short = queries.join(served, F.col("id") == F.col("query_id"), "left_anti")
+    if not short.isEmpty():
+        everywhere = N.knn_join(short.select("id", "features"), train, k, dim).drop("rank")
+        top = top.join(served, "query_id", "left_semi").unionByName(everywhere)
     winners = N.majority_vote(N.neighbor_votes(top))
     return queries.select("id", "label").join(winners, F.col("id") == F.col("query_id")).select(
         "id", "label", "prediction"

@@ -387,6 +387,21 @@ def majority_vote(votes: DataFrame) -> DataFrame:
     return best.select("query_id", F.col("_b.label").alias("prediction"), (-F.col("_b.neg")).alias("top_votes"))
 
 
+def weighted_vote(neighbors: DataFrame) -> DataFrame:
+    """``query_id, prediction``: neighbours vote with weight 1 / distance.
+
+    Where some neighbours are at distance 0, only these vote.  Totals within a
+    relative 1e-9 of the largest are tied; the smallest tied label wins.
+    """
+    nearest = F.min("dist").over(Window.partitionBy("query_id"))
+    # Relative to the nearest, so that very small or large distances keep their digits.
+    weight = F.when(nearest > 0, nearest / F.col("dist")).otherwise((F.col("dist") == 0).cast("double"))
+    totals = neighbors.select("query_id", "label", weight.alias("_w")).groupBy("query_id", "label").agg(F.sum("_w").alias("_w"))
+    best = F.max("_w").over(Window.partitionBy("query_id"))
+    tied = totals.withColumn("_best", best).where(F.col("_w") >= F.col("_best") * (1 - 1e-9))
+    return tied.groupBy("query_id").agg(F.min("label").alias("prediction"))
+
+
 def tied_votes(votes: DataFrame) -> DataFrame:
     """Queries whose top vote count is shared by two or more labels, and the label chosen."""
     top = F.max("votes").over(Window.partitionBy("query_id"))

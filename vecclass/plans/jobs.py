@@ -88,7 +88,7 @@ def classify_text(
     train = parse_text(train_lines, dim, sep, label_last)
     test = parse_text(test_lines, dim, sep, label_last)
     if quarantine_output:
-        write_table(train.rejects.unionByName(test.rejects), quarantine_output)
+        write_table(train.rejects.unionByName(test.rejects), quarantine_output, same=True)
     # Each prediction table is written once, then both saved as text and scored.
     knn = stage(knn_text_predictions(train, test, k, dim), "knn-text-predictions")
     ncc = stage(ncc_text_predictions(train, test, dim), "ncc-text-predictions")

@@ -375,7 +375,29 @@ SELECT pos::INTEGER AS pos, min(x) AS min, max(x) AS max, avg(x) AS mean
 FROM (SELECT unnest(features) AS x, unnest(range(28)) AS pos FROM judged WHERE fault IS NULL) GROUP BY pos
 """
 
+CONFLICTING_LABELS_SQL = _with(_POINTS) + """
+SELECT min(id) AS first_id, count(*) AS n_points, list_sort(list(DISTINCT label)) AS labels
+FROM (SELECT id, label, list_transform(features, lambda x: x + 0.0) AS v FROM train)
+GROUP BY v HAVING count(DISTINCT label) > 1
+"""
+
+KNN_WEIGHTED_VOTE_SQL = _with(_POINTS, _KNN5) + """,
+weighted AS (
+  SELECT query_id, label, sum(CASE WHEN least_dist > 0 THEN 1 / dist WHEN dist = 0 THEN 1 ELSE 0 END) AS w
+  FROM (SELECT *, min(dist) OVER (PARTITION BY query_id) AS least_dist FROM nb) GROUP BY ALL),
+best AS (
+  SELECT query_id, min(label) AS prediction
+  FROM (SELECT *, max(w) OVER (PARTITION BY query_id) AS top FROM weighted) WHERE w >= top * (1 - 1e-9) GROUP BY ALL),
+plain AS (
+  SELECT query_id, min(label) AS unweighted
+  FROM (SELECT *, max(votes) OVER (PARTITION BY query_id) AS top FROM votes) WHERE votes = top GROUP BY ALL)
+SELECT point_id, label, prediction, unweighted
+FROM qp JOIN best b ON point_id = b.query_id JOIN plain p ON point_id = p.query_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "conflicting_labels": CONFLICTING_LABELS_SQL,
+    "knn_weighted_vote": KNN_WEIGHTED_VOTE_SQL,
     "knn_fit": KNN_FIT_SQL,
     "knn_predict": KNN_PREDICT_SQL,
     "knn_join": KNN_JOIN_SQL,

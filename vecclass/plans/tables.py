@@ -128,6 +128,37 @@ def neighbor_votes(spark: SparkSession, tables: str) -> DataFrame:
     return N.neighbor_votes(N.knn_join(_queries(spark, tables), _staged_train(spark, tables), K, DIM))
 
 
+def knn_weighted_vote(spark: SparkSession, tables: str) -> DataFrame:
+    """5-neighbour predictions with votes weighed by inverse distance, beside the unweighted ones."""
+    queries = _queries(spark, tables)
+    near = stage(N.knn_join(queries, _staged_train(spark, tables), K, DIM), "neighbours")
+    plain = N.majority_vote(N.neighbor_votes(near)).select("query_id", F.col("prediction").alias("unweighted"))
+    both = N.weighted_vote(near).join(plain, "query_id").withColumnRenamed("query_id", "point_id")
+    points = queries.select(F.col("id").alias("point_id"), "label")
+    return points.join(both, "point_id").select("point_id", "label", "prediction", "unweighted")
+
+
+def conflicting_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Training vectors that occur with more than one label, so that no distance tells the classes apart."""
+    same = _train(spark, tables).groupBy("features").agg(
+        F.min("id").alias("first_id"),
+        F.count(F.lit(1)).alias("n_points"),
+        F.sort_array(F.collect_set("label")).alias("labels"),
+    )
+    return same.where(F.size("labels") > 1).select("first_id", "n_points", "labels")
+
+
+def attach_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Every arrived point with its true label, or the class of its nearest centroid where none is known."""
+    events = read_table(spark, tables, "incoming_points").dropDuplicates(["event_id"])
+    valid = events.where(vector_fault("features", DIM).isNull()).select("event_id", "label", "features")
+    unknown = valid.where(F.col("label").isNull())
+    guessed = NearestCentroidClassifier(DIM).fit(_train(spark, tables)).transform(unknown, id_col="event_id")
+    known = valid.where(F.col("label").isNotNull()).select("event_id", "label", F.lit("true").alias("source"))
+    labels = known.unionAll(guessed.select("event_id", "prediction", F.lit("predicted")))
+    return valid.select("event_id", "features").join(labels, "event_id").select("event_id", "features", "label", "source")
+
+
 def knn_tied_votes(spark: SparkSession, tables: str) -> DataFrame:
     """Query points whose 5-neighbour vote ties at the top, and the label chosen."""
     votes = N.neighbor_votes(N.knn_join(_queries(spark, tables), _staged_train(spark, tables), K, DIM))

@@ -17,6 +17,7 @@ from vecclass.operators import features as FT
 from vecclass.plans import jobs
 from vecclass.sources import lines as L
 from vecclass.sources.points import read_table
+from vecclass.sources.positions import positional_join as align
 from vecclass.sources.sinks import prediction_lines, stage, write_predictions, write_table, write_text_lines
 from vecclass.sources.workspace import new_folder
 
@@ -119,3 +120,18 @@ def compare_classifiers_text(spark: SparkSession, tables: str) -> DataFrame:
         new_folder(spark, "lines-quarantine"),
         DIM,
     )
+
+
+def positional_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Both saved prediction folders lined up with the true test labels by position."""
+    train, test = _parsed(spark, tables)
+    order = ["file_name", "line_no"]
+    paired, by = test.usable.select(F.col("id").alias("line"), "label"), ["line"]
+    for name, predict in (("knn", jobs.knn_text_predictions), ("ncc", jobs.ncc_text_predictions)):
+        folder = new_folder(spark, f"{name}-predictions")
+        write_predictions(stage(predict(train, test, dim=DIM), f"{name}-text-predictions"), folder)
+        saved = L.read_text_lines(spark, folder).select(
+            *order, F.regexp_extract("value", r"^\(([^,]*),", 1).alias(f"{name}_prediction")
+        )
+        paired = align(paired, saved, by, order, name="pos").drop(*by, *order).withColumnRenamed("pos", "line")
+    return paired.select(F.col("line").alias("pos"), "label", "knn_prediction", "ncc_prediction")

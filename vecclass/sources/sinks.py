@@ -35,12 +35,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def commit_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+def commit_folder(spark: SparkSession, path: str, write: Callable[[str], None], contents: str | None = None) -> bool:
     """Run ``write(staging_path)`` and move the result to ``path``.
 
-    Returns False, writing nothing, when ``path`` is already complete.
+    Returns False, writing nothing, when ``path`` is already complete.  With
+    ``contents`` (see :func:`contents_of`) a complete folder must hold the same.
     """
     if is_complete(spark, path):
+        if contents and not exists(spark, f"{path.rstrip('/')}/_contents-{contents}"):
+            raise FileExistsError(f"{path} holds the result of another run")
         return False
     if exists(spark, path):
         raise FileExistsError(f"{path} exists and was not written by a completed run")
@@ -51,6 +54,9 @@ def commit_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     parent, _, name = base.rpartition("/")
     staging = f"{parent}/_staging-{name.replace('=', '-')}-{uuid.uuid4().hex}"
     write(staging)
+    if contents:
+        fs, mark = _fs(spark, f"{staging}/_contents-{contents}")
+        fs.create(mark).close()
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, path)
     parent = dst.getParent()
@@ -63,15 +69,26 @@ def commit_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     return True
 
 
-def write_table(df: DataFrame, path: str) -> bool:
-    """Publish ``df`` as a Parquet folder at ``path``."""
-    return commit_folder(df.sparkSession, path, lambda p: df.write.parquet(p))
+def contents_of(df: DataFrame) -> str:
+    """A short name for the rows of ``df``, whatever their order."""
+    digest = F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)"))
+    n, total = df.agg(F.count(F.lit(1)), digest).first()
+    return f"{n}-{int(total or 0) % (1 << 64):016x}"
+
+
+def write_table(df: DataFrame, path: str, same: bool = False) -> bool:
+    """Publish ``df`` as a Parquet folder at ``path``; with ``same``, one already there must be equal."""
+    return commit_folder(df.sparkSession, path, lambda p: df.write.parquet(p), contents_of(df) if same else None)
 
 
 def write_text_lines(df: DataFrame, path: str, text: str = "line", order_by: str | None = "id") -> bool:
-    """Publish one text line per row at ``path``, part files following ``order_by``."""
+    """Publish one text line per row at ``path``, part files following ``order_by``.
+
+    A complete folder with the same lines stays; one with others is an error.
+    """
     rows = df.orderBy(order_by) if order_by else df
-    return commit_folder(df.sparkSession, path, lambda p: rows.select(text).write.text(p))
+    named = df.select(text, order_by) if order_by else df.select(text)
+    return commit_folder(df.sparkSession, path, lambda p: rows.select(text).write.text(p), contents_of(named))
 
 
 def prediction_lines(predictions: DataFrame, id_col: str = "id") -> DataFrame:
