@@ -119,7 +119,9 @@ def _search(tree: Tree, limit: float, k: int) -> Callable[[pd.DataFrame, pd.Data
                 queries["vec_id"], asked, tree.project(asked, candidates=False), queries["worst"], strict=True
             ):
                 gap = ((near - place) ** 2).sum(axis=1)
-                order = np.argsort(gap, kind="stable")
+                close = np.flatnonzero(gap <= limit * worst)
+                order = close[np.argsort(gap[close], kind="stable")]
+                to_beat = worst * (1 + 1e-9)
                 base = float(query @ query) + tree.longest**2  # squared distance: base - 2 * inner product
                 top_ids, top = np.empty(0, np.int64), np.empty(0)
                 for at in range(0, len(order), _BLOCK):
@@ -132,7 +134,8 @@ def _search(tree: Tree, limit: float, k: int) -> Callable[[pd.DataFrame, pd.Data
                     top_ids, top = block_ids[best], scores[best]
                     if len(top) == k:
                         worst = min(worst, max(base - 2 * top[-1], 0.0))
-                found.append(pd.DataFrame({"query_id": key, "vec_id": top_ids, "score": top}))
+                good = base - 2 * top <= to_beat  # others cannot enter the query's result
+                found.append(pd.DataFrame({"query_id": key, "vec_id": top_ids[good], "score": top[good]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     return run
