@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from conftest import points
 from vecclass.operators import centroids as C
 from vecclass.operators import neighbors as N
+from vecclass.plans.models import KnnClassifier, NearestCentroidClassifier
 
 
 def brute_knn(train, queries, k):
@@ -96,11 +97,82 @@ def test_nearest_centroid_does_not_shuffle_the_points(spark):
     cents = C.class_centroids(train, 1)
     out = C.nearest_centroid(queries, cents, 1)
     plan = out._jdf.queryExecution().executedPlan().toString()
-    # The only exchanges belong to the centroid aggregation and its broadcast.
-    assert "BroadcastExchange" in plan
+    assert "MapInArrow" in plan
+    assert "Exchange" not in plan
     assert [r.prediction for r in out.orderBy("id").collect()] == ["a", "b"]
 
 
+def test_many_centroids_give_the_same_result(spark, monkeypatch):
+    train = points(spark, [("b", (0,)), ("a", (4,)), ("c", (9,))])
+    queries = points(spark, [("q", (2,)), ("q", (3,)), ("q", (8,))], start=9)
+    cents = C.class_centroids(train, 1)
+    few = C.nearest_centroid(queries, cents, 1).select("id", "prediction", "dist").orderBy("id").collect()
+    monkeypatch.setattr(C, "MAX_CENTROID_BYTES", 8)
+    many = C.nearest_centroid(queries, cents, 1).select("id", "prediction", "dist").orderBy("id").collect()
+    assert few == many
+    assert [r.prediction for r in few] == ["a", "a", "c"]
+
+
+def test_vectors_of_thousands_of_numbers(spark):
+    train = points(spark, [("a", (0.0,) * 3000), ("b", (1.0,) * 3000)])
+    queries = points(spark, [("q", (0.9,) * 3000)], start=9)
+    cents = C.class_centroids(train, 3000)
+    assert C.nearest_centroid(queries, cents, 3000).first().prediction == "b"
+    nearest = {r.label: r.dist for r in C.centroid_distances(queries, cents, 3000).collect()}
+    assert nearest["b"] < nearest["a"]
+
+
+def test_a_group_with_huge_values_leaves_no_trace_in_its_own_centroids(spark, monkeypatch):
+    rows = [
+        (1, 1, "a", [1e17]),
+        (2, 1, "a", [1.0]),
+        (3, 2, "a", [1.0]),
+        (4, 2, "b", [9.0]),
+        (5, 3, "b", [9.0]),
+        (6, 1, "b", [8.0]),
+    ]
+    pts = spark.createDataFrame(rows, "id long, run long, label string, features array<double>")
+
+    def scores():
+        return {r.run: (r.n_correct, r.n_total) for r in C.leave_one_group_out(pts, "run", 1).collect()}
+
+    # Without run 1: a = 1, b = 9.  Without run 2: a = 5e16, b = 8.5.  Without run 3: a = 3e16, b = 8.5.
+    want = {1: (2, 3), 2: (1, 2), 3: (1, 1)}
+    assert scores() == want
+    monkeypatch.setattr(C, "_SUM_ROWS", 1)
+    monkeypatch.setattr(C, "GROUP_POINTS", 1)
+    assert scores() == want
+
+
+@pytest.mark.parametrize("label, features", [("a", [1.0]), ("a", [1.0, None]), ("a", [1.0, float("nan")]), ("a", None), (None, [1.0, 2.0])])
+def test_unusable_points_are_an_error(spark, label, features):
+    schema = "id long, label string, features array<double>"
+    good = spark.createDataFrame([(1, "a", [0.0, 0.0]), (2, "b", [1.0, 1.0])], schema)
+    bad = spark.createDataFrame([(3, label, features)], schema)
+    for model in (KnnClassifier(1, 2), NearestCentroidClassifier(2)):
+        with pytest.raises(Exception, match="unusable vector|has no label"):
+            model.fit(good.unionByName(bad))
+        if label:
+            with pytest.raises(Exception, match="2 finite numbers"):
+                model.fit(good).transform(bad).collect()
+
+
+def test_one_very_long_vector_does_not_widen_the_search(monkeypatch):
+    import pyarrow as pa
+
+    rng = np.random.default_rng(5)
+    t, q = rng.normal(size=(2000, 8)), rng.normal(size=(50, 8))
+    t[7] = 1e10
+    measured = []
+    exact = N._exact_pairs
+    monkeypatch.setattr(N, "_exact_pairs", lambda *a: measured.append(len(a[2])) or exact(*a))
+    train = pa.table({"id": np.arange(2000), "label": ["a"] * 2000, "features": list(t)})
+    got = N.nearest_in_block(train, pa.table({"id": np.arange(50), "features": list(q)}), 5, 8, 0)
+    want = np.argsort(((q[:, None] - t[None]) ** 2).sum(axis=2), axis=1)[:, :5]
+    assert got.column("train_id").to_numpy().reshape(50, 5).tolist() == want.tolist()
+    assert sum(measured) < 50 * 10
+
+
 def test_empty_training_set_is_an_error(spark):
     queries = points(spark, [("q", (1,))]).select("id", "features")
     with pytest.raises(ValueError):

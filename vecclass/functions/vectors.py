@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Dimension declared for the point tables this library is normally used with.
 DEFAULT_DIM = 28
 
+# Longest vector whose elements are written out one by one in an expression.
+MAX_UNROLLED = 256
+
 # Reasons a vector cannot be used by a classifier, in the order they are checked.
 VECTOR_FAULTS = ("null_features", "wrong_length", "null_element", "not_finite")
 
@@ -60,13 +63,11 @@ def vector_fault(features: str, dim: int = DEFAULT_DIM) -> Column:
 def squared_distance_sql(a: str, b: str, dim: int = DEFAULT_DIM) -> str:
     """Sum of squared element differences, added in dimension order."""
     qa, qb = quote(a), quote(b)
+    if dim > MAX_UNROLLED:
+        return f"aggregate(zip_with({qa}, {qb}, (x, y) -> (x - y) * (x - y)), 0D, (s, v) -> s + v)"
     return sum_of([f"(({qa}[{i}] - {qb}[{i}]) * ({qa}[{i}] - {qb}[{i}]))" for i in range(dim)])
 
 
-def squared_distance(a: str, b: str, dim: int = DEFAULT_DIM) -> Column:
-    return F.expr(squared_distance_sql(a, b, dim))
-
-
 def euclidean(a: str, b: str, dim: int = DEFAULT_DIM) -> Column:
     """Euclidean distance between two valid vectors of length ``dim``."""
     return F.expr(f"sqrt({squared_distance_sql(a, b, dim)})")
@@ -74,28 +75,18 @@ def euclidean(a: str, b: str, dim: int = DEFAULT_DIM) -> Column:
 
 def norm_sql(v: str, dim: int = DEFAULT_DIM) -> str:
     q = quote(v)
+    if dim > MAX_UNROLLED:
+        return f"sqrt(aggregate({q}, 0D, (s, x) -> s + x * x))"
     return f"sqrt({sum_of([f'({q}[{i}] * {q}[{i}])' for i in range(dim)])})"
 
 
-def norm(v: str, dim: int = DEFAULT_DIM) -> Column:
-    """Euclidean length of a valid vector."""
-    return F.expr(norm_sql(v, dim))
-
-
 def scale(v: str | Column, factor: float | Column) -> Column:
     """Multiply every element by ``factor``; any length, nulls kept."""
     f = factor if isinstance(factor, Column) else F.lit(float(factor))
     return F.transform(as_col(v), lambda x: x * f)
 
 
-def unit_vector(v: str, dim: int = DEFAULT_DIM) -> Column:
-    """``v * (1 / |v|)``; a zero vector gives ``dim`` NaN elements."""
-    q = quote(v)
-    n = norm_sql(v, dim)
-    inv = f"(CASE WHEN {n} = 0 THEN double('NaN') ELSE 1.0D / {n} END)"
-    return F.expr(f"transform(array({', '.join(f'{q}[{i}]' for i in range(dim))}), x -> x * {inv})")
-
-
-def pack(cols: list[Column]) -> Column:
-    """Build an ``array<double>`` from per-dimension columns."""
-    return F.array(*[c.cast("double") for c in cols])
+def checked_vector(features: str, dim: int = DEFAULT_DIM) -> Column:
+    """The vector itself; the query fails at one that is not ``dim`` finite numbers."""
+    fault = vector_fault_sql(features, dim)
+    return F.expr(f"CASE WHEN ({fault}) IS NULL THEN {quote(features)} ELSE raise_error(concat('unusable vector: ', {fault})) END")

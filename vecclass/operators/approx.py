@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from vecclass.functions.vectors import DEFAULT_DIM
 from vecclass.operators import centroids as C
 from vecclass.operators import neighbors as N
-from vecclass.operators.neighbors import _matrix, _merge_best, _query_table, nearest_in_block
+from vecclass.operators.neighbors import _merge_best, _query_table, as_matrix, nearest_in_block
 from vecclass.sources.sinks import stage
 
 # The cell search runs in Python workers; ship its code with the task.
@@ -87,7 +87,7 @@ def _cell_search(query_ids, query_matrix, centres, probe_lists, k: int, dim: int
         def flush(parts):
             nonlocal best
             chunk = pa.concat_tables(parts).combine_chunks()
-            x = _matrix(chunk.column("features"), dim)
+            x = as_matrix(chunk.column("features"), dim)
             cells = _nearest_cells(x, cents)
             steps = []
             for c in np.unique(cells):
@@ -173,7 +173,7 @@ def _scan_cells(spark, queries, train, cents, k, dim, probes, block_rows):
     centre_rows = sorted(cents.select("label", "centroid").collect(), key=lambda r: r.label.encode("utf-8"))
     centres = np.array([r.centroid for r in centre_rows], dtype=np.float64)
     table = queries.select("id", "features").toArrow()
-    q = _matrix(table.column("features"), dim)
+    q = as_matrix(table.column("features"), dim)
     sc = spark.sparkContext
     ids = sc.broadcast(table.column("id").to_numpy())
     matrix = sc.broadcast(q)
@@ -214,8 +214,10 @@ def _blocked_cells(spark, queries, train, cents, k, dim, probes, block_rows):
         "features",
         (F.col("_base") + F.pmod(F.xxhash64("id"), F.col("_subs"))).cast("int").alias("_blk"),
     )
-    ranked = C.with_nearest(queries.select("id", "features"), cents, dim, name="_r", ranked=True)
-    probed = ranked.select("id", "features", F.explode(F.slice("_r", 1, probes)["label"]).alias("_cell"))
+    nearest = N.knn_join(queries.select("id", "features"), C.centroid_points(cents), probes, dim)
+    probed = queries.select("id", "features").join(
+        nearest.select(F.col("query_id").alias("id"), F.col("label").alias("_cell")), "id"
+    )
     q = probed.join(cell_tab, "_cell").select(
         F.lit(False).alias("_train"),
         "id",

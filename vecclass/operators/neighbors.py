@@ -55,6 +55,8 @@ MAX_BROADCAST_QUERIES = 200_000
 MAX_BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
 # Below this many training points per query, ranks come from one window per query.
 MAX_WINDOW_GROUP = 5_000_000
+# Shuffle partitions of a blocked search; beyond it a partition holds several blocks.
+MAX_PARTITIONS = 20_000
 # Distance-matrix elements computed at once inside a group.
 _CHUNK_ELEMENTS = 2_000_000
 
@@ -80,10 +82,14 @@ def _empty_candidates() -> pa.Table:
     )
 
 
-def _matrix(column: pa.ChunkedArray, dim: int) -> np.ndarray:
+def as_matrix(column: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
+    """The vectors of a column as rows of a matrix; all must hold ``dim`` finite numbers."""
     arr = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    values = arr.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(-1, dim).astype(np.float64, copy=False)
+    values = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    sizes = arr.value_lengths().to_numpy(zero_copy_only=False)
+    if not (sizes == dim).all() or not np.isfinite(values).all():
+        raise ValueError(f"every vector must hold {dim} finite numbers")
+    return values.reshape(-1, dim)
 
 
 def _exact_rows(q: np.ndarray, t_by_dim: np.ndarray, dim: int) -> np.ndarray:
@@ -100,11 +106,15 @@ def _exact_rows(q: np.ndarray, t_by_dim: np.ndarray, dim: int) -> np.ndarray:
 
 def _exact_pairs(q: np.ndarray, t: np.ndarray, rows: np.ndarray, cols: np.ndarray, dim: int) -> np.ndarray:
     """Distances of the given (query row, training row) pairs, added in dimension order."""
-    diff = q[rows] - t[cols]
-    acc = diff[:, 0] * diff[:, 0]
-    for j in range(1, dim):
-        acc += diff[:, j] * diff[:, j]
-    return np.sqrt(acc)
+    out = np.empty(len(rows))
+    step = max(1, _CHUNK_ELEMENTS // dim)
+    for at in range(0, len(rows), step):
+        diff = q[rows[at : at + step]] - t[cols[at : at + step]]
+        acc = diff[:, 0] * diff[:, 0]
+        for j in range(1, dim):
+            acc += diff[:, j] * diff[:, j]
+        out[at : at + step] = np.sqrt(acc)
+    return out
 
 
 def nearest_in_block(train: pa.Table, queries: pa.Table, k: int, dim: int, blk: int) -> pa.Table:
@@ -112,17 +122,18 @@ def nearest_in_block(train: pa.Table, queries: pa.Table, k: int, dim: int, blk:
 
     Candidates are pre-selected with one matrix product, using
     ``|q - t|^2 = |q|^2 + |t|^2 - 2 q.t``.  That estimate can differ from the
-    exact distance by rounding, by at most ``_slack(dim) * (|q|^2 + |t|^2)``, so every
-    training row whose estimate is within twice that bound of the k-th smallest
-    estimate is kept; this set contains the exact k nearest, ties included.  The
+    exact distance by rounding, by at most ``_slack(dim) * (|q|^2 + |t|^2)``, a bound
+    of its own for every pair.  A training row is kept if the least its distance can
+    be is within the k-th smallest of what distances can be at most; this set contains
+    the exact k nearest, ties included, and one very long vector does not widen it.  The
     kept pairs are then measured exactly, adding squared differences in
     dimension order, and ranked by that exact distance and the training id.
     """
     nt, nq = train.num_rows, queries.num_rows
     if nt == 0 or nq == 0:
         return _empty_candidates()
-    t = _matrix(train.column("features"), dim)
-    q = _matrix(queries.column("features"), dim)
+    t = as_matrix(train.column("features"), dim)
+    q = as_matrix(queries.column("features"), dim)
     tid = train.column("id").to_numpy()
     qid = queries.column("id").to_numpy()
     labels = train.column("label").combine_chunks()
@@ -131,7 +142,7 @@ def nearest_in_block(train: pa.Table, queries: pa.Table, k: int, dim: int, blk:
     qn = np.einsum("ij,ij->i", q, q)
     estimate = bool(np.isfinite(tn).all() and np.isfinite(qn).all())
     t_by_dim = None if estimate else np.ascontiguousarray(t.T)
-    tn_max = float(tn.max()) if estimate else 0.0
+    slack = _slack(dim)
     step = max(1, _CHUNK_ELEMENTS // nt)
     out_q, out_t, out_d = [], [], []
     for s in range(0, nq, step):
@@ -141,11 +152,11 @@ def nearest_in_block(train: pa.Table, queries: pa.Table, k: int, dim: int, blk:
             approx = qc @ t.T
             approx *= -2.0
             approx += qn[s : s + m, None]
-            approx += tn[None, :]
+            approx += (tn * (1 + slack))[None, :]  # at most, but for the query's share of the bound
             if nt > kk:
                 kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-                slack = 2.0 * _slack(dim) * (qn[s : s + m] + tn_max)
-                rows, cols = np.nonzero(approx <= (kth + slack)[:, None])
+                approx -= (2 * slack * tn)[None, :]  # at least
+                rows, cols = np.nonzero(approx <= (kth + 2 * slack * qn[s : s + m])[:, None])
             else:
                 rows, cols = np.nonzero(np.ones((m, nt), dtype=bool))
             dist = _exact_pairs(qc, t, rows, cols, dim)
@@ -292,14 +303,15 @@ def knn_candidates(
         raise ValueError("the training set is empty")
     parallel = spark.sparkContext.defaultParallelism
     table = None
+    limit = min(MAX_BROADCAST_QUERIES, MAX_BROADCAST_QUERY_BYTES // (8 * dim))
     if broadcast_queries is not False:
         # At most one row past the limit is collected: enough to tell whether the
         # query table is small, and the table itself when it is.
-        table = queries.select("id", "features").limit(MAX_BROADCAST_QUERIES + 1).toArrow()
+        table = queries.select("id", "features").limit(limit + 1).toArrow()
         n_query = table.num_rows
     else:
         n_query = queries.count()
-    small = n_query <= MAX_BROADCAST_QUERIES and n_query * dim * 8 <= MAX_BROADCAST_QUERY_BYTES
+    small = n_query <= limit
     if broadcast_queries if broadcast_queries is not None else small:
         if not small:
             raise ValueError("the query table is too large to send to every task")
@@ -307,7 +319,7 @@ def knn_candidates(
             return spark.createDataFrame([], CANDIDATE_SCHEMA), 1
         sc = spark.sparkContext
         ids = sc.broadcast(table.column("id").to_numpy())
-        matrix = sc.broadcast(_matrix(table.column("features"), dim))
+        matrix = sc.broadcast(as_matrix(table.column("features"), dim))
         t = train.select("id", "label", "features")
         parts = t.rdd.getNumPartitions()
         if parts < parallel:
@@ -316,7 +328,7 @@ def knn_candidates(
             t = t.repartition(parts)
         cands = t.mapInArrow(_stream_search(ids, matrix, k, dim, train_block_rows), CANDIDATE_SCHEMA)
         return cands, parts
-    if table is not None and n_query > MAX_BROADCAST_QUERIES:
+    if table is not None and not small:
         n_query = queries.count()
     tb = _blocks(n_train, train_block_rows, at_least=min(_BLOCKS_PER_CORE * parallel, max(1, n_train)))
     qb = _blocks(n_query, query_block_rows)
@@ -346,9 +358,9 @@ def search_blocks(blocks: DataFrame, n_blocks: int, k: int, dim: int = DEFAULT_D
     ``blocks`` has ``_train`` (true for training rows), ``id``, ``label``,
     ``features`` and an integer block number ``_blk``.
     """
-    # One partition per block: the search is compute-bound, so parallelism follows the
-    # number of blocks rather than the (small) number of bytes shuffled.
-    grouped = blocks.repartitionByRange(max(1, n_blocks), "_blk").groupBy("_blk")
+    # The search is compute-bound, so parallelism follows the number of blocks rather than
+    # the (small) number of bytes shuffled, up to a number of partitions Spark handles well.
+    grouped = blocks.repartitionByRange(min(max(1, n_blocks), MAX_PARTITIONS), "_blk").groupBy("_blk")
     return grouped.applyInArrow(_group_search(k, dim), CANDIDATE_SCHEMA)
 
 

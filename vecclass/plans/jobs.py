@@ -11,7 +11,7 @@ Run from the command line::
 
     python -m vecclass.plans.jobs --train TRAIN_PATH --test TEST_PATH \\
         --knn-output KNN_DIR --ncc-output NCC_DIR [--k 5] [--quarantine DIR] \\
-        [--dim 28] [--sep ','] [--label-last]
+        [--dim 28] [--sep ','] [--label-last] [--min-partitions N]
 """
 
 from __future__ import annotations
@@ -111,11 +111,12 @@ def run_text_job(
     dim: int = DEFAULT_DIM,
     sep: str = ",",
     label_last: bool = False,
+    min_partitions: int = -1,
 ) -> DataFrame:
-    """Read training and test text files and run :func:`classify_text`."""
+    """Read training and test text files, in at least ``min_partitions`` partitions each, and run :func:`classify_text`."""
     return classify_text(
-        read_text_lines(spark, train_path),
-        read_text_lines(spark, test_path),
+        read_text_lines(spark, train_path, min_partitions),
+        read_text_lines(spark, test_path, min_partitions),
         knn_output,
         ncc_output,
         k,
@@ -137,6 +138,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--dim", type=int, default=DEFAULT_DIM, help="vector length a line must have")
     p.add_argument("--sep", default=",", help="field separator (default ',')")
     p.add_argument("--label-last", action="store_true", help="the label is the last field, not the first")
+    p.add_argument("--min-partitions", type=int, default=-1, help="least number of partitions per text input")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("vecclass-text-job").getOrCreate()
     result = run_text_job(
@@ -150,6 +152,7 @@ def main(argv: list[str] | None = None) -> None:
         args.dim,
         args.sep,
         args.label_last,
+        args.min_partitions,
     )
     for row in result.collect():
         print(f"{row.method}: accuracy {row.accuracy} ({row.n_correct} of {row.n_total})")

@@ -1,7 +1,8 @@
 """Classifiers with a ``fit(points) -> model`` / ``model.transform(points)`` interface.
 
 Points frames have ``id, label, features``.  Fitting validates its input and
-fails on an empty training set; transforming adds ``prediction``.
+fails on an empty training set, a null label or a vector that is not ``dim``
+finite numbers; transforming fails on such vectors and adds ``prediction``.
 """
 
 from __future__ import annotations
@@ -9,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecclass.functions.vectors import DEFAULT_DIM
+from vecclass.functions.vectors import DEFAULT_DIM, checked_vector
 from vecclass.operators import centroids as C
 from vecclass.operators import neighbors as N
 from vecclass.sources.sinks import stage
 
 
+def _checked(points: DataFrame, dim: int) -> DataFrame:
+    """``id, label, features``; reading it fails at a null label or an unusable vector."""
+    label = F.coalesce("label", F.raise_error(F.lit("a training point has no label")).cast("string"))
+    return points.select("id", label.alias("label"), checked_vector("features", dim).alias("features"))
+
+
 class KnnClassifier:
     """Exact k-nearest-neighbour vote with Euclidean distance."""
 
@@ -30,7 +37,7 @@ class KnnClassifier:
         folder, so the size checks and the search read that copy rather than
         recomputing the validation and de-duplication behind ``points``.
         """
-        train = points.select("id", "label", "features")
+        train = _checked(points, self.dim)
         if stage_model:
             train = stage(train, "knn-model")
         if train.isEmpty():
@@ -63,26 +70,23 @@ class NearestCentroidClassifier:
 
     def fit(self, points: DataFrame, stage_model: bool = True) -> NearestCentroidModel:
         """Learn the centroids in one aggregation; with ``stage_model`` they are written once."""
-        cents = C.class_centroids(points, self.dim)
+        cents = C.class_centroids(_checked(points, self.dim), self.dim)
         if stage_model:
             cents = stage(cents, "ncc-model")
-        size = cents.count()
-        if size == 0:
+        if cents.isEmpty():
             raise ValueError("the training set is empty")
-        return NearestCentroidModel(cents, self.dim, size)
+        return NearestCentroidModel(cents, self.dim)
 
 
 class NearestCentroidModel:
-    """``centroids``: ``label, n, centroid`` per class; ``size`` is their number."""
+    """``centroids``: ``label, n, centroid`` per class."""
 
-    def __init__(self, centroids: DataFrame, dim: int, size: int):
-        self.centroids, self.dim, self.size = centroids, dim, size
+    def __init__(self, centroids: DataFrame, dim: int):
+        self.centroids, self.dim = centroids, dim
 
     def transform(self, points: DataFrame, id_col: str = "id") -> DataFrame:
         """``id``, the other non-vector columns, ``prediction`` and ``dist`` (to the predicted centroid)."""
-        return C.nearest_centroid(
-            points, self.centroids, self.dim, id_col=id_col, broadcast=self.size <= C.MAX_BROADCAST_CENTROIDS
-        )
+        return C.nearest_centroid(points, self.centroids, self.dim, id_col=id_col)
 
 
 def method_rows(**scores: DataFrame) -> DataFrame:

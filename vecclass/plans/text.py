@@ -84,18 +84,18 @@ def _parsed(spark: SparkSession, tables: str) -> tuple[jobs.ParsedText, jobs.Par
 
 
 def knn_classify_text(spark: SparkSession, tables: str) -> DataFrame:
-    """5-nearest-neighbour predictions for the test lines, written as prediction lines."""
+    """5-nearest-neighbour predictions for the test lines, written as prediction lines; unparseable lines are quarantined."""
     train, test = _parsed(spark, tables)
-    write_table(test.rejects, new_folder(spark, "test-lines-quarantine"))
+    write_table(train.rejects.unionByName(test.rejects), new_folder(spark, "lines-quarantine"))
     preds = stage(jobs.knn_text_predictions(train, test, K, DIM), "knn-text-predictions")
     write_predictions(preds, new_folder(spark, "knn-predictions"))
     return preds.select("id", "label", "prediction")
 
 
 def ncc_classify_text(spark: SparkSession, tables: str) -> DataFrame:
-    """Nearest-centroid predictions for the test lines, written as prediction lines."""
+    """Nearest-centroid predictions for the test lines, written as prediction lines; unparseable lines are quarantined."""
     train, test = _parsed(spark, tables)
-    write_table(test.rejects, new_folder(spark, "test-lines-quarantine"))
+    write_table(train.rejects.unionByName(test.rejects), new_folder(spark, "lines-quarantine"))
     preds = stage(jobs.ncc_text_predictions(train, test, DIM), "ncc-text-predictions")
     write_predictions(preds, new_folder(spark, "ncc-predictions"))
     return preds.select("id", "label", "prediction", "dist")

@@ -16,8 +16,8 @@ from vecclass.functions.vectors import DEFAULT_DIM
 from vecclass.sources.positions import number_rows
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files under ``path`` into ``(file_name, line_no, value)``.
+def read_text_lines(spark: SparkSession, path: str, min_partitions: int = -1) -> DataFrame:
+    """Read text files under ``path`` into ``(file_name, line_no, value)``, in at least ``min_partitions`` partitions.
 
     Line numbers are recovered from the file split each line came from and the
     line's place inside that split, so they hold whatever the split size.
@@ -28,7 +28,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_at"),
         "value",
     )
-    numbered = number_rows(raw, order_by=["_block", "_at"], group_by=["file_name"], name="line_no", start=1)
+    numbered = number_rows(
+        raw, order_by=["_block", "_at"], group_by=["file_name"], name="line_no", start=1, min_partitions=min_partitions
+    )
     return numbered.select("file_name", "line_no", "value")
 
 

@@ -24,10 +24,6 @@ def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     return df.dropDuplicates([key] if isinstance(key, str) else list(key))
 
 
-def with_fault(df: DataFrame, dim: int = DEFAULT_DIM, features: str = "features", name: str = "fault") -> DataFrame:
-    return df.withColumn(name, vector_fault(features, dim))
-
-
 def training_points(
     train: DataFrame, dim: int = DEFAULT_DIM, key: str = "point_id", dedupe: bool = True
 ) -> DataFrame:

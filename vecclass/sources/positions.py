@@ -27,7 +27,7 @@ def number_rows(
     group_by: Sequence[str] = (),
     name: str = "id",
     start: int = 0,
-    num_partitions: int | None = None,
+    min_partitions: int = -1,
 ) -> DataFrame:
     """Add ``name``: the row's 0-based position (plus ``start``) in ``order_by`` order.
 
@@ -38,8 +38,8 @@ def number_rows(
     checkpoint_root(spark)
     keys = [*group_by, *order_by]
     # As many ranges as the input has splits (each about one file split in size),
-    # and at least one per core.
-    n = num_partitions or max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    # and at least one per core and ``min_partitions``.
+    n = max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism, min_partitions)
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -55,7 +55,9 @@ def number_rows(
     )
     before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = ranged.join(spans.select("_part", *group_by, "_offset", "_first"), ["_part", *group_by])
+    spans = spans.select("_part", *group_by, "_offset", "_first")
+    # Without groups there is one row per range, few enough for every task.
+    out = ranged.join(spans if group_by else F.broadcast(spans), ["_part", *group_by])
     pos = F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(start)
     return out.withColumn(name, pos.cast("bigint")).drop("_seq", "_part", "_local", "_offset", "_first")
 
