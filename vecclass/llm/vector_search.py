@@ -43,6 +43,7 @@ CELL_ROWS = 2_000
 MAX_CELLS = 1_024
 PART_ROWS = 100_000
 _BLOCK = 256
+_GAPS = 1_000_000  # projected distances held at once
 
 
 def chi_square_limit(certainty: float, degrees: int = PROJECTED) -> float:
@@ -109,34 +110,46 @@ def _matrix(column) -> np.ndarray:
 def _search(tree: Tree, limit: float, k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """Search one part of a cell for the queries sent there; ``worst`` is each one's squared distance to beat."""
 
+    def one(query: np.ndarray, gap: np.ndarray, worst: float, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        close = np.flatnonzero(gap <= limit * worst)
+        order = close[np.argsort(gap[close], kind="stable")]
+        base = float(query @ query) + tree.longest**2  # squared distance: base - 2 * inner product
+        top_ids, top = np.empty(0, np.int64), np.empty(0)
+        for at in range(0, len(order), _BLOCK):
+            if gap[order[at]] > limit * worst:
+                break
+            block = order[at : at + _BLOCK]
+            scores = vectors[block] @ query
+            better = base - 2 * scores <= worst + 1e-9 * base  # others cannot enter the query's result
+            if better.any():
+                top, top_ids = np.concatenate([top, scores[better]]), np.concatenate([top_ids, ids[block[better]]])
+                best = np.lexsort((top_ids, -top))[:k]
+                top_ids, top = top_ids[best], top[best]
+                if len(top) == k:
+                    worst = min(worst, max(base - 2 * top[-1], 0.0))
+        return top_ids, top
+
     def run(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(points):
             ids, vectors = points["vec_id"].to_numpy(), _matrix(points["vector"])
             near = tree.project(vectors, candidates=True)
-            asked = _matrix(queries["vector"])
-            for key, query, place, worst in zip(
-                queries["vec_id"], asked, tree.project(asked, candidates=False), queries["worst"], strict=True
-            ):
-                gap = ((near - place) ** 2).sum(axis=1)
-                close = np.flatnonzero(gap <= limit * worst)
-                order = close[np.argsort(gap[close], kind="stable")]
-                to_beat = worst * (1 + 1e-9)
-                base = float(query @ query) + tree.longest**2  # squared distance: base - 2 * inner product
-                top_ids, top = np.empty(0, np.int64), np.empty(0)
-                for at in range(0, len(order), _BLOCK):
-                    if gap[order[at]] > limit * worst:
-                        break
-                    block = order[at : at + _BLOCK]
-                    scores = np.concatenate([top, vectors[block] @ query])
-                    block_ids = np.concatenate([top_ids, ids[block]])
-                    best = np.lexsort((block_ids, -scores))[:k]
-                    top_ids, top = block_ids[best], scores[best]
-                    if len(top) == k:
-                        worst = min(worst, max(base - 2 * top[-1], 0.0))
-                good = base - 2 * top <= to_beat  # others cannot enter the query's result
-                found.append(pd.DataFrame({"query_id": key, "vec_id": top_ids[good], "score": top[good]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            asked, worst = _matrix(queries["vector"]), queries["worst"].to_numpy()
+            places = tree.project(asked, candidates=False)
+            step = max(1, _GAPS // len(ids))
+            for at in range(0, len(asked), step):
+                here = places[at : at + step]
+                gaps = (here**2).sum(axis=1)[:, None] + (near**2).sum(axis=1) - 2 * here @ near.T
+                found += [one(asked[at + i], gap, worst[at + i], ids, vectors) for i, gap in enumerate(gaps)]
+        if not found:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return pd.DataFrame(
+            {
+                "query_id": np.repeat(queries["vec_id"].to_numpy(), [len(top) for _, top in found]),
+                "vec_id": np.concatenate([top_ids for top_ids, _ in found]),
+                "score": np.concatenate([top for _, top in found]),
+            }
+        )
 
     return run
 
