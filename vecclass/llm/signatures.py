@@ -18,6 +18,8 @@ result.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,13 +36,13 @@ def _lowest_rank(position: int) -> str:
     ``c`` (minus the logarithm of a product of two) and the shift ``b``; the rank is
     ``ln c - r * (floor(weight / r + b) - b + 1)``.
     """
+    drawn = f"xxhash64(word, {position})"
 
-    def part(low: int, bits: int) -> str:
-        return f"((shiftrightunsigned(h{position}, {low}) & {(1 << bits) - 1}) + 0.5D) / {1 << bits}D"
+    def gamma(low: int) -> str:
+        a, b = (f"((shiftrightunsigned({drawn}, {at}) & 4095L) + 0.5D)" for at in (low, low + 12))
+        return f"({math.log(1 << 24)}D - ln({a} * {b}))"
 
-    r = f"(-ln({part(0, 12)} * {part(12, 12)}))"
-    c = f"(-ln({part(24, 12)} * {part(36, 12)}))"
-    b = part(48, 16)
+    r, c, b = gamma(0), gamma(24), f"(shiftrightunsigned({drawn}, 48) * {2.0**-16}D)"
     return f"min(ln({c}) - {r} * (floor(weight / {r} + {b}) - {b} + 1D))"
 
 
@@ -49,12 +51,12 @@ def signatures(texts: DataFrame, keys: list[str], positions: int = POSITIONS) ->
 
     ``keys`` must tell rows apart; rows partitioned by any of them are not moved.
     """
-    word = F.explode_outer(F.transform(F.split("text", r"\s+"), lambda w: F.when(w != "", F.xxhash64(w)))).alias("word")
+    words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
+    # A text without words keeps one null word, which is hashed like any other.
+    word = F.explode_outer(F.transform(words, lambda w: F.xxhash64(w))).alias("word")
     counted = texts.select(*keys, word).groupBy(*keys, "word").agg(F.log(F.count(F.lit(1)).cast("double")).alias("weight"))
-    hashed = counted.selectExpr(*keys, "weight", *[f"xxhash64(word, {i}) h{i}" for i in range(positions)], "word is null none")
-    ranks = hashed.groupBy(*keys).agg(
-        *[F.expr(f"{_lowest_rank(i)} FILTER (WHERE NOT none)").alias(f"m{i}") for i in range(positions)]
-    )
+    # Numbers are drawn inside the aggregate: as columns they would widen every row by all positions.
+    ranks = counted.groupBy(*keys).agg(*[F.expr(_lowest_rank(i)).alias(f"m{i}") for i in range(positions)])
     digits = [F.substring(F.hex(F.xxhash64(f"m{i}").bitwiseOR(F.lit(1 << 62))), -_DIGITS, _DIGITS) for i in range(positions)]
     return ranks.select(*keys, F.lower(F.concat(*digits)).alias("fingerprint"))
 
