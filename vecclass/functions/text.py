@@ -79,6 +79,14 @@ def line_fault(parseable: str | Column, features: str | Column, dim: int = DEFAU
     )
 
 
+def plain_label(label: str | Column) -> Column:
+    """A class label in one spelling: trimmed, and whole numbers in plain digits (``7.0`` and ``7e0`` become ``7``)."""
+    trimmed = F.regexp_replace(as_col(label), rf"^{_PAD}+|{_PAD}+\z", "")
+    number = F.when(trimmed.rlike(rf"^{_NUMBER}\z"), trimmed.try_cast("double"))
+    whole = (F.abs(number) < 1e15) & (number == F.rint(number))
+    return F.when(whole, number.cast("bigint").cast("string")).otherwise(trimmed)
+
+
 def java_number(x: str | Column) -> Column:
     """A double written the way the JVM prints it: ``1.0``, ``-0.5``, ``1.0E-4``, ``1.2345678E7``."""
     return as_col(x).cast("string")

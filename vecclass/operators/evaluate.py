@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecclass.functions.vectors import NAN
+from vecclass.sources.positions import number_rows
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:
@@ -56,6 +57,28 @@ def confusion(truth: DataFrame, predictions: DataFrame, id_col: str = "id") -> D
     return scored(truth, predictions, id_col).groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
+def class_auc(scores: DataFrame, id_col: str = "id") -> DataFrame:
+    """``label, n_pos, n_neg, auc``: how well the scores for each label rank its members above other points.
+
+    ``scores`` has one row per point and candidate ``label``: the point's id, its
+    ``score`` for that label and whether it is a ``member``.  The area under the ROC
+    curve follows from the members' ranks; equal scores share their middle rank.
+    Labels without members give no row.
+    """
+    ranked = number_rows(scores, order_by=["score", id_col], group_by=["label"], name="_rank", start=1)
+    ties = ranked.groupBy("label", "score").agg(
+        F.count_if("member").alias("_pos"),
+        F.count_if(~F.col("member")).alias("_neg"),
+        ((F.min("_rank") + F.max("_rank")) / 2).alias("_mid"),
+    )
+    sums = ties.groupBy("label").agg(
+        F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum(F.col("_pos") * F.col("_mid")).alias("_ranks")
+    )
+    wins = F.col("_ranks") - F.col("n_pos") * (F.col("n_pos") + 1) / 2
+    auc = ratio(wins, F.col("n_pos").cast("double") * F.col("n_neg"))
+    return sums.where("n_pos > 0").select("label", "n_pos", "n_neg", auc.alias("auc"))
+
+
 def prediction_distribution(predictions: DataFrame) -> DataFrame:
     """``prediction, n, share``: how often each label is predicted."""
     counts = predictions.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))

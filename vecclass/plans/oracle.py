@@ -395,7 +395,23 @@ SELECT point_id, label, prediction, unweighted
 FROM qp JOIN best b ON point_id = b.query_id JOIN plain p ON point_id = p.query_id
 """
 
+CLASS_AUC_SQL = _with(_POINTS, _KNN5, _CENTROIDS) + """,
+known AS (SELECT * FROM queries WHERE label IS NOT NULL),
+scores AS MATERIALIZED (
+  SELECT 'knn' AS method, c.label, q.label = c.label AS member, coalesce(v.votes, 0)::DOUBLE AS score
+  FROM known q CROSS JOIN cent c LEFT JOIN votes v ON v.query_id = q.id AND v.label = c.label
+  UNION ALL
+  SELECT 'ncc', c.label, q.label = c.label, -list_distance(q.features, c.centroid) FROM known q CROSS JOIN cent c),
+won AS (
+  SELECT p.method, p.label, avg(CASE WHEN p.score > n.score THEN 1 WHEN p.score = n.score THEN 0.5 ELSE 0 END) AS auc
+  FROM scores p JOIN scores n ON p.method = n.method AND p.label = n.label AND p.member AND NOT n.member GROUP BY ALL)
+SELECT method, label, count(*) FILTER (WHERE member) AS n_pos, count(*) FILTER (WHERE NOT member) AS n_neg,
+       coalesce(any_value(auc), 'NaN'::DOUBLE) AS auc
+FROM scores LEFT JOIN won USING (method, label) GROUP BY method, label HAVING count(*) FILTER (WHERE member) > 0
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "class_auc": CLASS_AUC_SQL,
     "conflicting_labels": CONFLICTING_LABELS_SQL,
     "knn_weighted_vote": KNN_WEIGHTED_VOTE_SQL,
     "knn_fit": KNN_FIT_SQL,

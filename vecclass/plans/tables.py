@@ -250,6 +250,20 @@ def per_class_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     return method_rows(knn=E.per_class_accuracy(t, knn), ncc=E.per_class_accuracy(t, ncc))
 
 
+def class_auc(spark: SparkSession, tables: str) -> DataFrame:
+    """One-vs-rest ROC AUC per class: kNN scores a class by its votes, nearest centroid by closeness."""
+    train, points = _staged_train(spark, tables), _queries(spark, tables).where(F.col("label").isNotNull())
+    cents = NearestCentroidClassifier(DIM).fit(train).centroids
+    votes = N.neighbor_votes(N.knn_join(points, train, K, DIM)).withColumnRenamed("query_id", "id")
+    scores = C.centroid_distances(points, cents, DIM).join(votes, ["id", "label"], "left")
+    truth = points.select("id", F.col("label").alias("_true"))
+    scores = stage(scores.join(truth, "id").withColumn("member", F.col("label") == F.col("_true")), "class-scores")
+    return method_rows(
+        knn=E.class_auc(scores.select("id", "label", "member", F.coalesce("votes", F.lit(0)).alias("score"))),
+        ncc=E.class_auc(scores.select("id", "label", "member", (-F.col("dist")).alias("score"))),
+    )
+
+
 def confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """True against predicted label counts for each classifier."""
     t = _truth(spark, tables)

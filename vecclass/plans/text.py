@@ -135,3 +135,26 @@ def positional_join(spark: SparkSession, tables: str) -> DataFrame:
         )
         paired = align(paired, saved, by, order, name="pos").drop(*by, *order).withColumnRenamed("pos", "line")
     return paired.select(F.col("line").alias("pos"), "label", "knn_prediction", "ncc_prediction")
+
+
+def clean_text_datasets(spark: SparkSession, tables: str, min_partitions: int = -1) -> DataFrame:
+    """Training and test lines without broken or repeated ones and with one spelling per class, written as text."""
+    cleaned = []
+    for name in ("train", "test"):
+        parsed = L.parse_lines(_lines(spark, tables, f"{name}_lines"), DIM)
+        numbered = L.number_lines(parsed, min_partitions)
+        write_table(L.rejected(numbered), new_folder(spark, f"{name}-lines-quarantine"))
+        kept = stage(L.clean_lines(numbered), f"clean-{name}-lines")
+        write_text_lines(kept, new_folder(spark, f"clean-{name}-text"))
+        cleaned.append(kept.select(F.lit(name).alias("dataset"), "id", "label", "line"))
+    return cleaned[0].unionAll(cleaned[1])
+
+
+def split_train_test_text(spark: SparkSession, tables: str, test_share: float = 0.2, seed: int = 0) -> DataFrame:
+    """Training lines split into separate training and test text folders, no vector on both sides."""
+    numbered = L.number_lines(L.parse_lines(_lines(spark, tables), DIM))
+    write_table(L.rejected(numbered), new_folder(spark, "split-quarantine"))
+    parts = stage(L.split_lines(numbered, test_share, seed), "split-lines")
+    for name in ("train", "test"):
+        write_text_lines(parts.where(F.col("part") == name), new_folder(spark, f"split-{name}-text"), text="value")
+    return parts.select("id", "label", "part")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecclass.functions.text import is_blank, line_fault, parse_columns
+from vecclass.functions.text import is_blank, java_number, line_fault, parse_columns, plain_label
 from vecclass.functions.vectors import DEFAULT_DIM
 from vecclass.sources.positions import number_rows
 
@@ -54,9 +54,9 @@ def parse_lines(lines: DataFrame, dim: int = DEFAULT_DIM, sep: str = ",", label_
     )
 
 
-def number_lines(parsed: DataFrame) -> DataFrame:
+def number_lines(parsed: DataFrame, min_partitions: int = -1) -> DataFrame:
     """Keep non-blank lines and add ``id``, their position in file and line order."""
-    return number_rows(parsed.where(~F.col("blank")), order_by=["file_name", "line_no"], name="id")
+    return number_rows(parsed.where(~F.col("blank")), order_by=["file_name", "line_no"], name="id", min_partitions=min_partitions)
 
 
 def read_labeled_lines(
@@ -78,10 +78,7 @@ def read_labeled_lines(
 
 def bad_lines(lines: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Non-blank lines that cannot be classified, with the first reason."""
-    numbered = number_lines(parse_lines(lines, dim))
-    return numbered.where(F.col("fault").isNotNull()).select(
-        "file_name", "line_no", "id", "value", F.col("fault").alias("reason")
-    )
+    return rejected(number_lines(parse_lines(lines, dim)))
 
 
 def usable_lines(lines: DataFrame, dim: int = DEFAULT_DIM, numbered: bool = True) -> DataFrame:
@@ -97,6 +94,35 @@ def usable_lines(lines: DataFrame, dim: int = DEFAULT_DIM, numbered: bool = True
     return parsed.where(F.col("fault").isNull() & ~F.col("blank")).select("label", "features")
 
 
+def rejected(numbered: DataFrame) -> DataFrame:
+    """The numbered lines that cannot be classified, with the first reason."""
+    bad = numbered.where(F.col("fault").isNotNull())
+    return bad.select("file_name", "line_no", "id", "value", F.col("fault").alias("reason"))
+
+
+def clean_lines(numbered: DataFrame) -> DataFrame:
+    """``id, label, line``: usable lines rewritten with one spelling per class, each distinct one once.
+
+    Of lines with the same label and equal numbers (0.0 equals -0.0) the first stays.
+    """
+    usable = numbered.where(F.col("fault").isNull()).select("id", plain_label("label").alias("label"), "features")
+    first = usable.groupBy("label", F.col("features").alias("_same")).agg(F.min(F.struct("id", "features")).alias("_first"))
+    numbers = F.array_join(F.transform("_first.features", lambda x: java_number(x)), ",")
+    return first.select("_first.id", "label", F.concat_ws(",", "label", numbers).alias("line"))
+
+
+def split_lines(numbered: DataFrame, test_share: float = 0.2, seed: int = 0) -> DataFrame:
+    """``id, label, value, part``: usable lines dealt to ``train`` and ``test``, equal vectors to the same part.
+
+    The part follows from a hash of the vector and the seed, so it depends neither
+    on the order of the lines nor on their partitions.
+    """
+    same = F.transform("features", lambda x: F.when(x == 0, F.lit(0.0)).otherwise(x))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), same), F.lit(1_000_000)) / 1_000_000
+    part = F.when(drawn < test_share, "test").otherwise("train").alias("part")
+    return numbered.where(F.col("fault").isNull()).select("id", "label", "value", part)
+
+
 def ingest_report(lines: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Per file, count lines by outcome: blank, valid, or the first fault."""
     parsed = parse_lines(lines, dim)
