@@ -22,8 +22,9 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from vecclass.llm.language import labelled_sample
 from vecclass.llm.subwords import SubwordClassifier
@@ -36,17 +37,22 @@ STEPS = 50
 EXACT = 1e-4
 
 
-def _shares(model: SubwordClassifier, docs: DataFrame) -> DataFrame:
-    """``tokens, share``: each document's size and domain probabilities."""
+def _shares(docs: DataFrame, keep: list[str], model: SubwordClassifier | None) -> DataFrame:
+    """The ``keep`` columns of ``docs`` as ``c0, c1, ...`` with ``chance``, ``tokens`` and domain probabilities ``share``."""
+    chance = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)).alias("chance")
+    columns = [*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)], chance]
+    read = docs.select(*columns, *([] if "text" in keep else ["text"]))
+    width, at = len(keep) + 1, keep.index("text") if "text" in keep else len(keep) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = model.scorer()
+        score = model.scorer() if model else lambda texts: np.ones((len(texts), 1))
         for batch in batches:
-            texts = [t or "" for t in batch.column(0).to_pylist()]
-            tokens = pa.array([len(t.split()) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([tokens, pa.array(list(score(texts)), pa.list_(pa.float64()))], names=["tokens", "share"])
+            texts = [t or "" for t in batch.column(at).to_pylist()]
+            found = [pa.array([len(t.split()) for t in texts], pa.int64()), pa.array(list(score(texts)), pa.list_(pa.float64()))]
+            names = [*batch.schema.names[:width], "tokens", "share"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], *found], names=names)
 
-    return docs.select("text").mapInArrow(run, "tokens long, share array<double>")
+    return read.mapInArrow(run, docs.select(*columns).schema.add("tokens", "long").add("share", ArrayType(DoubleType())))
 
 
 def _rates(share: np.ndarray, steps: list[np.ndarray], floor: float) -> np.ndarray:
@@ -72,33 +78,22 @@ def _sums(sized: DataFrame, per_row: Callable, width: int) -> np.ndarray:
     return np.array([found.get(i, 0.0) for i in range(width)])
 
 
-def fit_rates(
-    docs: DataFrame,
-    labelled: DataFrame,
-    weights: Mapping[str, float] | None = None,
-    power: float = 0.7,
-    floor: float = 0.0,
-    max_rows: int = MAX_LABELLED,
-) -> tuple[SubwordClassifier, Callable] | None:
-    """A domain classifier and a function from its probabilities to rates.
+def fit_steps(
+    sized: DataFrame, classes: list[str], weights: Mapping[str, float] | None = None, power: float = 0.7, floor: float = 0.0
+) -> list[np.ndarray]:
+    """The gradient steps that bring the domains ``classes`` of ``sized`` (``tokens, share``) to their targets.
 
-    ``labelled`` has ``doc_id, text, domain``; at most ``max_rows`` rows are used.
     ``weights`` gives the target share of each domain; by default it grows with the
     domain's present tokens to ``power``, which lifts small domains.  The target
     total is the smallest for which no domain loses tokens.
     """
-    sample = labelled_sample(labelled.where("domain is not null"), max_rows, "domain")
-    if not len(sample):
-        return None
-    model = SubwordClassifier()
-    model.fit(model.features(sample["text"].tolist()), sample["domain"].tolist(), epochs=10)
-    sized, n = stage(_shares(model, docs), "shares"), len(model.classes)
+    n = len(classes)
     # How a step along one domain's probabilities moves every domain's total.
     moves = _sums(sized, lambda tokens, share: (share * tokens[:, None]).T @ share, n * n).reshape(n, n)
     totals = moves.sum(axis=1)
     if not totals.sum():
-        return model, lambda share: np.ones(len(share))
-    target = np.array([weights.get(c, 0.0) for c in model.classes]) if weights else totals**power
+        return []
+    target = np.array([weights.get(c, 0.0) for c in classes]) if weights else totals**power
     target = target / target.sum()
     wanted = target * (totals[target > 0] / target[target > 0]).max()
     inverse = np.linalg.pinv(moves + np.eye(n) * 1e-9 * totals.sum())
@@ -111,44 +106,48 @@ def fit_rates(
         before, now = now, _sums(sized, lambda t, p: (_rates(p, steps, floor) * t) @ p, n)
         if np.abs(before - now).max() <= EXACT * EXACT * wanted.sum():
             break  # the targets cannot be met any better
-    return model, lambda share: _rates(share, steps, floor)
+    return steps
 
 
-def _copies(rate: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Whole numbers whose expectation over ``chance`` (0 to 1) is the rate."""
-    return np.floor(rate + chance).astype(np.int64)
+def _rate(steps: list[np.ndarray], floor: float) -> Column:
+    """What :func:`_rates` computes, as an expression over ``tokens`` and ``share``."""
+    if not steps:
+        return F.lit(1.0)
 
+    def moved(rate: Column, step: Column) -> Column:
+        along = F.aggregate(F.zip_with("share", step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
+        return F.greatest(F.lit(float(floor)), rate - along)
 
-def _with_rates(docs: DataFrame, fitted: tuple | None) -> DataFrame:
-    """``docs``, its columns renamed ``c0, c1, ...``, with ``tokens, rate, copies``."""
-    at = docs.columns.index("text")
-    chance = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)).alias("chance")
-    columns = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)]
+    taken = F.array(*[F.array(*[F.lit(float(v)) for v in step]) for step in steps])
+    return F.when(F.col("tokens") > 0, F.aggregate(taken, F.lit(1.0), moved)).otherwise(1.0)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rates = fitted or (None, None)
-        score = model.scorer() if model else None
-        for batch in batches:
-            texts = [t or "" for t in batch.column(at).to_pylist()]
-            tokens = np.array([len(t.split()) for t in texts], np.int64)
-            rate = np.where(tokens > 0, rates(score(texts)), 1.0) if score and texts else np.ones(len(texts))
-            found = [tokens, rate, _copies(rate, batch.column(batch.num_columns - 1).to_numpy())]
-            names = [*batch.schema.names[:-1], "tokens", "rate", "copies"]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, found)], names=names)
 
-    given = docs.select(*columns, chance)
-    schema = given.drop("chance").schema.add("tokens", "long").add("rate", "double").add("copies", "long")
-    return given.mapInArrow(run, schema)
+def _with_rates(
+    docs: DataFrame, keep: list[str], labelled: DataFrame, floor: float = 0.0, max_rows: int = MAX_LABELLED, **targets
+) -> DataFrame:
+    """The ``keep`` columns of ``docs`` as ``c0, c1, ...`` with ``tokens, rate, copies``; each text is classified once."""
+    sample = labelled_sample(labelled.where("domain is not null"), max_rows, "domain")
+    model = SubwordClassifier() if len(sample) else None
+    if model:
+        model.fit(model.features(sample["text"].tolist()), sample["domain"].tolist(), epochs=10)
+    sized = stage(_shares(docs, keep, model), "shares")
+    steps = fit_steps(sized, model.classes, floor=floor, **targets) if model else []
+    # Whole numbers whose expectation over ``chance`` (0 to 1) is the rate.
+    copies = F.floor(F.col("rate") + F.col("chance")).cast("long")
+    return sized.withColumn("rate", _rate(steps, floor)).withColumn("copies", copies)
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, **settings) -> DataFrame:
-    """``doc_id, tokens, rate, copies`` for every row; settings as for :func:`fit_rates`."""
-    found = _with_rates(docs.select("doc_id", "text"), fit_rates(docs, labelled, **settings))
-    return found.select(F.col("c0").alias("doc_id"), "tokens", "rate", "copies")
+    """``doc_id, tokens, rate, copies`` for every row of ``docs``.
+
+    ``labelled`` has ``doc_id, text, domain``; at most ``max_rows`` rows are used.
+    No rate is below ``floor``; ``weights`` and ``power`` as for :func:`fit_steps`.
+    """
+    return _with_rates(docs, ["doc_id"], labelled, **settings).select(F.col("c0").alias("doc_id"), "tokens", "rate", "copies")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, **settings) -> DataFrame:
-    """``docs`` with every row repeated, or left out, by its rate."""
-    found = _with_rates(docs, fit_rates(docs, labelled, **settings))
+    """``docs`` with every row repeated, or left out, by its rate; settings as for :func:`mixing_rates`."""
+    found = _with_rates(docs, docs.columns, labelled, **settings)
     repeated = found.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
