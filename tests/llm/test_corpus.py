@@ -217,6 +217,21 @@ def test_quality_and_toxicity_on_unlabelled_documents(spark):
     assert np.mean([toxic[i] == bool(i < 160 and i % 2) for i in range(320)]) > 0.97
 
 
+def test_toxicity_learns_rare_insults(spark):
+    # Made-up words: each language's insults share a beginning and hardly ever recur whole.
+    rng = random.Random(6)
+    texts = _texts(400, seed=11)
+    toxic = [i % 10 == 0 for i in range(400)]
+    for i in range(0, 400, 10):
+        stem = ("zwk", "kvu", "vyq", "qpl")[i // 10 % 4]
+        texts[i] += "".join(f" {stem}{''.join(rng.choices('abdeginorstu', k=5))}" for _ in range(4))
+    labels = spark.createDataFrame([(i, int(toxic[i])) for i in range(400) if i // 40 % 3 < 1], "doc_id long, toxic int")
+    found = {r.doc_id: r.toxic for r in toxicity.score_toxicity(_docs(spark, texts), labels).collect()}
+    unseen = [i for i in range(400) if i // 40 % 3 >= 1]
+    assert np.mean([found[i] for i in unseen if toxic[i]]) > 0.9
+    assert np.mean([found[i] for i in unseen if not toxic[i]]) < 0.02
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -1,4 +1,4 @@
-"""Logistic regression on a few dense features, in NumPy."""
+"""Logistic regression in NumPy, on a few dense features or on very many sparse ones."""
 
 from __future__ import annotations
 
@@ -41,3 +41,63 @@ def fit_logistic(rows: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps
             if np.abs(step).max() < 1e-6:
                 break
     return lambda new: (new - mean) / spread @ weights[:-1] + weights[-1]
+
+
+def fit_sparse(
+    column: np.ndarray, value: np.ndarray, size: np.ndarray, target: np.ndarray, width: int, ridge: float = 1.0, steps: int = 10
+) -> np.ndarray:
+    """One weight per column, fitted like :func:`fit_logistic` but without standardising.
+
+    A row's entries follow each other in ``column`` and ``value``; ``size`` says how
+    many each row has.  Every Newton step is solved by conjugate gradients, so no
+    matrix is built.  The intercept, fitted along, is left out of the result.
+    """
+    row = np.repeat(np.arange(len(size), dtype=np.int32), size)
+    some, first = np.flatnonzero(size), (np.cumsum(size) - size)[size > 0]
+    order = np.argsort(column, kind="stable")
+    by_column = row[order], value[order]
+    squares = by_column[1] ** 2
+    used, start = np.unique(column[order], return_index=True)
+    penalty = np.full(width + 1, ridge)
+    penalty[-1] = 1e-6
+
+    def along(weights: np.ndarray) -> np.ndarray:
+        out = np.full(len(size), weights[-1])
+        out[some] += np.add.reduceat(value * weights[column], first)
+        return out
+
+    def back(error: np.ndarray) -> np.ndarray:
+        out = np.zeros(width + 1)
+        out[used] = np.add.reduceat(by_column[1] * error[by_column[0]], start)
+        out[-1] = error.sum()
+        return out
+
+    if not len(column):
+        return np.zeros(width)
+    weights = np.zeros(width + 1)
+    weights[-1] = log_odds((target.sum() + 0.5) / (len(target) + 1))
+    odds = along(weights)
+    for _ in range(steps):
+        p = probability(odds)
+        curve = p * (1 - p) + 1e-6
+        steep = penalty.copy()
+        steep[used] += np.add.reduceat(squares * curve[by_column[0]], start)
+        steep[-1] += curve.sum()
+        step, left = np.zeros(width + 1), back(target - p) - penalty * weights
+        way = left / steep
+        now = left @ way
+        enough = 1e-3 * now
+        for _ in range(12):
+            bent = back(curve * along(way)) + penalty * way
+            far = now / (way @ bent + 1e-300)
+            step += far * way
+            left -= far * bent
+            before, now = now, left @ (left / steep)
+            if now <= enough:
+                break
+            way = left / steep + now / before * way
+        weights += step
+        moved, odds = odds, along(weights)
+        if np.abs(moved - odds).max() < 0.05:
+            break
+    return weights[:-1]

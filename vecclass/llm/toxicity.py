@@ -1,11 +1,13 @@
 """Toxicity categories predicted one after the other by a chain of linear models.
 
-Words and word beginnings that labelled toxic documents have and clean ones lack
-carry evidence.  Per document the strongest, the sum and the frequency of such
-evidence are the inputs of logistic models, one per category.  A later category's
-model also sees the probabilities of the earlier ones, so that it can build on them.
-In training these come from models that have not seen the document, and so does the
-evidence, or later models would trust both too much.
+A linear model with a ridge penalty weighs all words and word beginnings of the
+labelled documents, hashed into buckets.  What tells toxic documents from clean ones
+more clearly is penalised less, so a few frequent insults and many rare ones both
+count, and nothing is left out.  Per document the strongest word, the sum over all
+words and the frequency of telling words are the inputs of logistic models, one per
+category.  A later category's model also sees the probabilities of the earlier ones,
+so that it can build on them.  In training these come from models that have not seen
+the document, and so do the words' weights, or later models would trust both too much.
 
 The labels only say whether a document is toxic.  Two graver categories are derived
 from them: toxic documents with repeated evidence, and those where it is dense.
@@ -19,7 +21,8 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import defaultdict
+import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain as joined
 
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecclass.llm.language import labelled_sample
-from vecclass.llm.linear import fit_logistic, probability
+from vecclass.llm.linear import fit_logistic, fit_sparse, probability
 from vecclass.llm.subwords import LETTERS
 from vecclass.llm.words import WordScores
 
@@ -39,13 +42,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CATEGORIES = ("toxic", "repeated", "dense")
 MAX_LABELLED = 6_000
 FOLDS = 5
-_BEGINNINGS = (4, 5, 6)
-# Documents that must hold a term, and how much likelier it must be in toxic ones (log scale).
-_LEAST_DOCS, _LEAST_EVIDENCE = 4, 3.5
+_BEGINNINGS = (2, 3, 4, 5, 6)
+_BUCKETS = 1 << 20
+# Log-odds a word must add by itself to count as a telling one.
+_TELLING = 0.5
 
 
-def _terms(word: str) -> list[str]:
-    return [word, *(word[:n] + "*" for n in _BEGINNINGS if len(word) > n)]
+def _terms(word: str) -> list[int]:
+    """The buckets of a word and its beginnings."""
+    parts = [word, *(word[:n] + "*" for n in _BEGINNINGS if len(word) > n)]
+    return [zlib.crc32(p.encode()) % _BUCKETS for p in parts]
 
 
 def _words(text: str) -> list[str]:
@@ -53,38 +59,46 @@ def _words(text: str) -> list[str]:
 
 
 class TermCounts:
-    """Which terms each text has, as sorted arrays of term numbers."""
+    """How often each text has each term, row after row."""
 
     def __init__(self, texts: Sequence[str]) -> None:
-        numbers: defaultdict[str, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
         of_word: dict[str, list[int]] = {}
-        self.found = []
+        terms, counts = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
         for text in texts:
-            words = set(_words(text))
+            words = Counter(_words(text))
             for w in (w for w in words if w not in of_word):
-                of_word[w] = [numbers[t] for t in _terms(w)]
-            self.found.append(np.unique(np.fromiter(joined.from_iterable(of_word[w] for w in words), np.int32)))
-        self.names = list(numbers)
-
-    def evidence(self, rows: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
-        """How much likelier each telling term is in the toxic ones of ``rows``, on a log scale."""
-
-        def share(picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            held = [np.empty(0, np.int32), *(self.found[i] for i in picked)]
-            counts = np.bincount(np.concatenate(held), minlength=len(self.names))
-            return counts, np.log((counts + 0.5) / (len(picked) + 1))
-
-        (held, bad), (_, good) = share(rows[toxic[rows]]), share(rows[~toxic[rows]])
-        telling = np.flatnonzero((held >= _LEAST_DOCS) & (bad - good >= _LEAST_EVIDENCE))
-        return {self.names[i]: float(bad[i] - good[i]) for i in telling}
+                of_word[w] = _terms(w)
+            every = np.fromiter(joined.from_iterable(of_word[w] for w in words), np.int32)
+            times = np.repeat(np.fromiter(words.values(), float, len(words)), [len(of_word[w]) for w in words])
+            found, at = np.unique(every, return_inverse=True)
+            terms.append(found)
+            counts.append(np.bincount(at, times, len(found)).astype(np.float32))
+        self.size = np.array([len(t) for t in terms[1:]])
+        self.buckets, self.terms = np.unique(np.concatenate(terms), return_inverse=True)
+        self.counts = np.concatenate(counts)
+
+    def weights(self, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """The log-odds that each occurrence of a term adds, by bucket, learned from the texts picked by ``rows``."""
+        picked = np.repeat(rows, self.size)
+        terms, counts, size, target = self.terms[picked], self.counts[picked], self.size[rows], toxic[rows].astype(float)
+        held = np.bincount(terms, minlength=len(self.buckets))
+        bad = np.bincount(terms, np.repeat(target, size), len(self.buckets))
+        # How surprising a term's share of toxic texts is (its log-likelihood ratio) scales its column.
+        usual, share = np.clip(target.mean(), 1e-9, 1 - 1e-9), bad / np.maximum(held, 1)
+        surprise = share * np.log(np.maximum(share, 1e-9) / usual) + (1 - share) * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
+        scale = held * surprise / 5
+        out = np.zeros(_BUCKETS, np.float32)
+        out[self.buckets] = scale * fit_sparse(terms, counts * scale[terms], size, target, len(scale))
+        return out
 
 
-def _measure(evidence: dict[str, float]) -> Callable[[Sequence[str]], np.ndarray]:
-    """A function from texts to one row each: strongest, summed, counted and relative evidence."""
+def _measure(weights: np.ndarray) -> Callable[[Sequence[str]], np.ndarray]:
+    """A function from texts to one row each: strongest word, sum of all, number and share of telling ones."""
 
     def score(words: Sequence[str]) -> np.ndarray:
-        return np.array([[max(evidence.get(t, 0.0) for t in _terms(w))] for w in words])
+        terms = [_terms(w) for w in words]
+        size = np.array([len(t) for t in terms])
+        return np.add.reduceat(weights[np.fromiter(joined.from_iterable(terms), np.int32)], np.cumsum(size) - size)[:, None]
 
     scores = WordScores(score, 1)
 
@@ -93,9 +107,10 @@ def _measure(evidence: dict[str, float]) -> Callable[[Sequence[str]], np.ndarray
         for some, first, found in scores.gather(texts, _words):
             found = found[:, 0].astype(float)
             size = np.diff(np.r_[first, len(found)])
-            hits = np.add.reduceat((found > 0).astype(float), first)
+            hits = np.add.reduceat((found > _TELLING).astype(float), first)
+            total = np.add.reduceat(found, first)
             out[some] = np.stack(
-                [np.maximum.reduceat(found, first), np.log1p(np.add.reduceat(found, first)), np.log1p(hits), np.sqrt(hits / size)],
+                [np.log1p(np.maximum(np.maximum.reduceat(found, first), 0)), np.arcsinh(total), np.log1p(hits), np.sqrt(hits / size)],
                 axis=1,
             )
         return out
@@ -114,8 +129,7 @@ def fit_chain(texts: Sequence[str], toxic: np.ndarray) -> Callable[[], Callable]
     fold = np.arange(len(texts)) % FOLDS
     rows = np.zeros((len(texts), 4))
     for k in range(FOLDS):
-        others, own = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-        rows[own] = _measure(terms.evidence(others, toxic))([texts[i] for i in own])
+        rows[fold == k] = _measure(terms.weights(fold != k, toxic))([texts[i] for i in np.flatnonzero(fold == k)])
     targets = [toxic, toxic & (np.expm1(rows[:, 2]) > 2.5), toxic & (rows[:, 3] ** 2 > 0.02)]
     models = []
     for target in targets:
@@ -124,10 +138,10 @@ def fit_chain(texts: Sequence[str], toxic: np.ndarray) -> Callable[[], Callable]
             unseen[fold == k] = fit_logistic(rows[fold != k], target[fold != k])(rows[fold == k])
         models.append(fit_logistic(rows, target))
         rows = np.hstack([rows, probability(unseen)[:, None]])
-    evidence = terms.evidence(np.arange(len(texts)), toxic)
+    weights = terms.weights(np.full(len(texts), True), toxic)
 
     def scorer() -> Callable[[Sequence[str]], np.ndarray]:
-        measure = _measure(evidence)
+        measure = _measure(weights)
 
         def predict(new: Sequence[str]) -> np.ndarray:
             seen = measure(new)
