@@ -140,6 +140,13 @@ def test_near_fingerprints_match_brute_force(spark, monkeypatch, crowd):
     assert [int(r.fingerprint, 16) for r in found] == fps
 
 
+def test_near_copies_are_dropped_by_row_not_by_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcd")
+    rows = [(1, a), (1, b), (None, c), (None, d), (2, a), (None, a), (3, b), (3, b)]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in left) == [a, b, c, d]
+
+
 def test_fingerprint_bits_are_majorities(corpus):
     import xxhash
 

@@ -208,7 +208,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest id."""
-    groups = near_copy_groups(docs, shingle_words)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row of each group of near copies: the one whose hash of id and text is smallest."""
+    row = F.xxhash64("doc_id", "text")  # tells rows apart that share an id or have none
+    groups = near_copy_groups(docs.select(row.alias("doc_id"), "text"), shingle_words)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
