@@ -211,6 +211,17 @@ def test_mixing_meets_targets_and_loses_nothing(spark):
     assert mixing.mix(docs, labelled, floor=1.0).select("doc_id").distinct().count() == len(texts)
 
 
+def test_rare_domains_are_learned_and_unknown_ones_refused(spark):
+    docs = _docs(spark, ["alpha beta gamma"] * 1500 + ["uno dos tres"] * 3)
+    labelled = docs.select("doc_id", "text", F.when(F.col("doc_id") < 1500, "a").otherwise("u").alias("domain"))
+    sample = language.labelled_sample(labelled, 60, "domain")
+    assert sample.groupby("domain")["weight"].agg(["size", "sum"]).round(6).to_numpy().tolist() == [[57, 1500], [3, 3]]
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, labelled.withColumnRenamed("domain", "lang"), 60).collect()}
+    assert (found[0], found[1500]) == ("a", "u")
+    with pytest.raises(ValueError, match="xx"):
+        mixing.mixing_rates(docs, labelled, weights={"a": 0.5, "xx": 0.5})
+
+
 def test_quality_and_toxicity_on_unlabelled_documents(spark):
     good, bad = _texts(160, seed=8), [" ".join(w + "###" for w in t.split()) for t in _texts(160, seed=9)]
     insulted = [t + " wretchedfool" if i % 2 else t for i, t in enumerate(good)]

@@ -19,10 +19,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from vecclass.llm.subwords import LETTERS, SubwordClassifier
+from vecclass.llm.subwords import LETTERS, SubwordClassifier, set_aside
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,15 +31,33 @@ UNKNOWN = "und"
 MAX_LABELLED = 4_000
 
 
-def labelled_sample(labelled: DataFrame, rows: int, *columns: str):
-    """At most ``rows`` rows with a text, spread evenly over the table, as a pandas frame."""
-    return (
-        labelled.where("text is not null")
-        .orderBy(F.xxhash64("doc_id"), "text")
-        .limit(rows)
-        .select("text", *columns)
-        .toPandas()
+def labelled_sample(labelled: DataFrame, rows: int, label: str):
+    """At most ``rows`` rows with a text as a pandas frame: ``text``, ``label`` and ``weight``.
+
+    Labels share the rows evenly and a label with fewer gives all it has, so rare ones
+    are never missed; each has at least one row.  ``weight`` says how many rows of its
+    label a row stands for.
+    """
+    known = labelled.where(F.col("text").isNotNull() & F.col(label).isNotNull())
+    counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    left, most = rows, 1
+    for done, n in enumerate(sorted(counts.values())):
+        most = max(1, left // (len(counts) - done))
+        if n > most:
+            break
+        left -= n
+    # Only rows whose hash is low enough to be among a label's first ``most`` are sorted.
+    bounds = [(k, min(1.0, (most + 6 * most**0.5 + 20) / n)) for k, n in counts.items()]
+    schema = StructType([StructField(label, labelled.schema[label].dataType), StructField("_bound", DoubleType())])
+    likely = known.select("text", label, F.xxhash64("doc_id", "text").alias("_order")).join(
+        F.broadcast(labelled.sparkSession.createDataFrame(bounds, schema)), label
     )
+    place = F.row_number().over(Window.partitionBy(label).orderBy("_order"))
+    first = likely.where(F.col("_order") / 2.0**64 + 0.5 <= F.col("_bound")).withColumn("_place", place).where(F.col("_place") <= most)
+    found = first.select("text", label, "_order").toPandas().sort_values(["_order", "text"], ignore_index=True)
+    drawn = found[label].value_counts()
+    found["weight"] = [counts[k] / drawn[k] for k in found[label].tolist()]
+    return found.drop(columns="_order")
 
 
 def fit_languages(labelled: DataFrame, max_rows: int = MAX_LABELLED, reliability: float = 0.99) -> tuple[SubwordClassifier | None, float]:
@@ -46,19 +65,20 @@ def fit_languages(labelled: DataFrame, max_rows: int = MAX_LABELLED, reliability
 
     Learns from at most ``max_rows`` documents, whole texts each.
     """
-    sample = labelled_sample(labelled.where("lang is not null"), max_rows, "lang")
+    sample = labelled_sample(labelled, max_rows, "lang")
     if not len(sample):
         return None, 1.0
     model = SubwordClassifier()
     rows = model.features(sample["text"].tolist())
-    model.fit(rows, sample["lang"].tolist())
-    aside = np.arange(len(rows)) % 10 == 9
+    model.fit(rows, sample["lang"].tolist(), weight=sample["weight"].to_numpy())
+    aside = set_aside(sample["lang"].tolist())
     if not aside.any():
         return model, 0.0
     found = model.probabilities(rows[aside])
     right = np.array(model.classes)[found.argmax(axis=1)] == sample["lang"][aside].to_numpy()
     order = np.argsort(-found.max(axis=1))
-    reliable = np.flatnonzero(np.cumsum(right[order]) >= reliability * np.arange(1, len(order) + 1))
+    weight = sample["weight"].to_numpy()[aside][order]
+    reliable = np.flatnonzero(np.cumsum(right[order] * weight) >= reliability * np.cumsum(weight))
     return model, float(found.max(axis=1)[order][reliable[-1]]) if len(reliable) else 1.0
 
 

@@ -20,11 +20,11 @@ def log_odds(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
 
-def fit_logistic(rows: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps: int = 25) -> Callable:
+def fit_logistic(rows: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps: int = 25, weight: np.ndarray | float = 1.0) -> Callable:
     """A function from rows to log-odds, fitted by Newton's method with a ridge penalty.
 
     Columns are standardised first.  A target of one kind only gives that kind's
-    smoothed frequency everywhere.
+    smoothed frequency everywhere.  ``weight`` says how many rows each one stands for.
     """
     mean, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-9
     x = np.hstack([(rows - mean) / spread, np.ones((len(rows), 1))])
@@ -35,8 +35,8 @@ def fit_logistic(rows: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps
     if 0 < target.sum() < len(target):
         for _ in range(steps):
             p = probability(x @ weights)
-            curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
-            step = np.linalg.solve(curve, x.T @ (target - p) - penalty * weights)
+            curve = (x * (weight * (p * (1 - p) + 1e-6))[:, None]).T @ x + np.diag(penalty)
+            step = np.linalg.solve(curve, x.T @ (weight * (target - p)) - penalty * weights)
             weights += step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
             if np.abs(step).max() < 1e-6:
                 break

@@ -126,10 +126,12 @@ def _with_rates(
     docs: DataFrame, keep: list[str], labelled: DataFrame, floor: float = 0.0, max_rows: int = MAX_LABELLED, **targets
 ) -> DataFrame:
     """The ``keep`` columns of ``docs`` as ``c0, c1, ...`` with ``tokens, rate, copies``; each text is classified once."""
-    sample = labelled_sample(labelled.where("domain is not null"), max_rows, "domain")
+    sample = labelled_sample(labelled, max_rows, "domain")
+    if unknown := set(targets.get("weights") or {}) - set(sample["domain"]):
+        raise ValueError(f"no labelled text is of the domains {sorted(unknown)}")
     model = SubwordClassifier() if len(sample) else None
     if model:
-        model.fit(model.features(sample["text"].tolist()), sample["domain"].tolist(), epochs=10)
+        model.fit(model.features(sample["text"].tolist()), sample["domain"].tolist(), epochs=10, weight=sample["weight"].to_numpy())
     sized = stage(_shares(docs, keep, model), "shares")
     steps = fit_steps(sized, model.classes, floor=floor, **targets) if model else []
     # Whole numbers whose expectation over ``chance`` (0 to 1) is the rate.
@@ -140,7 +142,8 @@ def _with_rates(
 def mixing_rates(docs: DataFrame, labelled: DataFrame, **settings) -> DataFrame:
     """``doc_id, tokens, rate, copies`` for every row of ``docs``.
 
-    ``labelled`` has ``doc_id, text, domain``; at most ``max_rows`` rows are used.
+    ``labelled`` has ``doc_id, text, domain``; at most ``max_rows`` rows are used,
+    some of every domain.  A weight for a domain without labelled text is an error.
     No rate is below ``floor``; ``weights`` and ``power`` as for :func:`fit_steps`.
     """
     return _with_rates(docs, ["doc_id"], labelled, **settings).select(F.col("c0").alias("doc_id"), "tokens", "rate", "copies")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -33,6 +34,16 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def set_aside(labels: Sequence[str]) -> np.ndarray:
+    """Marks every tenth row of each label, so that rare labels keep theirs for training."""
+    seen: Counter = Counter()
+    out = np.zeros(len(labels), bool)
+    for i, label in enumerate(labels):
+        seen[label] += 1
+        out[i] = seen[label] % 10 == 0
+    return out
+
+
 @dataclass
 class SubwordClassifier:
     """``classes`` in the order of the probability columns; ``word`` is the pattern of a word.
@@ -50,6 +61,7 @@ class SubwordClassifier:
     def __post_init__(self) -> None:
         self.classes: list[str] = []
         self.sharpness = 1.0
+        self.prior = 0.0
 
     def _words(self):
         find = re.compile(self.word).findall
@@ -86,11 +98,18 @@ class SubwordClassifier:
                 row /= row.sum()
         return out
 
-    def fit(self, rows: np.ndarray, labels: Sequence[str], epochs: int = 40, seed: int = 7) -> SubwordClassifier:
-        """Train on rows from :meth:`features`.  Every tenth row only sets the probabilities' sharpness."""
+    def fit(
+        self, rows: np.ndarray, labels: Sequence[str], epochs: int = 40, seed: int = 7, weight: np.ndarray | None = None
+    ) -> SubwordClassifier:
+        """Train on rows from :meth:`features`.  Every tenth row of a class only sets the probabilities' sharpness.
+
+        ``weight`` says how many rows each one stands for, if classes were drawn unevenly.
+        """
         self.classes = sorted(set(labels))
         target = np.array([self.classes.index(x) for x in labels])
-        aside = np.arange(len(rows)) % 10 == 9
+        aside = set_aside(labels)
+        weight = np.ones(len(rows)) if weight is None else weight
+        self.prior = np.log(np.bincount(target, weight) / np.bincount(target))
         rng = np.random.default_rng(seed)
         self.scale = 1 / np.sqrt(rows.mean(axis=0) + 1e-5)
         embed = rng.normal(0, 0.1, (self.buckets, self.size)).astype(np.float32)
@@ -116,12 +135,13 @@ class SubwordClassifier:
         if aside.any():
             logits = rows[aside] @ self.weights + bias
             tried = np.geomspace(0.05, 5, 40)
-            loss = [-np.log(softmax(logits * k)[np.arange(len(logits)), target[aside]] + 1e-9).sum() for k in tried]
+            own = np.arange(len(logits)), target[aside]
+            loss = [-(weight[aside] * np.log(softmax(logits * k + self.prior)[own] + 1e-9)).sum() for k in tried]
             self.sharpness = float(tried[int(np.argmin(loss))])
         return self
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        return softmax((rows @ self.weights + self.bias) * self.sharpness)
+        return softmax((rows @ self.weights + self.bias) * self.sharpness + self.prior)
 
     def scorer(self):
         """A function from texts to class probabilities that remembers words between calls."""
@@ -133,4 +153,4 @@ class SubwordClassifier:
             return np.stack(sums, axis=1) / np.bincount(owner)[:, None]
 
         means = WordScores(score, len(self.classes))
-        return lambda texts: softmax((means.means(texts, words) + self.bias) * self.sharpness)
+        return lambda texts: softmax((means.means(texts, words) + self.bias) * self.sharpness + self.prior)

@@ -118,13 +118,14 @@ def _measure(weights: np.ndarray) -> Callable[[Sequence[str]], np.ndarray]:
     return run
 
 
-def fit_chain(texts: Sequence[str], toxic: np.ndarray) -> Callable[[], Callable] | None:
+def fit_chain(texts: Sequence[str], toxic: np.ndarray, weight: np.ndarray | None = None) -> Callable[[], Callable] | None:
     """What makes a function from texts to one probability per category; None without both kinds of labels.
 
-    Each task makes its own, as it remembers the words it has seen.
+    ``weight`` says how many documents each text stands for.  Each task makes its own, as it remembers the words it has seen.
     """
     if toxic.all() or not toxic.any():
         return None
+    weight = np.ones(len(texts)) if weight is None else weight / weight.mean()
     terms = TermCounts(texts)
     fold = np.arange(len(texts)) % FOLDS
     rows = np.zeros((len(texts), 4))
@@ -135,8 +136,8 @@ def fit_chain(texts: Sequence[str], toxic: np.ndarray) -> Callable[[], Callable]
     for target in targets:
         unseen = np.zeros(len(texts))
         for k in range(FOLDS):
-            unseen[fold == k] = fit_logistic(rows[fold != k], target[fold != k])(rows[fold == k])
-        models.append(fit_logistic(rows, target))
+            unseen[fold == k] = fit_logistic(rows[fold != k], target[fold != k], weight=weight[fold != k])(rows[fold == k])
+        models.append(fit_logistic(rows, target, weight=weight))
         rows = np.hstack([rows, probability(unseen)[:, None]])
     weights = terms.weights(np.full(len(texts), True), toxic)
 
@@ -161,7 +162,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABEL
     """
     known = docs.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
     sample = labelled_sample(known, max_rows, "toxic")
-    chain = fit_chain(sample["text"].tolist(), sample["toxic"].to_numpy().astype(bool)) if len(sample) else None
+    told = sample["toxic"].to_numpy().astype(bool)
+    chain = fit_chain(sample["text"].tolist(), told, sample["weight"].to_numpy()) if len(sample) else None
     names = ["doc_id", "toxic", *(f"p_{c}" for c in CATEGORIES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
