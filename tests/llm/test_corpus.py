@@ -47,7 +47,6 @@ def _ids(name, texts, end):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(_tokenizer(name))
-    tokenizer.encode_special_tokens = True
     found = tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
     return [np.array([*e.ids, end], "<u4") for e in found]
 

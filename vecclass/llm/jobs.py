@@ -20,9 +20,11 @@ from vecclass.llm import (
     repeats,
     signatures,
     simhash,
+    token_counts,
     token_files,
     toxicity,
     vector_search,
+    whitening,
 )
 from vecclass.sources.workspace import new_folder
 
@@ -71,6 +73,18 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
+    docs = _table(spark, folder, "documents")
+    counts = token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json"), new_folder(spark, "known-token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in the 16 directions of most variance, each scaled to variance one."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = _table(spark, folder, "documents")

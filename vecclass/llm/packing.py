@@ -16,6 +16,7 @@ empty result.  Columns other than the id and the text are ignored by
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,42 +25,52 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecclass.llm.words import slices, worker_encoder
+from vecclass.llm.words import worker_encoder
 from vecclass.sources.sinks import stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 # Pieces of one length are ranked in groups of about this many.
 _GROUP_PIECES = 200_000
 _GROUPS = 32
+_BATCH_IDS = 2_000_000
 
 
-def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048, checksums: bool = False) -> DataFrame:
     """``doc_id, start, length, ids, doc_tokens``: every document's ids cut every ``capacity`` ids.
 
     ``ids`` holds little-endian unsigned 32-bit integers; ``start`` counts the
     document's ids before the piece and ``doc_tokens`` all of them, end id included.
+    With ``checksums`` their CRC-32 ``ids_crc32`` stands in for ``ids``.
     """
-    schema = pa.schema(
-        [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())]
-    )
+    ids_name, ids_type, ids_of = ("ids_crc32", pa.int64(), zlib.crc32) if checksums else ("ids", pa.binary(), bytes)
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), (ids_name, ids_type), ("doc_tokens", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer_file)
         end = np.array([end_id], "<u4")
-        for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in slices(texts):
-                rows: list[tuple] = []
-                for key, ids in zip(keys[a:b], encoder.encode(texts[a:b]), strict=True):
-                    ids = np.concatenate([ids.astype("<u4"), end])
-                    for at in range(0, len(ids), capacity):
-                        piece = ids[at : at + capacity]
-                        rows.append((key, at, len(piece), piece.tobytes(), len(ids)))
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+
+        for batch in batches:
+            rows: list[tuple] = []
+            held = 0
+            for key, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+                every = memoryview(np.concatenate([ids.astype("<u4", copy=False), end]).tobytes())
+                n = len(every) // 4
+                for at in range(0, n, capacity):
+                    piece = every[4 * at : 4 * (at + capacity)]
+                    rows.append((key, at, len(piece) // 4, ids_of(piece), n))
+                held += n
+                if held > _BATCH_IDS:
+                    yield batch_of(rows)
+                    rows, held = [], 0
+            if rows:
+                yield batch_of(rows)
+
+    pieces = f"doc_id long, start long, length long, {ids_name} {'long' if checksums else 'binary'}, doc_tokens long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, pieces)
 
 
 def plan_packs(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -140,6 +151,4 @@ def sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataF
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies, with the CRC-32 of its ids instead of the ids."""
-    pieces = document_pieces(docs, tokenizer_file, end_id, capacity)
-    placed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(stage(placed, "pieces"), capacity)
+    return pack(stage(document_pieces(docs, tokenizer_file, end_id, capacity, checksums=True), "pieces"), capacity)

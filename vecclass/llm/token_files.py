@@ -29,7 +29,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vecclass.llm.words import slices, worker_encoder
+from vecclass.llm.words import worker_encoder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -96,15 +96,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         end = np.array([end_id], np.uint32)
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in slices(texts):
-                for key, ids in zip(doc_ids[a:b], encoder.encode(texts[a:b]), strict=True):
-                    held.append(np.concatenate([ids, end]))
-                    keys.append(key)
-                    size += len(ids) + 1
-                    if size >= BLOCK_IDS:
-                        yield block()
-                        number, written, size, held, keys = number + 1, written + size, 0, [], []
+            for key, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+                held.append(np.concatenate([ids, end]))
+                keys.append(key)
+                size += len(ids) + 1
+                if size >= BLOCK_IDS:
+                    yield block()
+                    number, written, size, held, keys = number + 1, written + size, 0, [], []
         if held:
             yield block()
 

@@ -12,20 +12,24 @@ import os
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import chain, islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice, pairwise
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Runs in Python workers; the code travels with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_WORDS = 800_000
+MAX_WORDS = 500_000
 MAX_CHARS = 40_000_000
 _SLICE_CHARS = 4_000_000
 _SLICE_WORDS = 500_000
+_CLOSING = ".,!?"
+_UNCUT = 0xFFFFFFFF
 
 
 def slices(texts: Sequence[str], chars: int = _SLICE_CHARS) -> Iterator[tuple[int, int]]:
@@ -54,6 +58,9 @@ class WordNumbers:
     def __len__(self) -> int:
         return len(self._numbers)
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._numbers)
+
     @property
     def full(self) -> bool:
         return len(self) > MAX_WORDS or self.chars > MAX_CHARS
@@ -67,13 +74,67 @@ class WordNumbers:
         return numbers, new
 
 
+class TokenStore:
+    """Token ids of strings, worked out once per string.
+
+    When it is full, strings used only once since the last time are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        """``encode(strings)`` gives the number of ids of each string and all ids in a row."""
+        self._encode = encode
+        self._numbers = WordNumbers()
+        self._size, self._start, self._uses = (np.empty(0, np.int64) for _ in range(3))
+        self._ids = np.empty(0, np.uint32)
+
+    def _add(self, size: np.ndarray, ids: np.ndarray) -> None:
+        self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(size) - size])
+        self._size = np.concatenate([self._size, size])
+        self._uses = np.concatenate([self._uses, np.zeros(len(size), np.int64)])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _trim(self) -> None:
+        often = np.flatnonzero(self._uses > 1)
+        if 2 * len(often) > len(self._uses):  # too many: start anew
+            often = often[:0]
+        strings, size, ids, uses = list(self._numbers), self._size[often], self.ids(often), self._uses[often] // 2
+        self.__init__(self._encode)
+        self._numbers.number([strings[i] for i in often])
+        self._add(size, ids)
+        self._uses = uses
+
+    def numbers(self, strings: Sequence[str], uses: np.ndarray | None = None) -> np.ndarray:
+        """A number per string, valid until the next call; ``uses`` says how often each one occurs."""
+        if self._numbers.full:
+            self._trim()
+        numbers, new = self._numbers.number(strings)
+        if new:
+            self._add(*self._encode(new))
+        self._uses += np.bincount(numbers, uses, len(self._uses)).astype(np.int64)
+        return numbers
+
+    def size(self, numbers: np.ndarray) -> np.ndarray:
+        return self._size[numbers]
+
+    def ids(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of all given strings in a row."""
+        parts = [np.empty(0, np.uint32)]
+        for at in range(0, len(numbers), _SLICE_WORDS):
+            some = numbers[at : at + _SLICE_WORDS]
+            size = self._size[some]
+            shift = self._start[some] - (np.cumsum(size) - size)
+            parts.append(self._ids[np.arange(int(size.sum())) + np.repeat(shift, size)])
+        return np.concatenate(parts)
+
+
 class TextEncoder:
     """Token ids of whole texts, equal to the tokenizer's own, from ids kept per word.
 
-    Texts are cut only where the tokenizer itself always cuts: at plain spaces and
-    line breaks if it drops white space, else before a single space between two
-    visible characters.  A text with other runs of white space is encoded whole.
-    Special tokens' strings count as ordinary text.
+    Texts are cut only where the tokenizer itself always cuts: at white space if it drops
+    that, else before a space that a visible character follows.  New words are cut
+    further, at single line breaks and before closing punctuation, if the tokenizer does
+    so.  A text with longer runs of white space or the string of an added token is
+    encoded whole.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -81,48 +142,87 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
         self.vocabulary = self._tokenizer.get_vocab_size()
-        drops_space = not self._tokenizer.encode(" ", add_special_tokens=False).ids
-        self._words = re.compile("[^ \n]+" if drops_space else " ?[^ ]+").findall
-        self._uncut = (lambda text: None) if drops_space else re.compile(r"\s | \s| \Z").search
-        self._numbers = WordNumbers()
-        self._clear()
-
-    def _clear(self) -> None:
-        self._numbers.clear()
-        self._ids = np.empty(0, np.uint32)
-        self._size = np.empty(0, np.int64)
-        self._start = np.empty(0, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self._drops_space = not self._tokenizer.encode(" ", add_special_tokens=False).ids
+        added = "|".join(re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values())
+        self._added = re.compile(added, re.IGNORECASE).search if added else lambda text: None
+        self._parts = TokenStore(self._tokenize)
+        self._words = TokenStore(self._from_parts)
+        splits = self._tokenizer.pre_tokenizer
+        self._cuts = bool(splits) and [len(splits.pre_tokenize_str(t)) for t in ("a.", "1!", "a\nb")] == [2, 2, 2 + (not self._drops_space)]
+
+    def _tokenize(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         size = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))
-        self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(size) - size])
-        self._size = np.concatenate([self._size, size])
-        self._ids = np.concatenate([self._ids, ids])
-
-    def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
-        """The ids of each text, in order."""
-        for a, b in slices(texts):
-            if self._numbers.full:
-                self._clear()
-            words = [[t] if self._uncut(t) else self._words(t) for t in texts[a:b]]
-            numbers, new = self._numbers.number(list(chain.from_iterable(words)))
-            if new:
-                self._learn(new)
-            parts = [self._gather(numbers[i : i + _SLICE_WORDS]) for i in range(0, len(numbers), _SLICE_WORDS)]
-            ids = np.concatenate(parts) if parts else np.empty(0, np.uint32)
-            words_before = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
-            ids_before = np.concatenate([[0], np.cumsum(self._size[numbers])])[words_before]
-            for i in range(b - a):
-                yield ids[ids_before[i] : ids_before[i + 1]]
-
-    def _gather(self, numbers: np.ndarray) -> np.ndarray:
-        size = self._size[numbers]
-        shift = self._start[numbers] - (np.cumsum(size) - size)
-        return self._ids[np.arange(int(size.sum())) + np.repeat(shift, size)]
+        return size, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))
+
+    def _from_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words as :meth:`_split` gives them: a space belongs before each, unless it ends with one."""
+        parts: list[str] = []
+        first = []
+        uncut = []
+        for word in words:
+            first.append(len(parts))
+            if self._added(word) or not self._drops_space and (not word or word[0].isspace()):
+                uncut.append(len(first) - 1)
+            lines = word.split("\n") if "\n" in word and self._cuts else [word]
+            if len(lines) > 1 and (not all(lines) or any(x[0].isspace() or x[-1].isspace() for x in lines)):
+                lines = [word]
+            for i, line in enumerate(lines):
+                if i:
+                    parts.append("\n")
+                elif not self._drops_space:
+                    line = word[:-1] if word[-1:] == " " else " " + line
+                stem = line.rstrip(_CLOSING) if self._cuts else line
+                if stem != line and stem[-1:].isalnum():
+                    parts += stem, line[len(stem) :]
+                else:
+                    parts.append(line)
+        numbers = self._parts.numbers(parts)
+        size = self._parts.size(numbers)
+        ends = np.concatenate([[0], np.cumsum(size)])[[*first, len(parts)]]
+        ids = self._parts.ids(numbers)
+        if uncut:  # one id that says so
+            kept = [ids[a:b] for a, b in pairwise(ends.tolist())]
+            for i in uncut:
+                kept[i] = np.array([_UNCUT], np.uint32)
+            return np.array([len(k) for k in kept]), np.concatenate(kept)
+        return np.diff(ends), ids
+
+    def encode(self, texts: Sequence[str] | pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; a null text has none."""
+        texts = pa.array(texts, pa.large_string()) if not isinstance(texts, pa.Array) else texts.cast(pa.large_string())
+        texts = texts.fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        at = 0
+        while at < len(texts):
+            upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _SLICE_CHARS, "right")))
+            yield from self._encode_slice(texts.slice(at, upto - at))
+            at = upto
+
+    def _encode_slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        split = pc.ascii_split_whitespace(texts) if self._drops_space else pc.split_pattern(texts, " ")
+        first = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        words = split.flatten().dictionary_encode()
+        at = words.indices.to_numpy()
+        different = words.dictionary.to_pylist()
+        begins = [] if self._drops_space else [f"{different[i]} " for i in at[first[:-1]]]
+        uses = np.concatenate([np.bincount(at, minlength=len(different)), np.ones(len(begins), np.int64)])
+        numbers = self._words.numbers([*different, *begins], uses)
+        known, numbers = numbers, numbers[at]
+        if begins:
+            numbers[first[:-1]] = known[len(different) :]
+        ids = self._words.ids(numbers)
+        whole = set()
+        before = np.concatenate([[0], np.cumsum(self._words.size(numbers))])[first]
+        if (uncut := np.flatnonzero(ids == _UNCUT)).size:
+            whole = set((np.searchsorted(before, uncut, "right") - 1).tolist())
+        for i, (a, b) in enumerate(pairwise(before.tolist())):
+            yield self._tokenize([texts[i].as_py()])[1] if i in whole else ids[a:b]
+
+    def count(self, texts: Sequence[str] | pa.Array) -> np.ndarray:
+        """How many ids each text has."""
+        return np.fromiter(map(len, self.encode(texts)), np.int64, len(texts))
 
 
 def worker_encoder(tokenizer_file: str) -> TextEncoder:
