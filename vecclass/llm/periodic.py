@@ -22,6 +22,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -237,7 +238,8 @@ def collapse_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
                 if numbers.full:
                     numbers.clear()
                 words = [t.encode().split() for t in texts[a:b]]
-                runs = find_runs([numbers.number(w)[0] for w in words], grid, least)
+                numbered = numbers.number(list(chain.from_iterable(words)))[0]  # all at once: each call costs time
+                runs = find_runs(np.split(numbered, np.cumsum([len(w) for w in words])[:-1]), grid, least)
                 every = np.concatenate(runs)
                 parts = [pa.array(np.ascontiguousarray(c)) for c in every.T]
                 listed = pa.ListArray.from_arrays(
