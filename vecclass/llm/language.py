@@ -12,7 +12,6 @@ gives an empty result; without any labelled document every prediction is ``und``
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 
@@ -21,9 +20,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from vecclass.llm.subwords import LETTERS, SubwordClassifier, set_aside
+from vecclass.llm.subwords import SubwordClassifier, set_aside
+from vecclass.sources.sinks import stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -60,6 +60,23 @@ def labelled_sample(labelled: DataFrame, rows: int, label: str):
     return found.drop(columns="_order")
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame, rows: int, label: str, *columns: str):
+    """Like :func:`labelled_sample` for labels in a table of their own, with more ``columns`` of ``docs``.
+
+    Ids alone are joined to choose the rows; the texts of the chosen ones are fetched
+    afterwards, so no text is shuffled.  Rows sharing an id count once.  Texts without a
+    visible character are left out.
+    """
+    known = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").cast("long"), label)
+    ids = docs.where(F.col("text").rlike(r"\S")).select(F.col("doc_id").cast("long")).join(known, "doc_id").distinct()
+    drawn = labelled_sample(stage(ids.withColumn("text", F.col("doc_id").cast("string")), "labelled-ids"), rows, label)
+    schema = StructType([StructField("_id", LongType()), known.schema[label], StructField("weight", DoubleType())])
+    chosen = docs.sparkSession.createDataFrame([(int(i), x, float(w)) for i, x, w in drawn[["text", label, "weight"]].to_numpy().tolist()], schema)
+    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.struct("text", *columns).alias("_doc")).join(F.broadcast(chosen), "_id")
+    once = texts.groupBy("_id", label, "weight").agg(F.max("_doc").alias("_doc")).select("_id", label, "weight", "_doc.*")
+    return once.toPandas().sort_values(["_id", label], ignore_index=True).sample(frac=1, random_state=7, ignore_index=True)
+
+
 def fit_languages(labelled: DataFrame, max_rows: int = MAX_LABELLED, reliability: float = 0.99) -> tuple[SubwordClassifier | None, float]:
     """A classifier from ``text`` and ``lang``, and the lowest probability to accept.
 
@@ -88,10 +105,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, max_rows: int = MAX
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = model.scorer() if model else None
-        letter = re.compile(LETTERS).search
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            known = np.array([bool(score and letter(t)) for t in texts], bool)
+            known = np.array([bool(score) and any(map(str.isalpha, t)) for t in texts], bool)
             names, best = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if known.any():
                 found = score(texts)

@@ -2,11 +2,14 @@
 
 Two classifiers look at different sides of a page.  One reads its words; the other
 sees what is known about the page: language tag, source, length and layout (lines,
-kinds of characters, words said twice, how well the text compresses).  In every round each labels the
+kinds of characters, words said twice, how well the text compresses).  In every round each labels
 unlabelled documents it is sure of for the other to learn from.  At the end both
 are calibrated on labelled documents kept aside, and the mean of their calibrated
 log-odds scores every document.
 
+Every round scores all documents on the cluster.  From the unlabelled ones that a view is
+sure of, a bounded number of each kind is drawn for the other view to learn from.
+
 A text without any visible character scores 0 and is not kept.  Null tags are a
 value like any other.  Rows sharing an id and repeated rows are scored like others.
 An empty table gives an empty result; without labels of both kinds every visible
@@ -22,21 +25,25 @@ from itertools import islice
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecclass.llm.language import labelled_documents
 from vecclass.llm.linear import fit_logistic, log_odds, probability
 from vecclass.llm.subwords import VISIBLE, SubwordClassifier
+from vecclass.sources.sinks import stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_LABELLED = 3_000
-MAX_UNLABELLED = 3_000
-ROUNDS = 3
+MAX_TOLD = 750
+ROUNDS = 2
 SURE = 0.97
 KEEP_GOOD = 0.995
+STOP_POOR = 0.95
 _TAGS = 16
 _KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r", b"\n", b".,", b"!?", b"#$%&*<>@[]^_`{|}~\\/=+"]
 
@@ -64,97 +71,137 @@ def page_facts(texts: Sequence[str], langs: Sequence[str | None], sources: Seque
     return out
 
 
-def _sample(docs: DataFrame, rows: int, *columns: str):
-    return (
-        docs.where(F.col("text").rlike(r"\S"))
-        .orderBy(F.xxhash64("doc_id"), "text")
-        .limit(rows)
-        .select("text", "lang", "source", *columns)
-        .toPandas()
-    )
+_PAGE = ["text", "lang", "source"]
 
 
-def co_train(labelled, unlabelled, rounds: int = ROUNDS) -> Callable | None:
-    """A function from ``(texts, langs, sources)`` to both views' calibrated log-odds of good quality.
+class Views:
+    """Both classifiers, fitted on labelled pages and on what each told the other."""
 
-    ``labelled`` has ``text, lang, source, quality``; ``unlabelled`` lacks the last.
-    None if the labelled rows are not of both kinds.
-    """
-    good = labelled["quality"].to_numpy().astype(bool)
-    aside = np.arange(len(good)) % 4 == 3
-    if any(len(set(good[part])) < 2 for part in (aside, ~aside)):
-        return None
-    reader = SubwordClassifier(word=VISIBLE, lower=False, echoes=True, buckets=2048, size=8, longest=3)
-    words = [reader.features(t["text"].tolist()) for t in (labelled, unlabelled)]
-    facts = [page_facts(*(t[c].tolist() for c in ("text", "lang", "source"))) for t in (labelled, unlabelled)]
-
-    def learn(rows: list[np.ndarray], told: np.ndarray, fit: Callable) -> Callable:
-        """``told``: what the other view is sure of about the unlabelled rows, NaN if nothing."""
-        use = ~np.isnan(told)
-        return fit(np.concatenate([rows[0][~aside], rows[1][use]]), np.concatenate([good[~aside], told[use] > 0.5]))
-
-    def fit_words(rows: np.ndarray, target: np.ndarray) -> Callable:
-        reader.fit(rows, np.where(target, "good", "poor").tolist(), epochs=8)
-        return lambda x: log_odds(reader.probabilities(x)[:, 0])
-
-    def sure(odds: np.ndarray) -> np.ndarray:
-        p = probability(odds)
-        return np.where((p > SURE) | (p < 1 - SURE), p, np.nan)
-
-    from_page = from_words = np.full(len(unlabelled), np.nan)
-    for _ in range(rounds):
-        by_words = learn(words, from_page, fit_words)
-        by_page = learn(facts, from_words, fit_logistic)
-        from_words, from_page = sure(by_words(words[1])), sure(by_page(facts[1]))
-    by_words = learn(words, from_page, fit_words)
-    by_page = learn(facts, from_words, fit_logistic)
-    scales = [fit_logistic(view(rows[0][aside])[:, None], good[aside]) for view, rows in ((by_words, words), (by_page, facts))]
-    scorer = None
-
-    def odds(texts: Sequence[str], langs: Sequence, sources: Sequence) -> np.ndarray:
-        nonlocal scorer
-        scorer = scorer or reader.scorer()
-        views = log_odds(scorer(texts)[:, 0]), by_page(page_facts(texts, langs, sources))
-        return np.stack([scale(view[:, None]) for scale, view in zip(scales, views, strict=True)], axis=1)
-
-    kept = labelled[aside & good]
-    found = odds(*(kept[c].tolist() for c in ("text", "lang", "source"))).mean(axis=1)
-    odds.lowest = min(0.5, float(np.quantile(probability(found), 1 - KEEP_GOOD)))
-    scorer = None
-    return odds
-
-
-def _judge(docs: DataFrame, labels: DataFrame, max_labelled: int, max_unlabelled: int) -> Callable:
-    """A function from lists of texts, tags and sources to word score, page score, score and verdict."""
-    known = docs.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-    others = docs.join(labels.select("doc_id"), "doc_id", "left_anti")
-    odds = co_train(_sample(known, max_labelled, "quality"), _sample(others, max_unlabelled))
-
-    def judge(texts: list, langs: list, sources: list) -> list[np.ndarray]:
-        texts = [t or "" for t in texts]
-        seen = np.array([not (not t or t.isspace()) for t in texts], bool)
-        if odds is None or not texts:
-            return [seen * 1.0] * 3 + [seen]
-        views = odds(texts, langs, sources)
-        both = probability(views.mean(axis=1)) * seen
-        return [probability(views[:, 0]) * seen, probability(views[:, 1]) * seen, both, seen & (both >= odds.lowest)]
+    def __init__(self, labelled: pd.DataFrame) -> None:
+        """``labelled`` has ``text, lang, source, quality``; every fourth row only calibrates."""
+        self.aside = np.arange(len(labelled)) % 4 == 3
+        self.good = labelled["quality"].to_numpy().astype(bool)
+        self.usable = all(len(set(self.good[part])) == 2 for part in (self.aside, ~self.aside))
+        self.labelled = labelled
+        self.reader = SubwordClassifier(word=VISIBLE, lower=False, echoes=True, buckets=2048, size=8, longest=3)
+        if self.usable:
+            self.rows = self._features(labelled)
+
+    def _features(self, pages: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return self.reader.features(pages["text"].tolist()), page_facts(*(pages[c].tolist() for c in _PAGE))
+
+    def fit(self, told: pd.DataFrame | None = None) -> None:
+        """``told`` has ``text, lang, source``, the ``view`` that is sure (0 words, 1 page) and whether it is ``good``."""
+        more = self._features(told) if told is not None and len(told) else None
+
+        def known(view: int) -> tuple[np.ndarray, np.ndarray]:
+            rows, good = self.rows[view][~self.aside], self.good[~self.aside]
+            if more is None:
+                return rows, good
+            heard = (told["view"] != view).to_numpy()
+            return np.concatenate([rows, more[view][heard]]), np.concatenate([good, told["good"].to_numpy()[heard]])
+
+        words, good = known(0)
+        self.reader.fit(words, np.where(good, "good", "poor").tolist(), epochs=8)
+        self.by_page = fit_logistic(*known(1))
+        views = [log_odds(self.reader.probabilities(self.rows[0][self.aside])[:, 0]), self.by_page(self.rows[1][self.aside])]
+        self.scales = [fit_logistic(v[:, None], self.good[self.aside]) for v in views]
+        both = probability(np.mean([scale(v[:, None]) for scale, v in zip(self.scales, views, strict=True)], axis=0))
+        good = self.good[self.aside]
+        # Few wrong labels must not let poor pages through.
+        least = max(np.quantile(both[good], 1 - KEEP_GOOD), np.quantile(both[~good], STOP_POOR))
+        self.lowest = min(0.5, float(least))
+
+    def scorer(self) -> Callable[[list, list, list], tuple[np.ndarray, np.ndarray]]:
+        """A function from texts, tags and sources to the sureness of both views and to their calibrated log-odds.
+
+        It holds no training data, so it is small enough to travel to the tasks.
+        """
+        reader, by_page, scales = self.reader, self.by_page, self.scales
+
+        def make() -> Callable:
+            words = reader.scorer()
+
+            def odds(texts: list, langs: list, sources: list) -> tuple[np.ndarray, np.ndarray]:
+                views = log_odds(words(texts)[:, 0]), by_page(page_facts(texts, langs, sources))
+                scaled = [scale(view[:, None]) for scale, view in zip(scales, views, strict=True)]
+                return np.stack(views, axis=1), np.stack(scaled, axis=1)
+
+            return odds
+
+        return make
+
+
+def _told(docs: DataFrame, labels: DataFrame, views: Views, most: int) -> pd.DataFrame:
+    """Unlabelled pages that a view is sure of, up to ``most`` of each view and kind."""
+    make = views.scorer()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        odds = make()
+        for batch in batches:
+            if batch.num_rows:
+                found = probability(odds(*(c.to_pylist() for c in batch.columns[2:]))[0])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found[:, 0]), pa.array(found[:, 1])], names=["row", "id", "p0", "p1"])
+
+    row = F.xxhash64("doc_id", "text").alias("row")
+    pages = docs.where(F.col("text").rlike(r"\S"))
+    scored = pages.select(row, F.col("doc_id").cast("long").alias("id"), *_PAGE).mapInArrow(run, "row long, id long, p0 double, p1 double")
+    sure = " or ".join(f"p{v} > {SURE} or p{v} < {1 - SURE}" for v in (0, 1))
+    free = stage(scored.where(sure), "sure-pages").join(labels.select(F.col("doc_id").cast("long").alias("id")), "id", "left_anti")
+    free = stage(free, "unlabelled-pages")
+    picked = []
+    for view in (0, 1):
+        for good in (True, False):
+            some = free.where(f"p{view} > {SURE}" if good else f"p{view} < {1 - SURE}").select("row").distinct()
+            picked += [(r.row, view, good) for r in some.orderBy(F.xxhash64("row")).limit(most).collect()]
+    chosen = docs.sparkSession.createDataFrame(picked, "row long, view int, good boolean")
+    texts = docs.select(row, *_PAGE).join(F.broadcast(chosen.select("row").distinct()), "row").dropDuplicates(["row"])
+    return texts.toPandas().merge(chosen.toPandas(), on="row").sort_values(["row", "view"], ignore_index=True)
+
+
+def _judge(docs: DataFrame, labels: DataFrame, max_labelled: int, max_told: int) -> Callable[[], Callable]:
+    """What makes a function from lists of texts, tags and sources to word score, page score, score and verdict."""
+    labelled = labelled_documents(docs, labels, max_labelled, "quality", "lang", "source")
+    views = Views(labelled)
+    make, lowest = None, 0.5
+    if views.usable:
+        views.fit()
+        for _ in range(ROUNDS):
+            views.fit(_told(docs, labels, views, max_told))
+        make, lowest = views.scorer(), views.lowest
+
+    def judge() -> Callable:
+        odds = make() if make else None
+
+        def run(texts: list, langs: list, sources: list) -> list[np.ndarray]:
+            texts = [t or "" for t in texts]
+            seen = np.array([not (not t or t.isspace()) for t in texts], bool)
+            if odds is None or not texts:
+                return [seen * 1.0] * 3 + [seen]
+            scaled = odds(texts, langs, sources)[1]
+            both = probability(scaled.mean(axis=1)) * seen
+            return [probability(scaled[:, 0]) * seen, probability(scaled[:, 1]) * seen, both, seen & (both >= lowest)]
+
+        return run
 
     return judge
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_unlabelled: int = MAX_UNLABELLED
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_told: int = MAX_TOLD
 ) -> DataFrame:
     """``doc_id, text_score, page_score, score, keep`` for every row of ``docs`` (``doc_id, text, lang, source``).
 
     Learns from at most ``max_labelled`` rows found in ``labels`` (``doc_id,
-    quality`` 1 or 0) and ``max_unlabelled`` others.
+    quality`` 1 or 0).  In each round a view hears of up to ``max_told`` good and as many
+    poor pages from the other.
     """
-    judge = _judge(docs, labels, max_labelled, max_unlabelled)
+    judge = _judge(docs, labels, max_labelled, max_told)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = judge()
         for batch in batches:
-            found = judge(*(c.to_pylist() for c in batch.columns[1:]))
+            found = score(*(c.to_pylist() for c in batch.columns[1:]))
             names = ["doc_id", "text_score", "page_score", "score", "keep"]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found)], names=names)
 
@@ -164,14 +211,15 @@ def score_quality(
 
 
 def drop_poor(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_unlabelled: int = MAX_UNLABELLED
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_told: int = MAX_TOLD
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`score_quality` keeps, with all their columns."""
-    judge = _judge(docs, labels, max_labelled, max_unlabelled)
+    judge = _judge(docs, labels, max_labelled, max_told)
     at = [docs.columns.index(c) for c in ("text", "lang", "source")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = judge()
         for batch in batches:
-            yield batch.filter(pa.array(judge(*(batch.column(i).to_pylist() for i in at))[-1], pa.bool_()))
+            yield batch.filter(pa.array(score(*(batch.column(i).to_pylist() for i in at))[-1], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

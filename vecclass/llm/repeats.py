@@ -117,12 +117,12 @@ def _short_windows(short: int, words: int):
     return run
 
 
-def _long_windows(short: int, words: int):
+def _long_windows(short: int, words: int, at_columns: list[int]):
     """Full windows whose chosen short window is among the repeated ones, given per document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, texts, found = (c.to_pylist() for c in batch.columns)
+            docs, texts, found = (batch.column(i).to_pylist() for i in at_columns)
             for a, b in slices(texts, _SLICE_CHARS):
                 hashes, at = [], []
                 for text, runs in zip(texts[a:b], found[a:b], strict=True):
@@ -170,7 +170,8 @@ def _without_repeats(docs: DataFrame, words: int) -> DataFrame:
     """``docs``, its columns renamed ``c0, c1, ...``, with ``n_words, n_removed, kept``."""
     at = docs.columns.index("text")
     columns = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)]
-    given = docs.select(_row().alias("doc"), *columns).join(_repeated_windows(docs, words), "doc", "left").drop("doc")
+    rows = docs.select(_row().alias("doc"), *columns)
+    given = rows.join(_repeated_windows(rows, f"c{at}", words), "doc", "left").drop("doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,14 +190,15 @@ def _row() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _repeated_windows(docs: DataFrame, words: int) -> DataFrame:
-    """``doc, runs``: per row of ``docs``, by :func:`_row`, where its repeated windows start."""
+def _repeated_windows(rows: DataFrame, text: str, words: int) -> DataFrame:
+    """``doc, runs``: where repeated windows start in the column ``text`` of each row ``doc``."""
     short = (words + 1) // 2
-    texts = docs.select(_row().alias("doc"), "text")
-    first = texts.mapInArrow(_short_windows(short, words), FOUND)
+    first = rows.select("doc", text).mapInArrow(_short_windows(short, words), FOUND)
+    # All columns are kept here, so that Spark shuffles the rows once for this join and the last one.
+    likely = rows.join(_repeated(first), "doc")
+    at = [likely.columns.index(c) for c in ("doc", text, "runs")]
     # Sorted, so that a task run again sees the same documents together.
-    likely = texts.join(_repeated(first), "doc").sortWithinPartitions("doc").select("doc", "text", "runs")
-    return _repeated(likely.mapInArrow(_long_windows(short, words), FOUND))
+    return _repeated(likely.sortWithinPartitions("doc").mapInArrow(_long_windows(short, words, at), FOUND))
 
 
 def remove_repeats(docs: DataFrame, words: int = 35) -> DataFrame:

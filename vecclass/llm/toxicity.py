@@ -10,7 +10,8 @@ so that it can build on them.  In training these come from models that have not
 the document, and so do the words' weights, or later models would trust both too much.
 
 The labels only say whether a document is toxic.  Two graver categories are derived
-from them: toxic documents with repeated evidence, and those where it is dense.
+from them: toxic documents with repeated evidence, and those where it is dense.  These
+clearer cases come first, and the verdict itself is the last link, which builds on them.
 
 A null text, or one without words, has no evidence.  Rows sharing an id and repeated
 rows are scored like others.  An empty table gives an empty result; without labelled
@@ -32,14 +33,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecclass.llm.language import labelled_sample
+from vecclass.llm.language import labelled_documents
 from vecclass.llm.linear import fit_logistic, fit_sparse, probability
 from vecclass.llm.subwords import LETTERS
 from vecclass.llm.words import WordScores
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CATEGORIES = ("toxic", "repeated", "dense")
+CATEGORIES = ("repeated", "dense", "toxic")
 MAX_LABELLED = 6_000
 FOLDS = 5
 _BEGINNINGS = (2, 3, 4, 5, 6)
@@ -131,7 +132,7 @@ def fit_chain(texts: Sequence[str], toxic: np.ndarray, weight: np.ndarray | None
     rows = np.zeros((len(texts), 4))
     for k in range(FOLDS):
         rows[fold == k] = _measure(terms.weights(fold != k, toxic))([texts[i] for i in np.flatnonzero(fold == k)])
-    targets = [toxic, toxic & (np.expm1(rows[:, 2]) > 2.5), toxic & (rows[:, 3] ** 2 > 0.02)]
+    targets = [toxic & (np.expm1(rows[:, 2]) > 2.5), toxic & (rows[:, 3] ** 2 > 0.02), toxic]
     models = []
     for target in targets:
         unseen = np.zeros(len(texts))
@@ -160,8 +161,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABEL
 
     Learns from at most ``max_rows`` documents found in ``labels`` (``doc_id, toxic`` 1 or 0).
     """
-    known = docs.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
-    sample = labelled_sample(known, max_rows, "toxic")
+    sample = labelled_documents(docs, labels, max_rows, "toxic")
     told = sample["toxic"].to_numpy().astype(bool)
     chain = fit_chain(sample["text"].tolist(), told, sample["weight"].to_numpy()) if len(sample) else None
     names = ["doc_id", "toxic", *(f"p_{c}" for c in CATEGORIES)]
@@ -171,7 +171,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABEL
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             found = predict(texts) if predict else np.zeros((len(texts), len(CATEGORIES)))
-            columns = [batch.column(0), pa.array(found[:, 0] > 0.5), *(pa.array(np.ascontiguousarray(c)) for c in found.T)]
+            columns = [batch.column(0), pa.array(found[:, -1] > 0.5), *(pa.array(np.ascontiguousarray(c)) for c in found.T)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = "doc_id long, toxic boolean, " + ", ".join(f"{n} double" for n in names[2:])
