@@ -1,13 +1,15 @@
 """Exact k-nearest-neighbour search, neighbour ranking and voting.
 
-Search has two shapes, chosen by the size of the query table:
+Search has three shapes, chosen by the size of the query table or by the caller:
 
 * **Query table within a checked size** (row count and bytes of vectors): the
   query vectors are sent once to every task and the training partitions are
   scanned where they lie, so the training table, the large side, is never
   shuffled.  Each task keeps a running nearest-``k`` list per query over its
   rows and emits at most ``k`` rows per query.
-* **Larger query tables**: a blocked join.  Training points are hashed by id into
+* **Larger query tables**: :func:`vecclass.operators.pivots.pivot_join` sends every
+  query only to the cells of the training table that can hold a neighbour.
+* **Given block sizes**: a blocked join.  Training points are hashed by id into
   ``TB`` blocks and query points into ``QB`` blocks; every training block meets
   every query block exactly once in a group, so each pair is compared once and
   no side is broadcast.  Block counts follow the table sizes, so every group
@@ -278,6 +280,15 @@ def _blocks(n_rows: int, block_rows: int, at_least: int = 1) -> int:
     return max(at_least, math.ceil(n_rows / block_rows))
 
 
+def _most_queries(dim: int) -> int:
+    return min(MAX_BROADCAST_QUERIES, MAX_BROADCAST_QUERY_BYTES // (8 * dim))
+
+
+def _small_table(queries: DataFrame, dim: int) -> pa.Table:
+    """At most one row past the limit: enough to tell whether the table is small, and all of it when it is."""
+    return queries.select("id", "features").limit(_most_queries(dim) + 1).toArrow()
+
+
 def knn_candidates(
     queries: DataFrame,
     train: DataFrame,
@@ -286,6 +297,7 @@ def knn_candidates(
     train_block_rows: int = TRAIN_BLOCK_ROWS,
     query_block_rows: int = QUERY_BLOCK_ROWS,
     broadcast_queries: bool | None = None,
+    query_table: pa.Table | None = None,
 ) -> tuple[DataFrame, int]:
     """Up to ``k`` nearest candidates per query from every training partition or block.
 
@@ -296,6 +308,7 @@ def knn_candidates(
     once to every task, and the training partitions are scanned where they lie,
     with no shuffle of the training table.  Larger query tables use the blocked
     join (:func:`search_blocks`).  ``broadcast_queries`` forces either way.
+    ``query_table`` holds the rows of ``queries`` if the caller has them already.
     """
     spark = queries.sparkSession
     n_train = train.count()
@@ -303,11 +316,9 @@ def knn_candidates(
         raise ValueError("the training set is empty")
     parallel = spark.sparkContext.defaultParallelism
     table = None
-    limit = min(MAX_BROADCAST_QUERIES, MAX_BROADCAST_QUERY_BYTES // (8 * dim))
+    limit = _most_queries(dim)
     if broadcast_queries is not False:
-        # At most one row past the limit is collected: enough to tell whether the
-        # query table is small, and the table itself when it is.
-        table = queries.select("id", "features").limit(limit + 1).toArrow()
+        table = query_table if query_table is not None else _small_table(queries, dim)
         n_query = table.num_rows
     else:
         n_query = queries.count()
@@ -377,6 +388,13 @@ def knn_join(queries: DataFrame, train: DataFrame, k: int, dim: int = DEFAULT_DI
     """
     if k <= 0:
         raise ValueError("k must be positive")
+    if not blocking:
+        table = _small_table(queries, dim)
+        if table.num_rows > _most_queries(dim):
+            from vecclass.operators.pivots import pivot_join
+
+            return pivot_join(queries, train, k, dim)
+        blocking = {"query_table": table}
     cands, groups = knn_candidates(queries, train, k, dim, **blocking)
     level = 1
     while groups > MERGE_FAN_IN:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from vecclass.functions.vectors import DEFAULT_DIM
 from vecclass.operators import evaluate as E
 from vecclass.plans.models import KnnClassifier, NearestCentroidClassifier, method_rows
-from vecclass.sources.lines import number_lines, parse_lines, read_text_lines
+from vecclass.sources.lines import parse_numbered, read_text_lines
 from vecclass.sources.sinks import stage, write_predictions, write_table
 
 
@@ -51,7 +51,7 @@ class ParsedText:
 
 
 def parse_text(lines: DataFrame, dim: int = DEFAULT_DIM, sep: str = ",", label_last: bool = False) -> ParsedText:
-    return ParsedText(number_lines(parse_lines(lines, dim, sep, label_last)))
+    return ParsedText(parse_numbered(lines, dim, sep, label_last))
 
 
 def knn_text_predictions(train: ParsedText, test: ParsedText, k: int = 5, dim: int = DEFAULT_DIM) -> DataFrame:

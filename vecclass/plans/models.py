@@ -7,12 +7,13 @@ finite numbers; transforming fails on such vectors and adds ``prediction``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecclass.functions.vectors import DEFAULT_DIM, checked_vector
 from vecclass.operators import centroids as C
 from vecclass.operators import neighbors as N
+from vecclass.operators import pivots as P
 from vecclass.sources.sinks import stage
 
 
@@ -62,6 +63,27 @@ class KnnModel:
         return N.knn_predict(queries, self.train, self.k, self.dim)
 
 
+    def save(self, path: str) -> IndexedKnnModel:
+        """Write the training points as an index at ``path``, from which later jobs read only what they need."""
+        P.write_index(self.train, path, self.dim)
+        return IndexedKnnModel(self.train.sparkSession, path, self.k)
+
+
+class IndexedKnnModel:
+    """A saved :class:`KnnModel`: the same predictions without reading or comparing all training points."""
+
+    def __init__(self, spark: SparkSession, path: str, k: int = 5):
+        self.index, self.k = P.read_index(spark, path), k
+
+    def neighbors(self, queries: DataFrame, k: int | None = None) -> DataFrame:
+        return P.search_index(self.index, queries, k or self.k)[0]
+
+    def transform(self, queries: DataFrame) -> DataFrame:
+        """``id, label, prediction`` per query point."""
+        winners = N.majority_vote(N.neighbor_votes(self.neighbors(queries))).select(F.col("query_id").alias("id"), "prediction")
+        return queries.select("id", "label").join(winners, "id")
+
+
 class NearestCentroidClassifier:
     """Label of the nearest class mean, Euclidean distance, ties to the smaller label."""
 

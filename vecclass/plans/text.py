@@ -47,8 +47,8 @@ def read_test_set(spark: SparkSession, tables: str) -> DataFrame:
 
 def row_index(spark: SparkSession, tables: str) -> DataFrame:
     """Gap-free numbers for the non-blank training lines in file and line order."""
-    parsed = _lines(spark, tables).withColumn("blank", L.is_blank("value"))
-    return L.number_lines(parsed).select("file_name", "line_no", "id")
+    places = _lines(spark, tables).select("file_name", "line_no", L.is_blank("value").alias("blank"))  # the text stays behind
+    return L.number_lines(places).select("file_name", "line_no", "id")
 
 
 def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,11 +25,16 @@ def read_text_lines(spark: SparkSession, path: str, min_partitions: int = -1) ->
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_at"),
         "value",
     )
+    return number_places(raw, min_partitions)
+
+
+def number_places(raw: DataFrame, min_partitions: int = -1) -> DataFrame:
+    """``file_name, line_no, value`` from lines as read, with the start ``_block`` of the file split they came from."""
+    placed = raw.withColumn("_at", F.monotonically_increasing_id())
     numbered = number_rows(
-        raw, order_by=["_block", "_at"], group_by=["file_name"], name="line_no", start=1, min_partitions=min_partitions
+        placed, order_by=["_block", "_at"], group_by=["file_name"], name="line_no", start=1, min_partitions=min_partitions
     )
     return numbered.select("file_name", "line_no", "value")
 
@@ -59,6 +64,15 @@ def number_lines(parsed: DataFrame, min_partitions: int = -1) -> DataFrame:
     return number_rows(parsed.where(~F.col("blank")), order_by=["file_name", "line_no"], name="id", min_partitions=min_partitions)
 
 
+def parse_numbered(
+    lines: DataFrame, dim: int = DEFAULT_DIM, sep: str = ",", label_last: bool = False, min_partitions: int = -1
+) -> DataFrame:
+    """Non-blank lines with their ``id``, parsed.  Lines are numbered before they are parsed, so only their text is moved."""
+    kept = lines.select("file_name", "line_no", "value").where(~is_blank("value"))
+    numbered = number_rows(kept, order_by=["file_name", "line_no"], name="id", min_partitions=min_partitions)
+    return parse_lines(numbered, dim, sep, label_last)
+
+
 def read_labeled_lines(
     lines: DataFrame, dim: int = DEFAULT_DIM, sep: str = ",", label_last: bool = False
 ) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +82,7 @@ def read_labeled_lines(
     features, fault`` for every parseable line (any vector length);
     ``rejects`` has ``file_name, line_no, id, value, reason`` for unparseable ones.
     """
-    numbered = number_lines(parse_lines(lines, dim, sep, label_last))
+    numbered = parse_numbered(lines, dim, sep, label_last)
     points = numbered.where(F.col("parseable")).select("id", "file_name", "line_no", "label", "features", "fault")
     rejects = numbered.where(~F.col("parseable")).select(
         "file_name", "line_no", "id", "value", F.lit("bad_field").alias("reason")
@@ -78,7 +92,7 @@ def read_labeled_lines(
 
 def bad_lines(lines: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Non-blank lines that cannot be classified, with the first reason."""
-    return rejected(number_lines(parse_lines(lines, dim)))
+    return rejected(parse_numbered(lines, dim))
 
 
 def usable_lines(lines: DataFrame, dim: int = DEFAULT_DIM, numbered: bool = True) -> DataFrame:
@@ -87,10 +101,9 @@ def usable_lines(lines: DataFrame, dim: int = DEFAULT_DIM, numbered: bool = True
     Without ``numbered`` the ids are left out, which saves the ordering work for
     jobs whose result does not depend on line order (centroids, statistics).
     """
-    parsed = parse_lines(lines, dim)
     if numbered:
-        parsed = number_lines(parsed)
-        return parsed.where(F.col("fault").isNull() & ~F.col("blank")).select("id", "label", "features")
+        return parse_numbered(lines, dim).where(F.col("fault").isNull()).select("id", "label", "features")
+    parsed = parse_lines(lines, dim)
     return parsed.where(F.col("fault").isNull() & ~F.col("blank")).select("label", "features")
 
 
