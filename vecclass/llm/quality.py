@@ -50,25 +50,23 @@ _KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r", b"\n", b".,",
 
 def page_facts(texts: Sequence[str], langs: Sequence[str | None], sources: Sequence[str | None]) -> np.ndarray:
     """One row of numbers per page: length, layout and hashed tags."""
-    kind = np.full(256, len(_KINDS))
+    kinds = np.zeros((256, len(_KINDS)))
     for i, characters in enumerate(_KINDS):
-        kind[list(characters)] = i
-    out = np.zeros((len(texts), len(_KINDS) + 5 + 2 * _TAGS))
-    for row, text, lang, source in zip(out, texts, langs, sources, strict=True):
-        raw = text.encode()
-        counts = np.bincount(kind, np.bincount(np.frombuffer(raw, np.uint8), minlength=256), len(_KINDS) + 1)
-        row[: len(_KINDS)] = np.sqrt(counts[:-1] / max(len(raw), 1))
-        words = text.split()
-        row[len(_KINDS) : len(_KINDS) + 5] = (
-            np.sqrt(sum(map(eq, words, islice(words, 1, None))) / (len(words) + 1)),  # a word said again at once
-            np.log1p(len(raw)),
-            np.log1p(counts[3]),
-            len(zlib.compress(raw, 1)) / (len(raw) + 20),
-            np.log1p(len(raw) / (counts[3] + 1)),
-        )
-        for i, tag in enumerate((lang, source)):
-            row[len(row) - (i + 1) * _TAGS + zlib.crc32(repr(tag).encode()) % _TAGS] = 1
-    return out
+        kinds[list(characters), i] = 1
+    tags = np.zeros((len(texts), 2 * _TAGS))
+    of_byte, size, packed, again, words = np.zeros((len(texts), 256)), *np.zeros((4, len(texts)))
+    for i, text in enumerate(texts):
+        raw, found = text.encode(), text.split()
+        of_byte[i] = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
+        size[i], packed[i], words[i] = len(raw), len(zlib.compress(raw, 1)), len(found)
+        again[i] = sum(map(eq, found, islice(found, 1, None)))  # a word said again at once
+    for i, values in enumerate((sources, langs)):
+        column = {v: zlib.crc32(repr(v).encode()) % _TAGS for v in set(values)}
+        tags[np.arange(len(texts)), i * _TAGS + np.array([column[v] for v in values], int)] = 1
+    counts = of_byte @ kinds
+    lines = counts[:, 3]
+    facts = (np.sqrt(again / (words + 1)), np.log1p(size), np.log1p(lines), packed / (size + 20), np.log1p(size / (lines + 1)))
+    return np.hstack([np.sqrt(counts / np.maximum(size, 1)[:, None]), np.stack(facts, axis=1), tags])
 
 
 _PAGE = ["text", "lang", "source"]

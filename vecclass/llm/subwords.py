@@ -145,7 +145,7 @@ class SubwordClassifier:
 
     def scorer(self):
         """A function from texts to class probabilities that remembers words between calls."""
-        words = self._words()
+        words = _ECHO if self.echoes and self.word == VISIBLE else self._words()
 
         def score(new: Sequence[str]) -> np.ndarray:
             grams, owner = self._grams(new)

@@ -242,18 +242,38 @@ class WordScores:
         self._numbers = WordNumbers()
         self._scores = np.empty((0, width), np.float32)
 
+    def _visible(self, texts: Sequence[str], echo: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Each text's number of words between white space, all words' numbers, and the new words.
+
+        A word said again at once counts as ``echo``.
+        """
+        split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        edges = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        words = split.flatten().dictionary_encode()
+        at, different = words.indices.to_numpy(), words.dictionary.to_pylist()
+        again = np.concatenate([[False], at[1:] == at[:-1]])[: len(at)]
+        again[edges[:-1][np.diff(edges) > 0]] = False
+        seen = np.array([w != "" for w in different], bool)[at]  # white space at either end gives an empty word
+        numbers, new = self._numbers.number([*different, echo])
+        size = np.diff(np.concatenate([[0], np.cumsum(seen)])[edges])
+        return size, np.where(again, numbers[-1], numbers[at])[seen], new
+
     def gather(self, texts: Sequence[str], words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Slice by slice: the texts that have words, where each one's words start, and all words' scores.
 
-        ``words(text)`` lists a text's words.
+        ``words(text)`` lists a text's words; a string instead means all visible words, and
+        stands for one said again at once.
         """
         for a, b in slices(texts):
             if self._numbers.full:
                 self._numbers.clear()
                 self._scores = self._scores[:0]
-            found = [words(t) for t in texts[a:b]]
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            numbers, new = self._numbers.number(list(chain.from_iterable(found)))
+            if isinstance(words, str):
+                size, numbers, new = self._visible(texts[a:b], words)
+            else:
+                found = [words(t) for t in texts[a:b]]
+                size = np.fromiter(map(len, found), np.int64, len(found))
+                numbers, new = self._numbers.number(list(chain.from_iterable(found)))
             if new:
                 self._scores = np.concatenate([self._scores, self._score(new).astype(np.float32)])
             some = np.flatnonzero(size)
