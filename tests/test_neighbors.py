@@ -197,3 +197,13 @@ def test_block_search_estimate_keeps_exact_neighbours():
     for qid, tid, lab in zip(got["query_id"], got["train_id"], got["label"]):
         have.setdefault(qid, []).append((tid, lab))
     assert have == want
+
+
+def test_votes_for_many_k_match_separate_votes(spark):
+    rng = np.random.default_rng(3)
+    rows = [(q, r, int(rng.integers(99)), str(rng.integers(4))) for q in range(60) for r in range(1, 10 if q % 7 else 4)]
+    neighbors = spark.createDataFrame(rows, "query_id long, rank int, train_id long, label string")
+    got = {r.query_id: r.predictions for r in N.votes_by_k(neighbors, [1, 2, 5, 9]).collect()}
+    for k in (1, 2, 5, 9):
+        votes = N.neighbor_votes(neighbors.where(f"rank <= {k}"))
+        assert {r.query_id: r.prediction for r in N.majority_vote(votes).collect()} == {q: p[k] for q, p in got.items()}

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 
+import numpy as np
 import pytest
 
+from vecclass.functions.text import numbers_as_text
 from vecclass.plans import jobs
 from vecclass.sources import lines as L
 from vecclass.sources.sinks import commit_folder, prediction_lines, write_predictions
@@ -180,3 +183,29 @@ def test_other_results_in_a_used_folder_are_refused(spark, scratch):
     assert not write_text_lines(rows[0], f"{scratch}/out")
     with pytest.raises(FileExistsError):
         write_text_lines(rows[1], f"{scratch}/out")
+
+
+def _shortest_decimal(x: float) -> str:
+    """Written from Python's shortest digits: plain from 0.001 to below 10^7, else with an exponent."""
+    sign, digits, exponent = Decimal(repr(x)).as_tuple()
+    if x == 0:
+        return "-0.0" if sign else "0.0"
+    text = "".join(map(str, digits)).rstrip("0")
+    point = len(digits) + exponent
+    if -3 < point <= 7:
+        whole, rest = (text[:point].ljust(point, "0"), text[point:]) if point > 0 else ("0", "0" * -point + text)
+        return "-" * sign + f"{whole}.{rest or '0'}"
+    return "-" * sign + f"{text[0]}.{text[1:] or '0'}E{point - 1}"
+
+
+def test_numbers_are_written_in_their_shortest_form(spark):
+    rng = np.random.default_rng(5)
+    values = [1e23, 2.0**-44, -1e23, 2e23, 0.0, -0.0, 0.001, 9999999.999999998, 1e7, 1e22, 0.1 + 0.2, 1 / 3, 1.7976931348623157e308]
+    values += [2.0**e for e in range(-1000, 1000, 3)] + [float(f"{d}e{e}") for d in range(1, 10) for e in range(-300, 300, 7)]
+    values += (rng.normal(size=5000) * 10.0 ** rng.integers(-6, 20, 5000)).tolist()
+    df = spark.createDataFrame([(values,)], "features array<double>")
+    got = df.select(numbers_as_text("features").alias("t")).first().t
+    for text, value in zip(got, values, strict=True):
+        shortest = _shortest_decimal(value)
+        # Two decimals of the same length can stand for one number.
+        assert text == shortest or (float(text) == value and len(text) == len(shortest)), shortest

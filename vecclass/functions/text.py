@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vecclass.functions.vectors import DEFAULT_DIM, INF, as_col
+from vecclass.functions.vectors import DEFAULT_DIM, INF, as_col, quote
 
 # Characters trimmed around a numeric field: U+0000 to U+0020.
 _PAD = r"[\x00-\x20]"
@@ -87,12 +87,48 @@ def plain_label(label: str | Column) -> Column:
     return F.when(whole, number.cast("bigint").cast("string")).otherwise(trimmed)
 
 
-def java_number(x: str | Column) -> Column:
-    """A double written the way the JVM prints it: ``1.0``, ``-0.5``, ``1.0E-4``, ``1.2345678E7``."""
-    return as_col(x).cast("string")
+def _digits_as_number(digits: str, exponent: str) -> str:
+    """SQL for ``d.ddd * 10^exponent`` in text, from its significant digits ``d, d, d, d``."""
+    return (
+        f"CASE WHEN {exponent} BETWEEN 0 AND 6 THEN concat(rpad(substring({digits}, 1, {exponent} + 1), {exponent} + 1, '0'), '.', "
+        f"if(length({digits}) > {exponent} + 1, substring({digits}, {exponent} + 2), '0')) "
+        f"WHEN {exponent} BETWEEN -3 AND -1 THEN concat('0.', repeat('0', -{exponent} - 1), {digits}) "
+        f"ELSE concat(left({digits}, 1), '.', if(length({digits}) > 1, substring({digits}, 2), '0'), 'E', {exponent}) END"
+    )
+
+
+def _shortest(text: str) -> str:
+    """SQL that writes a printed double with one or two digits less if that still reads back as the same number.
+
+    Some Java versions print digits too many, such as ``9.999999999999999E22`` for 1e23.
+    """
+    plain = f"substring_index(trim(LEADING '-' FROM {text}), 'E', 1)"
+    # The number is ``whole * 10^tens``; without its last n digits, ``cut * 10^(tens + n)``.
+    whole = f"bigint(replace({plain}, '.', ''))"
+    tens = f"if(instr({text}, 'E') > 0, int(substring_index({text}, 'E', -1)), 0) - length(substring_index({plain}, '.', -1))"
+    tried = []
+    for n in (2, 1):
+        unit = 10**n
+        near = f"({whole} + {unit // 2}) div {unit}"
+        other = f"{whole} div {unit} + if({whole} % {unit} < {unit // 2}, 1, 0)"
+        tried += [f"named_struct('cut', string({cut}), 'tens', {tens} + {n})" for cut in (near, other)]
+    same = f"filter(array({', '.join(tried)}), p -> double(concat(p.cut, 'E', p.tens)) = abs(double({text})))"
+    ready = "named_struct('digits', trim(TRAILING '0' FROM p.cut), 'exponent', length(p.cut) - 1 + p.tens)"
+    number = f"concat(if(left({text}, 1) = '-', '-', ''), {_digits_as_number('q.digits', 'q.exponent')})"
+    return f"coalesce(get(transform(transform({same}, p -> {ready}), q -> {number}), 0), {text})"
+
+
+def numbers_as_text(values: str) -> Column:
+    """An array of doubles, given as SQL, as text: the shortest decimals that read back as the same numbers.
+
+    Plain from 0.001 to below 10^7 (``1.0``, ``-0.5``), else with an exponent (``1.0E-4``, ``1.2345678E7``).
+    """
+    # Only numbers of 16 digits or more can have one too many.
+    long = "length(replace(substring_index(t, 'E', 1), '.', '')) > 15"
+    return F.expr(f"transform(transform({values}, x -> string(x)), t -> CASE WHEN {long} THEN {_shortest('t')} ELSE t END)")
 
 
-def prediction_line(prediction: str | Column, features: str | Column) -> Column:
+def prediction_line(prediction: str | Column, features: str) -> Column:
     """``(prediction,List(v1, v2, ...))``: the text form of one prediction."""
-    nums = F.transform(as_col(features), lambda x: java_number(x))
+    nums = numbers_as_text(quote(features))
     return F.concat(F.lit("("), as_col(prediction), F.lit(",List("), F.array_join(nums, ", "), F.lit("))"))

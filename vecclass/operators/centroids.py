@@ -1,7 +1,7 @@
 """Nearest-centroid classification: class sizes, sums, centroids and distances.
 
-Centroids are computed in one aggregation per label with unrolled per-dimension
-sums, so the shuffle carries one partial row per label and map task however
+Centroids come from exact sums, so they do not depend on how the points are
+partitioned, and the shuffle carries a few rows per label and map task however
 skewed the labels are.  The centroid table has one row per label; before it is
 broadcast its size is checked; beyond the limit the nearest centroid comes from
 the blocked neighbour search, with the centroids as its training points.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecclass.functions.vectors import DEFAULT_DIM, euclidean
+from vecclass.operators.exact_sums import exact_totals
 from vecclass.operators.neighbors import as_matrix, knn_join, nearest_in_block
 from vecclass.sources.positions import number_rows
 from vecclass.sources.sinks import stage
@@ -46,13 +47,13 @@ def _per_dim(fn: str, dim: int, name: str, features: str = "features"):
 
 
 def class_vector_sums(points: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    """``label, n, sums``: element-wise vector sums per label."""
-    return points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), _per_dim("sum", dim, "sums"))
+    """``label, n, sums``: element-wise vector sums per label, the same however the points are spread."""
+    return exact_totals(points, dim)
 
 
 def class_centroids(points: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    """``label, n, centroid``: element-wise mean vector per label."""
-    return points.groupBy("label").agg(F.count(F.lit(1)).alias("n"), _per_dim("avg", dim, "centroid"))
+    """``label, n, centroid``: element-wise mean vector per label, the same however the points are spread."""
+    return exact_totals(points, dim, mean=True, name="centroid")
 
 
 def _small(centroids: DataFrame, limit: int) -> bool:

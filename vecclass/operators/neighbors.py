@@ -417,6 +417,23 @@ def majority_vote(votes: DataFrame) -> DataFrame:
     return best.select("query_id", F.col("_b.label").alias("prediction"), (-F.col("_b.neg")).alias("top_votes"))
 
 
+def votes_by_k(neighbors: DataFrame, ks: list[int]) -> DataFrame:
+    """``query_id, predictions``: the majority label for each number of neighbours in ``ks``, as a map.
+
+    Each neighbour's label gets its running count along the rank.  Counts only grow, so
+    the best count up to a rank is the vote of that many neighbours, ties to the smallest
+    label.  A query with fewer neighbours than k lets all of them vote.
+    """
+    along = Window.partitionBy("query_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    count = F.count(F.lit(1)).over(Window.partitionBy("query_id", "label").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0))
+    counted = neighbors.select("query_id", "rank", "label", (-count).alias("_votes"))
+    led = counted.select("query_id", "rank", F.min(F.struct("_votes", "label")).over(along)["label"].alias("_leader"))
+    winners = [F.max_by(F.when(F.col("rank") <= k, F.col("_leader")), F.when(F.col("rank") <= k, F.col("rank"))) for k in ks]
+    return led.groupBy("query_id").agg(
+        F.map_from_arrays(F.array(*[F.lit(k) for k in ks]), F.array(*winners)).alias("predictions")
+    )
+
+
 def weighted_vote(neighbors: DataFrame) -> DataFrame:
     """``query_id, prediction``: neighbours vote with weight 1 / distance.
 

@@ -286,13 +286,10 @@ def classifier_agreement(spark: SparkSession, tables: str) -> DataFrame:
 def knn_k_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy for several k from one search for the largest k."""
     neighbors = N.knn_join(_queries(spark, tables), _staged_train(spark, tables), max(SWEEP_KS), DIM)
-    ks = spark.createDataFrame([(k,) for k in SWEEP_KS], "k int")
-    per_k = neighbors.crossJoin(F.broadcast(ks)).where(F.col("rank") <= F.col("k"))
-    votes = per_k.groupBy("k", "query_id", "label").agg(F.count(F.lit(1)).alias("votes"))
-    best = votes.groupBy("k", "query_id").agg(F.min(F.struct((-F.col("votes")).alias("n"), "label")).alias("_b"))
-    preds = best.select("k", F.col("query_id").alias("_pid"), F.col("_b.label").alias("prediction"))
-    t = _truth(spark, tables).crossJoin(F.broadcast(ks))
-    s = t.join(preds, (t["id"] == preds["_pid"]) & (t["k"] == preds["k"]), "left").select(t["k"], "label", "prediction")
+    votes = N.votes_by_k(neighbors, list(SWEEP_KS))
+    scored = _truth(spark, tables).join(votes, F.col("id") == F.col("query_id"), "left")
+    per_k = scored.select("label", "predictions", F.explode(F.array(*[F.lit(k) for k in SWEEP_KS])).alias("k"))
+    s = per_k.select("k", "label", F.element_at("predictions", F.col("k")).alias("prediction"))
     agg = s.groupBy("k").agg(
         F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"), F.count(F.lit(1)).alias("n_total")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecclass.functions.text import is_blank, java_number, line_fault, parse_columns, plain_label
+from vecclass.functions.text import is_blank, line_fault, numbers_as_text, parse_columns, plain_label
 from vecclass.functions.vectors import DEFAULT_DIM
 from vecclass.sources.positions import number_rows
 
@@ -120,7 +120,7 @@ def clean_lines(numbered: DataFrame) -> DataFrame:
     """
     usable = numbered.where(F.col("fault").isNull()).select("id", plain_label("label").alias("label"), "features")
     first = usable.groupBy("label", F.col("features").alias("_same")).agg(F.min(F.struct("id", "features")).alias("_first"))
-    numbers = F.array_join(F.transform("_first.features", lambda x: java_number(x)), ",")
+    numbers = F.array_join(numbers_as_text("_first.features"), ",")
     return first.select("_first.id", "label", F.concat_ws(",", "label", numbers).alias("line"))
 
 
