@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -266,3 +267,35 @@ def test_empty_tables(spark):
         toxicity.score_toxicity(docs, labels),
     ):
         assert found.count() == 0
+
+
+def test_equal_vectors_keep_the_order_of_their_ids(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(700, 24))
+    x[rng.permutation(700)[:300]] = x[5]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, F.col("vec_id") % 50 == 0, k=20).toPandas().sort_values(["query_id", "rank"])
+    want = (x[found["vec_id"]] * x[found["query_id"]]).sum(axis=1)
+    assert np.array_equal(found["score"], want)
+    in_order = found.assign(score=-want).sort_values(["query_id", "score", "vec_id"])
+    assert in_order.index.equals(found.index)
+
+
+def test_mixing_stops_and_tells_when_targets_are_out_of_reach(spark, caplog):
+    # Every document counts towards both domains, so lifting the second lifts the first as well.
+    rows = [(10, [0.9, 0.1])] * 90 + [(10, [0.4, 0.6])] * 10
+    sized = spark.createDataFrame(rows, "tokens long, share array<double>")
+    steps = mixing.fit_steps(sized, ["a", "b"], weights={"a": 0.1, "b": 0.9}, floor=1.0)
+    assert 0 < len(steps) < mixing.STEPS
+    assert "targets not met" in caplog.text
+
+
+def test_edited_texts_end_with_the_next_beginning(spark):
+    texts = ["abcdefg", None, "é漢" * 3000, "xy", "", "one two three"]
+    rows = signatures.compare_edits(_docs(spark, texts)).orderBy("doc_id").collect()
+    known = [t or "" for t in texts]
+    for row, text, following in zip(rows, known, [*known[1:], known[0]], strict=True):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (row.near_edited == 1.0) or edited != text

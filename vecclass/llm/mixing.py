@@ -16,6 +16,7 @@ rates are 1.
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Callable, Iterator, Mapping
 
@@ -35,6 +36,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_LABELLED = 3_000
 STEPS = 50
 EXACT = 1e-4
+# A step that narrows the widest gap by less than this share of it is the last one.
+LEAST_GAIN = 0.01
+
+log = logging.getLogger(__name__)
 
 
 def _shares(docs: DataFrame, keep: list[str], model: SubwordClassifier | None) -> DataFrame:
@@ -85,7 +90,8 @@ def fit_steps(
 
     ``weights`` gives the target share of each domain; by default it grows with the
     domain's present tokens to ``power``, which lifts small domains.  The target
-    total is the smallest for which no domain loses tokens.
+    total is the smallest for which no domain loses tokens.  Targets that the floor
+    keeps out of reach are logged as a warning, with what was reached.
     """
     n = len(classes)
     # How a step along one domain's probabilities moves every domain's total.
@@ -99,13 +105,16 @@ def fit_steps(
     inverse = np.linalg.pinv(moves + np.eye(n) * 1e-9 * totals.sum())
     steps: list[np.ndarray] = []
     now = totals
-    for _ in range(STEPS):
-        if np.abs(now - wanted).max() <= EXACT * wanted.sum():
-            break
+    gap = np.abs(now - wanted).max()
+    while gap > EXACT * wanted.sum() and len(steps) < STEPS:
         steps.append(inverse @ (now - wanted))
-        before, now = now, _sums(sized, lambda t, p: (_rates(p, steps, floor) * t) @ p, n)
-        if np.abs(before - now).max() <= EXACT * EXACT * wanted.sum():
-            break  # the targets cannot be met any better
+        now = _sums(sized, lambda t, p: (_rates(p, steps, floor) * t) @ p, n)
+        before, gap = gap, np.abs(now - wanted).max()
+        if gap > (1 - LEAST_GAIN) * before:
+            break  # the floor keeps the targets out of reach
+    if gap > EXACT * wanted.sum():
+        reached = {c: f"{a:.4f} of {b:.4f}" for c, a, b in zip(classes, now / wanted.sum(), wanted / wanted.sum(), strict=True)}
+        log.warning("targets not met after %d steps; shares of the target total reached: %s", len(steps), reached)
     return steps
 
 

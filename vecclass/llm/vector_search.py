@@ -122,7 +122,9 @@ def _search(tree: Tree, limit: float, k: int) -> Callable[[pd.DataFrame, pd.Data
             scores = vectors[block] @ query
             better = base - 2 * scores <= worst + 1e-9 * base  # others cannot enter the query's result
             if better.any():
-                top, top_ids = np.concatenate([top, scores[better]]), np.concatenate([top_ids, ids[block[better]]])
+                # Added up row by row: in a matrix product, equal vectors can differ in the last bit.
+                sure = (vectors[block[better]] * query).sum(axis=1)
+                top, top_ids = np.concatenate([top, sure]), np.concatenate([top_ids, ids[block[better]]])
                 best = np.lexsort((top_ids, -top))[:k]
                 top_ids, top = top_ids[best], top[best]
                 if len(top) == k:
