@@ -4,7 +4,8 @@ Statistics are computed with one aggregation whose per-dimension expressions are
 unrolled, so a single scan with map-side partial aggregation produces them; the
 result is a handful of rows.  Normalisers join that one-row statistics table to
 the points with a broadcast, which is safe because its size is fixed by the
-dimension.
+dimension.  Vectors longer than ``MAX_UNROLLED`` are cut into stretches first, so
+that expressions stay small however long the vectors are.
 """
 
 from __future__ import annotations
@@ -12,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecclass.functions.vectors import DEFAULT_DIM, norm_sql, quote, scale
+from vecclass.functions.vectors import DEFAULT_DIM, MAX_UNROLLED, norm_sql, quote, scale
+
+# Positions of a long vector that are summed up in one row.
+STRETCH = 64
 
 
 def scale_vectors(df: DataFrame, factor: float, features: str = "features") -> DataFrame:
@@ -66,22 +70,41 @@ def _unpivot_stats(wide: DataFrame, dim: int, keys: list[str]) -> DataFrame:
     return exploded.select(*keys, "_s.pos", "_s.min", "_s.max", "_s.mean")
 
 
+def _long_stats(points: DataFrame, by: list[str], dim: int, features: str) -> DataFrame:
+    """Per group and position ``pos, min, max, mean`` of long vectors, one aggregated row per stretch."""
+    # Zeros fill the last stretch; their positions are left out below.
+    filled = f"concat({quote(features)}, array_repeat(0D, {-dim % STRETCH}))"
+    cut = f"transform(sequence(0, {dim - 1}, {STRETCH}), i -> slice({filled}, i + 1, {STRETCH}))"
+    pieces = points.select(*by, F.posexplode(F.expr(cut)).alias("_stretch", "_piece"))
+    wide = pieces.groupBy(*by, "_stretch").agg(_stat_struct("_piece", STRETCH))
+    pos = (F.col("_stretch") * STRETCH + F.col("pos")).alias("pos")
+    return _unpivot_stats(wide, STRETCH, [*by, "_stretch"]).select(*by, pos, "min", "max", "mean").where(F.col("pos") < dim)
+
+
 def stats_row(points: DataFrame, dim: int = DEFAULT_DIM, features: str = "features") -> DataFrame:
-    """One row with ``_min{i}``, ``_max{i}`` and ``_mean{i}`` for every dimension."""
+    """One row of statistics for :func:`mean_range_normalize`.
+
+    It has ``_min{i}``, ``_max{i}`` and ``_mean{i}`` for every dimension, or for long
+    vectors one array ``_stats`` in the order of positions.
+    """
+    if dim > MAX_UNROLLED:
+        each = F.sort_array(F.collect_list(F.struct("pos", "min", "max", "mean")))
+        return _long_stats(points, [], dim, features).agg(each.alias("_stats"))
     return points.agg(_stat_struct(features, dim)).select("_stats.*")
 
 
 def feature_stats(points: DataFrame, dim: int = DEFAULT_DIM, features: str = "features") -> DataFrame:
     """Per dimension ``pos, min, max, mean`` over all points."""
-    return _unpivot_stats(points.agg(_stat_struct(features, dim)), dim, [])
+    return feature_stats_by(points, [], dim, features)
 
 
 def feature_stats_by(
     points: DataFrame, by: list[str], dim: int = DEFAULT_DIM, features: str = "features"
 ) -> DataFrame:
     """Per group and dimension ``pos, min, max, mean``."""
-    wide = points.groupBy(*by).agg(_stat_struct(features, dim))
-    return _unpivot_stats(wide, dim, by)
+    if dim > MAX_UNROLLED:
+        return _long_stats(points, by, dim, features)
+    return _unpivot_stats(points.groupBy(*by).agg(_stat_struct(features, dim)), dim, by)
 
 
 def mean_range_normalize(
@@ -101,10 +124,14 @@ def mean_range_normalize(
     joined = points.crossJoin(F.broadcast(stats))
     q = quote(features)
     const = "double('NaN')" if fill is None else f"CAST({float(fill)!r} AS DOUBLE)"
-    elems = [
-        f"CASE WHEN _max{i} - _min{i} = 0 THEN {const} ELSE ({q}[{i}] - _mean{i}) / (_max{i} - _min{i}) END"
-        for i in range(dim)
-    ]
-    normalized = F.expr(f"array({', '.join(elems)})")
+    if dim > MAX_UNROLLED:
+        span = "(_stats[i].max - _stats[i].min)"
+        normalized = F.expr(f"transform({q}, (x, i) -> CASE WHEN {span} = 0 THEN {const} ELSE (x - _stats[i].mean) / {span} END)")
+    else:
+        elems = [
+            f"CASE WHEN _max{i} - _min{i} = 0 THEN {const} ELSE ({q}[{i}] - _mean{i}) / (_max{i} - _min{i}) END"
+            for i in range(dim)
+        ]
+        normalized = F.expr(f"array({', '.join(elems)})")
     out_cols = [normalized.alias(c) if c == features else F.col(c) for c in points.columns]
     return joined.select(*out_cols)
