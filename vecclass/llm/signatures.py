@@ -94,7 +94,7 @@ def compare_edits(docs: DataFrame, positions: int = POSITIONS) -> DataFrame:
 
     The edited copy replaces the second half of a text by the beginning of the next
     document's.  Returns ``doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next``.
+    edited_fingerprint, near_edited, near_next``.  Rows without an id are left out.
     """
     texts = (
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
