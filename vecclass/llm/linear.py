@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_STRETCH = 1 << 15
+
 
 def probability(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
@@ -43,52 +45,70 @@ def fit_logistic(rows: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps
     return lambda new: (new - mean) / spread @ weights[:-1] + weights[-1]
 
 
-def fit_sparse(
-    column: np.ndarray, value: np.ndarray, size: np.ndarray, target: np.ndarray, width: int, ridge: float = 1.0, steps: int = 10
+class SparseRows:
+    """A sparse matrix, given by its entries in the order of their rows."""
+
+    def __init__(self, row: np.ndarray, column: np.ndarray, value: np.ndarray, shape: tuple[int, int]) -> None:
+        order = np.argsort(column, kind="stable")
+        self.shape = shape
+        self._by_row = self._stretches(row, column, value)
+        self._by_column = self._stretches(column[order], row[order], value[order])
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The matrix times a vector of one number per column."""
+        return self._sums(self._by_row, vector, self.shape[0])
+
+    def back(self, vector: np.ndarray) -> np.ndarray:
+        """The transposed matrix times a vector of one number per row."""
+        return self._sums(self._by_column, vector, self.shape[1])
+
+    @staticmethod
+    def _stretches(line: np.ndarray, across: np.ndarray, value: np.ndarray) -> list[tuple]:
+        """The entries in stretches whose intermediate results stay in the processor's cache."""
+        cuts = [slice(a, a + _STRETCH) for a in range(0, len(line), _STRETCH)]
+        return [(across[c], value[c], line[c] - line[c][0], slice(line[c][0], line[c][-1] + 1)) for c in cuts]
+
+    @staticmethod
+    def _sums(stretches: list[tuple], vector: np.ndarray, size: int) -> np.ndarray:
+        out = np.zeros(size)
+        for at, value, line, lines in stretches:
+            out[lines] += np.bincount(line, value * vector[at])
+        return out
+
+
+def fit_implicit(
+    times: Callable, back: Callable, squares: Callable, target: np.ndarray, rows: np.ndarray, width: int, ridge: float = 1.0, steps: int = 10
 ) -> np.ndarray:
-    """One weight per column, fitted like :func:`fit_logistic` but without standardising.
+    """One weight per column, fitted like :func:`fit_logistic` but without standardising or building the matrix.
 
-    A row's entries follow each other in ``column`` and ``value``; ``size`` says how
-    many each row has.  Every Newton step is solved by conjugate gradients, so no
-    matrix is built.  The intercept, fitted along, is left out of the result.
+    ``times`` and ``back`` multiply it, or its transpose, with a vector; ``squares`` gives
+    the sum of each column's squares weighted by row.  Only the ``rows`` marked are learned
+    from.  Newton steps are solved by conjugate gradients.  The intercept, fitted along, is
+    left out of the result.
     """
-    row = np.repeat(np.arange(len(size), dtype=np.int32), size)
-    some, first = np.flatnonzero(size), (np.cumsum(size) - size)[size > 0]
-    order = np.argsort(column, kind="stable")
-    by_column = row[order], value[order]
-    squares = by_column[1] ** 2
-    used, start = np.unique(column[order], return_index=True)
+    used = rows.astype(float)
     penalty = np.full(width + 1, ridge)
     penalty[-1] = 1e-6
 
     def along(weights: np.ndarray) -> np.ndarray:
-        out = np.full(len(size), weights[-1])
-        out[some] += np.add.reduceat(value * weights[column], first)
-        return out
+        return times(weights[:-1]) + weights[-1]
 
-    def back(error: np.ndarray) -> np.ndarray:
-        out = np.zeros(width + 1)
-        out[used] = np.add.reduceat(by_column[1] * error[by_column[0]], start)
-        out[-1] = error.sum()
-        return out
+    def against(error: np.ndarray) -> np.ndarray:
+        return np.append(back(error), error.sum())
 
-    if not len(column):
-        return np.zeros(width)
     weights = np.zeros(width + 1)
-    weights[-1] = log_odds((target.sum() + 0.5) / (len(target) + 1))
+    weights[-1] = log_odds((target[rows].sum() + 0.5) / (rows.sum() + 1))
     odds = along(weights)
     for _ in range(steps):
         p = probability(odds)
-        curve = p * (1 - p) + 1e-6
-        steep = penalty.copy()
-        steep[used] += np.add.reduceat(squares * curve[by_column[0]], start)
-        steep[-1] += curve.sum()
-        step, left = np.zeros(width + 1), back(target - p) - penalty * weights
+        curve = used * (p * (1 - p) + 1e-6)
+        steep = penalty + np.append(squares(curve), curve.sum())
+        step, left = np.zeros(width + 1), against(used * (target - p)) - penalty * weights
         way = left / steep
         now = left @ way
         enough = 1e-3 * now
         for _ in range(12):
-            bent = back(curve * along(way)) + penalty * way
+            bent = against(curve * along(way)) + penalty * way
             far = now / (way @ bent + 1e-300)
             step += far * way
             left -= far * bent
@@ -98,6 +118,6 @@ def fit_sparse(
             way = left / steep + now / before * way
         weights += step
         moved, odds = odds, along(weights)
-        if np.abs(moved - odds).max() < 0.05:
+        if (used * np.abs(moved - odds)).max() < 0.05:
             break
     return weights[:-1]

@@ -30,11 +30,11 @@ from itertools import chain as joined
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecclass.llm.language import labelled_documents
-from vecclass.llm.linear import fit_logistic, fit_sparse, probability
+from vecclass.llm.linear import SparseRows, fit_implicit, fit_logistic, probability
 from vecclass.llm.subwords import LETTERS
 from vecclass.llm.words import WordScores
 
@@ -59,42 +59,91 @@ def _words(text: str) -> list[str]:
     return re.findall(LETTERS, text.lower())
 
 
+def _facts(found: np.ndarray, times: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One row per text: strongest word, sum of all, number and share of telling ones.
+
+    ``found`` holds the scores of one text's words after the other's, ``times`` how often
+    each occurs and ``first`` where each text begins.
+    """
+    hits = np.add.reduceat(times * (found > _TELLING), first)
+    strongest = np.log1p(np.maximum(np.maximum.reduceat(found, first), 0))
+    total = np.add.reduceat(times * found, first)
+    return np.stack([strongest, np.arcsinh(total), np.log1p(hits), np.sqrt(hits / np.add.reduceat(times, first))], axis=1)
+
+
 class TermCounts:
-    """How often each text has each term, row after row."""
+    """How often each text has each word, and which terms each word stands for.
+
+    The table of texts by terms is the product of these two, which are much smaller.
+    """
 
     def __init__(self, texts: Sequence[str]) -> None:
-        of_word: dict[str, list[int]] = {}
-        terms, counts = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+        number: dict[str, int] = {}
+        words, times = [np.empty(0, np.intp)], [np.empty(0)]
         for text in texts:
-            words = Counter(_words(text))
-            for w in (w for w in words if w not in of_word):
-                of_word[w] = _terms(w)
-            every = np.fromiter(joined.from_iterable(of_word[w] for w in words), np.int32)
-            times = np.repeat(np.fromiter(words.values(), float, len(words)), [len(of_word[w]) for w in words])
-            found, at = np.unique(every, return_inverse=True)
-            terms.append(found)
-            counts.append(np.bincount(at, times, len(found)).astype(np.float32))
-        self.size = np.array([len(t) for t in terms[1:]])
-        self.buckets, self.terms = np.unique(np.concatenate(terms), return_inverse=True)
-        self.counts = np.concatenate(counts)
+            found = Counter(_words(text))
+            words.append(np.fromiter((number.setdefault(w, len(number)) for w in found), np.intp, len(found)))
+            times.append(np.fromiter(found.values(), float, len(found)))
+        size = np.array([len(w) for w in words[1:]])
+        self.words, self.times = np.concatenate(words), np.concatenate(times)
+        self.some, self.first = np.flatnonzero(size), (np.cumsum(size) - size)[size > 0]
+        of_word = [_terms(w) for w in number]
+        spread = np.array([len(t) for t in of_word], np.intp)
+        self.buckets, terms = np.unique(np.fromiter(joined.from_iterable(of_word), np.intp), return_inverse=True)
+        self.in_text = SparseRows(np.repeat(np.arange(len(texts)), size), self.words, self.times, (len(texts), len(number)))
+        self.of_word = SparseRows(np.repeat(np.arange(len(number)), spread), terms, np.ones(len(terms)), (len(number), len(self.buckets)))
+        self._hold(len(texts), np.cumsum(size), np.cumsum(spread) - spread, spread, terms)
+
+    def _hold(self, n_texts: int, ends: np.ndarray, start: np.ndarray, spread: np.ndarray, terms: np.ndarray) -> None:
+        """Keep, in the order of terms, which texts hold each one and the square of how often."""
+        held, texts, squares = [np.empty(0, np.int32)], [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+        for at in range(0, n_texts, 256):
+            upto = min(at + 256, n_texts)
+            a, b = ends[at - 1] if at else 0, ends[upto - 1]
+            size = spread[self.words[a:b]]
+            text = np.repeat(np.arange(at, upto), np.diff(np.r_[a, ends[at:upto]]))
+            place = np.arange(size.sum()) + np.repeat(start[self.words[a:b]] - np.cumsum(size) + size, size)
+            pair, own = np.unique(terms[place] * n_texts + np.repeat(text, size), return_inverse=True)
+            held.append((pair // n_texts).astype(np.int32))
+            texts.append((pair % n_texts).astype(np.int32))
+            squares.append((np.bincount(own, np.repeat(self.times[a:b], size), len(pair)) ** 2).astype(np.float32))
+        of_term = np.concatenate(held)
+        order = np.argsort(of_term, kind="stable")
+        self._texts, self._squares = np.concatenate(texts)[order], np.concatenate(squares)[order]
+        self._begin = np.unique(of_term[order], return_index=True)[1]
+
+    def _per_term(self, of_text: np.ndarray, times: np.ndarray | float = 1.0) -> np.ndarray:
+        return np.add.reduceat(times * of_text[self._texts], self._begin) if len(self._begin) else np.zeros(0)
 
     def weights(self, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         """The log-odds that each occurrence of a term adds, by bucket, learned from the texts picked by ``rows``."""
-        picked = np.repeat(rows, self.size)
-        terms, counts, size, target = self.terms[picked], self.counts[picked], self.size[rows], toxic[rows].astype(float)
-        held = np.bincount(terms, minlength=len(self.buckets))
-        bad = np.bincount(terms, np.repeat(target, size), len(self.buckets))
+        held, bad = self._per_term(rows.astype(float)), self._per_term((rows & toxic).astype(float))
         # How surprising a term's share of toxic texts is (its log-likelihood ratio) scales its column.
-        usual, share = np.clip(target.mean(), 1e-9, 1 - 1e-9), bad / np.maximum(held, 1)
+        usual, share = np.clip(toxic[rows].mean(), 1e-9, 1 - 1e-9), bad / np.maximum(held, 1)
         surprise = share * np.log(np.maximum(share, 1e-9) / usual) + (1 - share) * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
         scale = held * surprise / 5
+        fitted = fit_implicit(
+            lambda x: self.in_text.times(self.of_word.times(scale * x)),
+            lambda error: scale * self.of_word.back(self.in_text.back(error)),
+            lambda curve: scale**2 * self._per_term(curve, self._squares),
+            toxic,
+            rows,
+            len(scale),
+        )
         out = np.zeros(_BUCKETS, np.float32)
-        out[self.buckets] = scale * fit_sparse(terms, counts * scale[terms], size, target, len(scale))
+        out[self.buckets] = scale * fitted
+        return out
+
+    def facts(self, weights: np.ndarray) -> np.ndarray:
+        """What :func:`_measure` finds in the texts, from their counted words."""
+        out = np.zeros((self.in_text.shape[0], 4))
+        if len(self.some):
+            out[self.some] = _facts(self.of_word.times(weights[self.buckets])[self.words], self.times, self.first)
         return out
 
 
 def _measure(weights: np.ndarray) -> Callable[[Sequence[str]], np.ndarray]:
-    """A function from texts to one row each: strongest word, sum of all, number and share of telling ones."""
+    """A function from texts to one row each, as described in :func:`_facts`."""
 
     def score(words: Sequence[str]) -> np.ndarray:
         terms = [_terms(w) for w in words]
@@ -106,32 +155,44 @@ def _measure(weights: np.ndarray) -> Callable[[Sequence[str]], np.ndarray]:
     def run(texts: Sequence[str]) -> np.ndarray:
         out = np.zeros((len(texts), 4))
         for some, first, found in scores.gather(texts, _words):
-            found = found[:, 0].astype(float)
-            size = np.diff(np.r_[first, len(found)])
-            hits = np.add.reduceat((found > _TELLING).astype(float), first)
-            total = np.add.reduceat(found, first)
-            out[some] = np.stack(
-                [np.log1p(np.maximum(np.maximum.reduceat(found, first), 0)), np.arcsinh(total), np.log1p(hits), np.sqrt(hits / size)],
-                axis=1,
-            )
+            out[some] = _facts(found[:, 0].astype(float), np.ones(len(found)), first)
         return out
 
     return run
 
 
-def fit_chain(texts: Sequence[str], toxic: np.ndarray, weight: np.ndarray | None = None) -> Callable[[], Callable] | None:
+def _learn(spark: SparkSession, texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Facts of each text by terms weighed without its fold, and the terms' weights from all texts.
+
+    Every fold is a task of its own.
+    """
+    sent = spark.sparkContext.broadcast((texts, toxic))
+    fold = np.arange(len(texts)) % FOLDS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for k in joined.from_iterable(batch.column(0).to_pylist() for batch in batches):
+            terms = TermCounts(sent.value[0])
+            weights = terms.weights(fold != k, sent.value[1])
+            found = terms.facts(weights)[fold == k] if k < FOLDS else weights
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([found.tobytes()])], names=["fold", "found"])
+
+    found = dict(spark.range(0, FOLDS + 1, 1, FOLDS + 1).mapInArrow(run, "fold long, found binary").collect())
+    facts = np.zeros((len(texts), 4))
+    for k in range(FOLDS):
+        facts[fold == k] = np.frombuffer(found[k]).reshape(-1, 4)
+    return facts, np.frombuffer(found[FOLDS], np.float32)
+
+
+def fit_chain(spark: SparkSession, texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> Callable[[], Callable] | None:
     """What makes a function from texts to one probability per category; None without both kinds of labels.
 
     ``weight`` says how many documents each text stands for.  Each task makes its own, as it remembers the words it has seen.
     """
     if toxic.all() or not toxic.any():
         return None
-    weight = np.ones(len(texts)) if weight is None else weight / weight.mean()
-    terms = TermCounts(texts)
+    weight = weight / weight.mean()
+    rows, weights = _learn(spark, texts, toxic)
     fold = np.arange(len(texts)) % FOLDS
-    rows = np.zeros((len(texts), 4))
-    for k in range(FOLDS):
-        rows[fold == k] = _measure(terms.weights(fold != k, toxic))([texts[i] for i in np.flatnonzero(fold == k)])
     targets = [toxic & (np.expm1(rows[:, 2]) > 2.5), toxic & (rows[:, 3] ** 2 > 0.02), toxic]
     models = []
     for target in targets:
@@ -140,7 +201,6 @@ def fit_chain(texts: Sequence[str], toxic: np.ndarray, weight: np.ndarray | None
             unseen[fold == k] = fit_logistic(rows[fold != k], target[fold != k], weight=weight[fold != k])(rows[fold == k])
         models.append(fit_logistic(rows, target, weight=weight))
         rows = np.hstack([rows, probability(unseen)[:, None]])
-    weights = terms.weights(np.full(len(texts), True), toxic)
 
     def scorer() -> Callable[[Sequence[str]], np.ndarray]:
         measure = _measure(weights)
@@ -163,7 +223,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABEL
     """
     sample = labelled_documents(docs, labels, max_rows, "toxic")
     told = sample["toxic"].to_numpy().astype(bool)
-    chain = fit_chain(sample["text"].tolist(), told, sample["weight"].to_numpy()) if len(sample) else None
+    chain = fit_chain(docs.sparkSession, sample["text"].tolist(), told, sample["weight"].to_numpy()) if len(sample) else None
     names = ["doc_id", "toxic", *(f"p_{c}" for c in CATEGORIES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
