@@ -633,3 +633,64 @@ ORACLE_SQL.update(
         "ncc_predict_normalized": NCC_PREDICT_NORMALIZED_SQL,
     }
 )
+
+# Arrivals with a valid vector, and values of both sides by position.
+_ARRIVALS = f"""
+ip AS (SELECT DISTINCT ON (event_id) * FROM incoming_points),
+arrived AS MATERIALIZED (SELECT * FROM ip WHERE {_VALID})
+"""
+
+SITE_FEATURE_DRIFT_SQL = _with(_POINTS, _ARRIVALS) + """,
+a AS MATERIALIZED (SELECT site, unnest(features) AS x, unnest(range(28)) AS pos FROM arrived),
+t AS MATERIALIZED (SELECT unnest(features) AS x, unnest(range(28)) AS pos FROM train),
+xs AS (SELECT s.site, u.pos, u.x FROM (SELECT DISTINCT site FROM a) s CROSS JOIN (SELECT pos, x FROM a UNION SELECT pos, x FROM t) u),
+na AS (SELECT site, pos, x, count(*) AS n FROM a GROUP BY ALL),
+nt AS (SELECT pos, x, count(*) AS n FROM t GROUP BY ALL),
+steps AS (
+  SELECT site, pos, sum(coalesce(na.n, 0)) OVER w AS upto, sum(coalesce(nt.n, 0)) OVER w AS known
+  FROM xs LEFT JOIN na USING (site, pos, x) LEFT JOIN nt USING (pos, x)
+  WINDOW w AS (PARTITION BY site, pos ORDER BY x)
+),
+gaps AS (
+  SELECT site, pos, max(upto)::BIGINT AS n, max(abs(upto / n_site - known / n_train)) AS drift
+  FROM steps JOIN (SELECT site, count(*) AS n_site FROM arrived GROUP BY site) USING (site), (SELECT count(*) AS n_train FROM train)
+  GROUP BY site, pos
+),
+means AS (SELECT site, pos, avg(x) AS mean FROM a GROUP BY site, pos),
+usual AS (SELECT pos, avg(x) AS mean, max(x) - min(x) AS span FROM t GROUP BY pos)
+SELECT site, pos::INTEGER AS pos, n, drift, CASE WHEN span = 0 THEN 'NaN'::DOUBLE ELSE (means.mean - usual.mean) / span END AS shift
+FROM gaps JOIN means USING (site, pos) JOIN usual USING (pos)
+"""
+
+RETRAIN_WITH_ARRIVALS_SQL = _with(_POINTS, _ARRIVALS) + """,
+pts AS MATERIALIZED (
+  SELECT 'old' AS model, 0 AS fresh, id, label, features FROM train
+  UNION ALL SELECT 'new', 0, id, label, features FROM train
+  UNION ALL SELECT 'new', 1, event_id, label, features FROM arrived WHERE label IS NOT NULL
+),
+near AS (
+  SELECT q.id, p.model, p.label FROM queries q CROSS JOIN pts p
+  QUALIFY row_number() OVER (PARTITION BY q.id, p.model ORDER BY list_distance(q.features, p.features), p.fresh, p.id) <= 5
+),
+cent AS (
+  SELECT model, label, list(m ORDER BY pos) AS centroid
+  FROM (SELECT model, label, pos, avg(x) AS m FROM (SELECT model, label, unnest(features) AS x, unnest(range(28)) AS pos FROM pts) GROUP BY ALL)
+  GROUP BY model, label
+),
+guesses AS (
+  (SELECT 'knn' AS method, id, model, label AS prediction FROM near GROUP BY id, model, label
+   QUALIFY row_number() OVER (PARTITION BY id, model ORDER BY count(*) DESC, label) = 1)
+  UNION ALL
+  (SELECT 'ncc', q.id, c.model, c.label FROM queries q CROSS JOIN cent c
+   QUALIFY row_number() OVER (PARTITION BY q.id, c.model ORDER BY list_distance(q.features, c.centroid), c.label) = 1)
+),
+hits AS (
+  SELECT method, count(*) FILTER (WHERE model = 'old') AS n_old, count(*) FILTER (WHERE model = 'new') AS n_new
+  FROM guesses g JOIN truth t ON g.id = t.id AND g.prediction = t.label GROUP BY method
+)
+SELECT method, (SELECT count(*) FROM truth) AS n_total, coalesce(n_old, 0) AS n_correct_old, coalesce(n_new, 0) AS n_correct_new,
+       coalesce(n_new, 0) >= coalesce(n_old, 0) AS adopted
+FROM (VALUES ('knn'), ('ncc')) AS m(method) LEFT JOIN hits USING (method)
+"""
+
+ORACLE_SQL.update({"site_feature_drift": SITE_FEATURE_DRIFT_SQL, "retrain_with_arrivals": RETRAIN_WITH_ARRIVALS_SQL})
