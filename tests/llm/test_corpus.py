@@ -299,3 +299,29 @@ def test_edited_texts_end_with_the_next_beginning(spark):
         edited = text[: len(text) - half] + following[:half]
         assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
         assert (row.near_edited == 1.0) or edited != text
+
+
+def test_vector_search_holds_a_bounded_number_of_queries_and_vectors_at_once(spark, monkeypatch):
+    for name, value in {"CELL_ROWS": 300, "PART_ROWS": 100, "TURN_QUERIES": 50}.items():
+        monkeypatch.setattr(vector_search, name, value, raising=False)
+    search = vector_search._search
+
+    def checked(*args):
+        run = search(*args)
+
+        def bounded(queries, points):
+            if len(queries) > 100 or len(points) > 200:
+                raise ValueError(f"{len(queries)} queries and {len(points)} vectors at once")
+            return run(queries, points)
+
+        return bounded
+
+    monkeypatch.setattr(vector_search, "_search", checked)
+    x = np.random.default_rng(6).normal(size=(1200, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, F.col("vec_id") % 2 == 0, k=5).toPandas()
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, v) for q in range(0, 1200, 2) for v in np.argsort(-scores[q])[:5]}
+    assert len(found) == 3000
+    assert len(best & set(zip(found["query_id"], found["vec_id"], strict=True))) > 2800

@@ -11,7 +11,8 @@ further away beats its worst result so far.
 The work is shared out by cell.  Each query first searches its own cell, which
 bounds its worst result; the stopping test then rules out most other cells, and the
 query goes to the rest.  The tree is fitted on a bounded sample, and every vector is
-indexed.  Cells with many vectors are split into parts that are searched separately.
+indexed.  Cells with many vectors are split into parts that are searched separately, and
+the queries sent to a part into turns, so no task holds more than one of each.
 
 Equal vectors are searched for once, and of equal candidates only the smallest ids
 that can appear in a result are kept; ties go to the smaller id.  Vectors that are
@@ -40,8 +41,12 @@ PROJECTED = 8  # even, so that the chi-square distribution has a closed form
 CERTAINTY = 0.97
 SAMPLE = 20_000
 CELL_ROWS = 2_000
-MAX_CELLS = 1_024
-PART_ROWS = 100_000
+# Many queries need most cells, and each needs a copy of the query: more cells than keep the tasks busy only add copies.
+MAX_CELLS = 64
+PART_ROWS = 50_000
+TURN_QUERIES = 20_000
+# Copies of queries made at once.
+_COPIES = 5_000
 _BLOCK = 256
 _GAPS = 1_000_000  # projected distances held at once
 
@@ -216,43 +221,62 @@ def nearest(
     part_of = F.element_at(F.array(*[F.lit(max(1, int(p))) for p in parts]), (F.col("cell") + 1).cast("int"))
     placed = placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), part_of))
 
+    def needed(batch: pd.DataFrame, own: bool) -> np.ndarray:
+        """Per query and cell, whether the query must search it: its own cell, or all others that the test cannot rule out."""
+        asked = tree.project(_matrix(batch["vector"]), candidates=False)
+        home = tree.cells(asked)[:, None] == np.arange(everywhere)
+        if own:
+            return home
+        gaps = np.stack([tree.gaps(place) for place in asked])
+        return ~home & (gaps <= limit * batch["worst"].to_numpy()[:, None])
+
+    def count(own: bool):
+        """How many queries each cell gets."""
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(everywhere, np.int64)
+            for batch in batches:
+                if len(batch):
+                    total += needed(batch, own).sum(axis=0)
+            yield pd.DataFrame({"cell": np.arange(everywhere), "n": total})
+
+        return run
+
     def send(own: bool):
-        """Copies of each query for the parts of its own cell, or of all others that the test cannot rule out."""
+        """A copy of each query for every part of the cells it needs, a bounded number at a time."""
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
-                    asked = tree.project(_matrix(batch["vector"]), candidates=False)
-                    first, out = tree.cells(asked), []
-                    for i, worst in enumerate(batch["worst"]):
-                        if own:
-                            cells = np.array([first[i]])
-                        else:
-                            cells = np.flatnonzero(tree.gaps(asked[i]) <= limit * worst)
-                            cells = cells[cells != first[i]]
-                        n = parts[cells]
-                        at = np.repeat(np.arange(len(cells)), n)
-                        part = np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
-                        out.append(pd.DataFrame({"row": i, "cell": cells[at], "part": part}))
-                    sent = pd.concat(out)
-                    yield batch.iloc[sent["row"]].assign(cell=sent["cell"].to_numpy(), part=sent["part"].to_numpy())
+                    row, cell = np.nonzero(needed(batch, own))
+                    n = parts[cell]
+                    part = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                    row, cell = np.repeat(row, n), np.repeat(cell, n)
+                    for at in range(0, len(row), _COPIES):
+                        some = slice(at, at + _COPIES)
+                        yield batch.iloc[row[some]].assign(cell=cell[some], part=part[some])
 
         return run
 
     def look(asked: DataFrame, own: bool) -> DataFrame:
-        sent = asked.select("vec_id", "vector", "worst").mapInPandas(
-            send(own), "vec_id long, vector array<double>, worst double, cell long, part long"
-        )
-        search = _search(tree, limit, k + 1)
-        return sent.groupBy("cell", "part").cogroup(placed.groupBy("cell", "part")).applyInPandas(search, FOUND)
+        asked = asked.select("vec_id", "vector", "worst")
+        counts = asked.mapInPandas(count(own), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+        turns = {r["cell"]: -(-r["n"] // TURN_QUERIES) for r in counts}  # at most MAX_CELLS rows
+        turns_of = F.element_at(F.array(*[F.lit(int(turns.get(c, 0))) for c in range(everywhere)]), (F.col("cell") + 1).cast("int"))
+        sent = asked.mapInPandas(send(own), "vec_id long, vector array<double>, worst double, cell long, part long")
+        sent = sent.withColumn("turn", F.pmod(F.xxhash64("vec_id"), turns_of))
+        # A part meets every turn of its cell's queries; cells without queries drop out.
+        points = placed.where(turns_of > 0).withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), turns_of.cast("long") - 1)))
+        by = ["cell", "part", "turn"]
+        return sent.groupBy(*by).cogroup(points.groupBy(*by)).applyInPandas(_search(tree, limit, k + 1), FOUND)
 
     at_home = stage(look(queries.withColumn("worst", F.lit(float("inf"))), own=True), "found")
     full = _best(at_home, k + 1).groupBy("query_id").agg(F.min("score").alias("_least"), F.count(F.lit(1)).alias("_n"))
     bound = F.when(F.col("_n") > k, F.greatest(F.lit(0.0), square + longest**2 - 2 * F.col("_least")))
-    bounded = queries.join(full, F.col("vec_id") == F.col("query_id"), "left").withColumn(
-        "worst", F.coalesce(bound, F.lit(float("inf")))
+    bounded = queries.join(full, F.col("vec_id") == F.col("query_id"), "left").select(
+        "vec_id", "vector", F.coalesce(bound, F.lit(float("inf"))).alias("worst")
     )
-    best = _best(at_home.unionAll(look(bounded, own=False)), k + 1).drop("rank")
+    best = _best(at_home.unionAll(look(stage(bounded, "bounded-queries"), own=False)), k + 1).drop("rank")
     # Back to every query that shares the vector.
     twins = asking.select("vector", F.col("vec_id").alias("_asked")).join(queries, "vector").select("_asked", F.col("vec_id").alias("query_id"))
     each = best.join(twins, "query_id").where("vec_id <> _asked").select(F.col("_asked").alias("query_id"), "vec_id", "score")
