@@ -207,3 +207,16 @@ def test_votes_for_many_k_match_separate_votes(spark):
     for k in (1, 2, 5, 9):
         votes = N.neighbor_votes(neighbors.where(f"rank <= {k}"))
         assert {r.query_id: r.prediction for r in N.majority_vote(votes).collect()} == {q: p[k] for q, p in got.items()}
+
+
+def test_ranking_moves_no_pairs_and_both_ways_agree(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    train = points(spark, [(f"c{i % 3}", v) for i, v in enumerate(rng.integers(0, 3, size=(300, 4)))])
+    queries = points(spark, [(None, v) for v in rng.integers(0, 3, size=(20, 4))])
+    ranked = N.rank_neighbors(queries, train, 4)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Join" not in plan
+    monkeypatch.setattr(N, "MAX_BROADCAST_QUERY_BYTES", 100)
+    other = N.rank_neighbors(queries, train, 4)
+    assert ranked.count() == 6_000
+    assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, other.collect()))
