@@ -79,3 +79,16 @@ def test_large_query_tables_use_the_index(spark, monkeypatch):
     found = neighbors.knn_join(points(spark, [(None, v) for v in queries]), points(spark, [("a", v) for v in train]), 3, DIM)
     assert _rows(found) == _brute(train, queries, 3)
     assert found.where(F.col("label") != "a").count() == 0
+
+
+def test_queries_travel_only_to_cells_that_can_hold_a_neighbour(spark, scratch, monkeypatch):
+    rng = np.random.default_rng(8)
+    train = np.repeat(rng.normal(size=(400, DIM)), 10, axis=0)  # ten of each, so the nearest are at distance 0
+    table = points(spark, [("a", v) for v in train])
+    index = pivots.write_index(table, f"{scratch}/index", DIM)
+    sent = []
+    look = pivots._look
+    monkeypatch.setattr(pivots, "_look", lambda index, rows, *a: sent.append(rows.count()) or look(index, rows, *a))
+    found, _ = pivots.search_index(index, table, 5)
+    assert found.where("dist > 0").count() == 0
+    assert sum(sent) < 1.5 * len(train)
