@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from vecclass.operators import drift
 from vecclass.operators.drift import value_drift
 from vecclass.plans.upkeep import nearest_of_both
 
@@ -46,3 +47,13 @@ def test_old_neighbours_win_ties(spark):
     new = spark.createDataFrame([(1, 3, "c", 1.0, 1), (1, 4, "d", 1.5, 2), (2, 3, "c", 0.0, 1)], schema)
     got = nearest_of_both(old, new, 2).select("query_id", "label", "rank").collect()
     assert sorted(map(tuple, got)) == [(1, "a", 1), (1, "c", 2), (2, "c", 1)]
+
+
+def test_no_range_of_values_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(drift, "RANGE_VALUES", 200, raising=False)
+    staged, stage = [], drift.stage
+    monkeypatch.setattr(drift, "stage", lambda df, name: staged.append(stage(df, name)) or staged[-1])
+    known = spark.createDataFrame([(v.tolist(),) for v in np.random.default_rng(5).normal(size=(4_000, 2))], POINTS)
+    arrived = known.limit(100).selectExpr("'a' AS site", "features")
+    assert value_drift(known, arrived, "site", 2).count() == 2
+    assert max(r["count"] for r in staged[0].groupBy("_part").count().collect()) < 600
