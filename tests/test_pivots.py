@@ -92,3 +92,15 @@ def test_queries_travel_only_to_cells_that_can_hold_a_neighbour(spark, scratch,
     found, _ = pivots.search_index(index, table, 5)
     assert found.where("dist > 0").count() == 0
     assert sum(sent) < 1.5 * len(train)
+
+
+def test_a_query_travels_at_most_once_to_every_shelf(spark, scratch, monkeypatch):
+    rng = np.random.default_rng(9)
+    train, queries = rng.normal(size=(3_000, DIM)), 3 * rng.normal(size=(50, DIM))  # neighbours lie in many cells
+    index = pivots.write_index(points(spark, [("a", v) for v in train]), f"{scratch}/index", DIM)
+    sent = []
+    look = pivots._look
+    monkeypatch.setattr(pivots, "_look", lambda index, rows, *a: sent.extend(r.id for r in rows.collect()) or look(index, rows, *a))
+    found, _ = pivots.search_index(index, points(spark, [(None, v) for v in queries]), 40)
+    assert _rows(found) == _brute(train, queries, 40)
+    assert np.bincount(sent).max() <= index.points.select("shelf").distinct().count()
