@@ -102,3 +102,13 @@ def test_stop_after_publishing_a_batch_loses_and_repeats_nothing(spark, data_roo
     events.limit(5).write.mode("append").parquet(path)  # redelivered events only
     S.predict_ncc(spark, path, train, out, ckpt, files_per_trigger=1)
     assert sorted(map(tuple, spark.read.parquet(out).drop("batch_id").collect())) == first
+
+
+def test_a_batch_of_arrivals_is_deduplicated_once(spark, data_root, scratch, monkeypatch):
+    tables = _folder(data_root)
+    read = []
+    predict = S.N.knn_predict
+    monkeypatch.setattr(S.N, "knn_predict", lambda points, *a: read.extend(points.inputFiles()) or predict(points, *a))
+    train = training_points(read_table(spark, tables, "train_points"))
+    S.predict_knn(spark, f"{tables}/incoming_points.parquet", train, f"{scratch}/out", f"{scratch}/ckpt")
+    assert read and not any("incoming_points" in file for file in read)
