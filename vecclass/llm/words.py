@@ -161,10 +161,15 @@ class TextEncoder:
         parts: list[str] = []
         first = []
         uncut = []
+        keeps_space, cuts = not self._drops_space, self._cuts
+        added = self._added if self._added("\n".join(words)) else None  # mostly no word has one
         for word in words:
             first.append(len(parts))
-            if self._added(word) or not self._drops_space and (not word or word[0].isspace()):
+            if added and added(word) or keeps_space and (not word or word[0].isspace()):
                 uncut.append(len(first) - 1)
+            if word and "\n" not in word and word[-1] != " " and not (cuts and word[-1] in _CLOSING):
+                parts.append(" " + word if keeps_space else word)
+                continue
             lines = word.split("\n") if "\n" in word and self._cuts else [word]
             if len(lines) > 1 and (not all(lines) or any(x[0].isspace() or x[-1].isspace() for x in lines)):
                 lines = [word]
@@ -205,7 +210,7 @@ class TextEncoder:
         first = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         words = split.flatten().dictionary_encode()
         at = words.indices.to_numpy()
-        different = words.dictionary.to_pylist()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
         begins = [] if self._drops_space else [f"{different[i]} " for i in at[first[:-1]]]
         uses = np.concatenate([np.bincount(at, minlength=len(different)), np.ones(len(begins), np.int64)])
         numbers = self._words.numbers([*different, *begins], uses)
