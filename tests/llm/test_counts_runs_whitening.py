@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -14,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecclass.llm import periodic, token_counts, whitening
+from vecclass.llm.subwords import VISIBLE, SubwordClassifier
 from vecclass.llm.words import TextEncoder
 
 TEXTS = [
@@ -43,6 +45,20 @@ def test_encoder_equals_the_library(name):
     assert [ids.tolist() for ids in TextEncoder(_file(name)).encode(texts)] == want
 
 
+def test_visible_words_are_not_kept_in_memory():
+    reader = SubwordClassifier(word=VISIBLE, lower=False, echoes=True, buckets=64, size=2, longest=3)
+    texts = [" ".join(f"{i}-{j}" for j in range(1_000)) for i in range(100)]
+    score = reader.fit(reader.features(texts[:20]), ["a", "b"] * 10, epochs=1).scorer()
+    expected = reader.probabilities(reader.features(texts[:3]))
+    np.testing.assert_allclose(score(texts[:3]), expected, atol=1e-5)
+    tracemalloc.start()
+    try:
+        score(texts)
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_token_counts_are_remembered(spark, scratch, monkeypatch, name):
     rows = [(i % 9 if i < 20 else None, t, "x") for i, t in enumerate(TEXTS * 3)]

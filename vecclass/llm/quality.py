@@ -45,6 +45,7 @@ SURE = 0.97
 KEEP_GOOD = 0.995
 STOP_POOR = 0.95
 _TAGS = 16
+_ROWS = 1_000
 _KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r", b"\n", b".,", b"!?", b"#$%&*<>@[]^_`{|}~\\/=+"]
 
 
@@ -72,6 +73,13 @@ def page_facts(texts: Sequence[str], langs: Sequence[str | None], sources: Seque
 _PAGE = ["text", "lang", "source"]
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in shorter batches, so that a task holds few texts as Python strings at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(at, _ROWS)
+
+
 class Views:
     """Both classifiers, fitted on labelled pages and on what each told the other."""
 
@@ -136,10 +144,9 @@ def _told(docs: DataFrame, labels: DataFrame, views: Views, most: int) -> pd.Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odds = make()
-        for batch in batches:
-            if batch.num_rows:
-                found = probability(odds(*(c.to_pylist() for c in batch.columns[2:]))[0])
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found[:, 0]), pa.array(found[:, 1])], names=["row", "id", "p0", "p1"])
+        for batch in _in_parts(batches):
+            found = probability(odds(*(c.to_pylist() for c in batch.columns[2:]))[0])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found[:, 0]), pa.array(found[:, 1])], names=["row", "id", "p0", "p1"])
 
     row = F.xxhash64("doc_id", "text").alias("row")
     pages = docs.where(F.col("text").rlike(r"\S"))
@@ -198,7 +205,7 @@ def score_quality(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = judge()
-        for batch in batches:
+        for batch in _in_parts(batches):
             found = score(*(c.to_pylist() for c in batch.columns[1:]))
             names = ["doc_id", "text_score", "page_score", "score", "keep"]
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found)], names=names)
@@ -217,7 +224,7 @@ def drop_poor(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = judge()
-        for batch in batches:
+        for batch in _in_parts(batches):
             yield batch.filter(pa.array(score(*(batch.column(i).to_pylist() for i in at))[-1], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

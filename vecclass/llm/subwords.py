@@ -5,7 +5,7 @@ into a fixed number of buckets; a text is the mean of its words; a linear softma
 over that mean gives class probabilities.  Training is stochastic gradient descent
 in NumPy on a bounded sample.  A fitted model is a few small arrays, so it travels
 to the tasks with their code, and since everything before the softmax is linear, a
-word's contribution is worked out once and reused.
+word's contribution is worked out once for many texts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from vecclass.llm.words import WordScores
@@ -69,10 +71,15 @@ class SubwordClassifier:
             return lambda t: [_ECHO if w == before else w for before, w in pairwise(["", *find(t)])]
         return (lambda t: find(t.lower())) if self.lower else find
 
-    def _grams(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _grams(self, words: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of all words' n-grams, and for each the position of its word."""
-        marked = "\0".join([f"<{w}>".replace("\0", " ") for w in words])
-        raw = np.frombuffer(marked.encode(), np.uint8).astype(np.uint32)
+        if isinstance(words, pa.Array):
+            start, end, nothing = (pa.scalar(x, words.type) for x in ("<", ">\0", ""))
+            joined = pc.binary_join_element_wise(start, pc.replace_substring(words, "\0", " "), end, nothing)
+            marked = joined.buffers()[2][: pc.sum(pc.binary_length(joined)).as_py() - 1]
+        else:
+            marked = "\0".join([f"<{w}>".replace("\0", " ") for w in words]).encode()
+        raw = np.frombuffer(marked, np.uint8).astype(np.uint32)
         word = np.cumsum(raw == 0)
         value = np.zeros(len(raw), np.uint32)
         buckets, owners = [], []
@@ -147,7 +154,7 @@ class SubwordClassifier:
         """A function from texts to class probabilities that remembers words between calls."""
         words = _ECHO if self.echoes and self.word == VISIBLE else self._words()
 
-        def score(new: Sequence[str]) -> np.ndarray:
+        def score(new: Sequence[str] | pa.Array) -> np.ndarray:
             grams, owner = self._grams(new)
             sums = [np.bincount(owner, column[grams]) for column in self.weights.T]
             return np.stack(sums, axis=1) / np.bincount(owner)[:, None]

@@ -28,6 +28,7 @@ MAX_WORDS = 500_000
 MAX_CHARS = 40_000_000
 _SLICE_CHARS = 4_000_000
 _SLICE_WORDS = 500_000
+_SCORED_WORDS = 10_000
 _CLOSING = ".,!?"
 _UNCUT = 0xFFFFFFFF
 
@@ -242,26 +243,41 @@ class WordScores:
     """Score vectors that depend on a word alone, for all words of many texts."""
 
     def __init__(self, score, width: int) -> None:
-        """``score(words)`` gives one row of ``width`` numbers per word."""
+        """``score(words)`` gives one row of ``width`` numbers per word of a list or an Arrow array."""
         self._score, self._width = score, width
         self._numbers = WordNumbers()
         self._scores = np.empty((0, width), np.float32)
 
-    def _visible(self, texts: Sequence[str], echo: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
-        """Each text's number of words between white space, all words' numbers, and the new words.
+    def _visible(self, texts: Sequence[str], echo: str) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of words between white space, and all words' scores.
 
-        A word said again at once counts as ``echo``.
+        A word said again at once counts as ``echo``.  Only this slice's words are held, and
+        never as Python strings, so memory doesn't grow with the number of different words.
         """
         split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
         edges = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         words = split.flatten().dictionary_encode()
-        at, different = words.indices.to_numpy(), words.dictionary.to_pylist()
+        at, different = words.indices.to_numpy(), words.dictionary
         again = np.concatenate([[False], at[1:] == at[:-1]])[: len(at)]
         again[edges[:-1][np.diff(edges) > 0]] = False
-        seen = np.array([w != "" for w in different], bool)[at]  # white space at either end gives an empty word
-        numbers, new = self._numbers.number([*different, echo])
+        seen = (pc.binary_length(different).to_numpy() > 0)[at]  # white space at either end gives an empty word
+        different = pa.concat_arrays([different, pa.array([echo], different.type)])
+        parts = [self._score(different[i : i + _SCORED_WORDS]) for i in range(0, len(different), _SCORED_WORDS)]
+        scores = np.concatenate(parts).astype(np.float32)
         size = np.diff(np.concatenate([[0], np.cumsum(seen)])[edges])
-        return size, np.where(again, numbers[-1], numbers[at])[seen], new
+        return size, scores[np.where(again, len(different) - 1, at)[seen]]
+
+    def _listed(self, texts: Sequence[str], words: Callable[[str], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of words, and all words' scores."""
+        if self._numbers.full:
+            self._numbers.clear()
+            self._scores = self._scores[:0]
+        found = [words(t) for t in texts]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        numbers, new = self._numbers.number(list(chain.from_iterable(found)))
+        if new:
+            self._scores = np.concatenate([self._scores, self._score(new).astype(np.float32)])
+        return size, self._scores[numbers]
 
     def gather(self, texts: Sequence[str], words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Slice by slice: the texts that have words, where each one's words start, and all words' scores.
@@ -270,20 +286,10 @@ class WordScores:
         stands for one said again at once.
         """
         for a, b in slices(texts):
-            if self._numbers.full:
-                self._numbers.clear()
-                self._scores = self._scores[:0]
-            if isinstance(words, str):
-                size, numbers, new = self._visible(texts[a:b], words)
-            else:
-                found = [words(t) for t in texts[a:b]]
-                size = np.fromiter(map(len, found), np.int64, len(found))
-                numbers, new = self._numbers.number(list(chain.from_iterable(found)))
-            if new:
-                self._scores = np.concatenate([self._scores, self._score(new).astype(np.float32)])
+            size, scores = (self._visible if isinstance(words, str) else self._listed)(texts[a:b], words)
             some = np.flatnonzero(size)
             if len(some):
-                yield a + some, (np.cumsum(size) - size)[some], self._scores[numbers]
+                yield a + some, (np.cumsum(size) - size)[some], scores
 
     def means(self, texts: Sequence[str], words) -> np.ndarray:
         """The mean score vector of each text; zeros for a text without words."""
