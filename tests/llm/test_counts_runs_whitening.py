@@ -45,6 +45,27 @@ def test_encoder_equals_the_library(name):
     assert [ids.tolist() for ids in TextEncoder(_file(name)).encode(texts)] == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_with_capitals_marks_and_closing_signs(name):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(4)
+    pieces = ["J", "h", "I", "\u030c", "\u0331", "\u0307", "\u0130", "\u0958", "\u03a3", "$$", ".", "&", ").", "'S", "*", '"', "\x01", "\xa0", "\x1c", " ", " ", "\n", "\t"]
+    texts = ["".join(rng.choices(pieces, k=14)) for _ in range(5_000)]
+    want = [e.ids for e in Tokenizer.from_file(_file(name)).encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in TextEncoder(_file(name)).encode(texts)] == want
+
+
+@pytest.mark.parametrize(("texts", "most"), [(["Word word WORD wOrd"], 1), (["word word: word) word* word&"], 5)])
+def test_few_strings_reach_the_tokenizer(monkeypatch, texts, most):
+    asked = []
+    encoder = TextEncoder(_file("word_bpe_49k.json"))
+    encode = encoder._parts._encode
+    monkeypatch.setattr(encoder._parts, "_encode", lambda strings: asked.extend(strings) or encode(strings))
+    list(encoder.encode(texts))
+    assert len(asked) <= most
+
+
 def test_visible_words_are_not_kept_in_memory():
     reader = SubwordClassifier(word=VISIBLE, lower=False, echoes=True, buckets=64, size=2, longest=3)
     texts = [" ".join(f"{i}-{j}" for j in range(1_000)) for i in range(100)]

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import sys
+import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, islice, pairwise
@@ -29,7 +31,9 @@ MAX_CHARS = 40_000_000
 _SLICE_CHARS = 4_000_000
 _SLICE_WORDS = 500_000
 _SCORED_WORDS = 10_000
-_CLOSING = ".,!?"
+_CLOSING = '.,!?:;*#$%&)]}"'
+_JOINED = 32
+_MARKS = "[\u0300-\u036f]"  # may merge with an ASCII letter before them
 _UNCUT = 0xFFFFFFFF
 
 
@@ -45,6 +49,11 @@ def slices(texts: Sequence[str], chars: int = _SLICE_CHARS) -> Iterator[tuple[in
         yield start, len(texts)
 
 
+def _ends_apart(last: str) -> bool:
+    """Whether a word's last character stays a letter or digit, so that no accent split off from it joins what follows."""
+    return last.isalnum() and (last.isascii() or unicodedata.normalize("NFC", last).lower().isalnum())
+
+
 class WordNumbers:
     """Numbers words 0, 1, 2, ... in order of first appearance."""
 
@@ -134,7 +143,8 @@ class TextEncoder:
     Texts are cut only where the tokenizer itself always cuts: at white space if it drops
     that, else before a space that a visible character follows.  New words are cut
     further, at single line breaks and before closing punctuation, if the tokenizer does
-    so.  A text with longer runs of white space or the string of an added token is
+    so.  If it lower-cases texts, words that differ only in the case of ASCII letters are
+    one word.  A text with longer runs of white space or the string of an added token is
     encoded whole.
     """
 
@@ -147,16 +157,42 @@ class TextEncoder:
         self._drops_space = not self._tokenizer.encode(" ", add_special_tokens=False).ids
         added = "|".join(re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values())
         self._added = re.compile(added, re.IGNORECASE).search if added else lambda text: None
-        self._parts = TokenStore(self._tokenize)
+        self._parts = TokenStore(self._tokenize_words)
         self._words = TokenStore(self._from_parts)
-        splits = self._tokenizer.pre_tokenizer
-        self._cuts = bool(splits) and [len(splits.pre_tokenize_str(t)) for t in ("a.", "1!", "a\nb")] == [2, 2, 2 + (not self._drops_space)]
+        splits, normalizer = self._tokenizer.pre_tokenizer, self._tokenizer.normalizer
+        self._cuts = bool(splits) and len(splits.pre_tokenize_str("a\nb")) == 2 + (not self._drops_space)
+        self._cuts = self._cuts and all(len(splits.pre_tokenize_str(a + b)) == 2 for a in "a1" for b in _CLOSING)
+        self._lowers = bool(normalizer) and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        self._between = " \x01 " if self._drops_space else "\n"
+        self._between_ids = self._tokenizer.encode(self._between, add_special_tokens=False).ids
 
     def _tokenize(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         size = np.fromiter(map(len, found), np.int64, len(found))
         return size, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))
 
+    def _tokenize_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_tokenize`, but several words make one text, told apart by an id that stands between them."""
+        if len(self._between_ids) != 1:
+            return self._tokenize(words)
+        groups = [words[i : i + _JOINED] for i in range(0, len(words), _JOINED)]
+        texts = [self._between.join([*group, ""]) for group in groups]
+        sizes, parts = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+        some = (texts[i : i + _JOINED] for i in range(0, len(texts), _JOINED))  # the tokenizer's results take much memory
+        encoded = chain.from_iterable(self._tokenizer.encode_batch_fast(t, add_special_tokens=False) for t in some)
+        for group, text, found in zip(groups, texts, encoded, strict=True):
+            ids = np.array(found.ids, np.uint32)
+            between = ids == self._between_ids[0]
+            ends = np.flatnonzero(between)
+            seen = text.split()[:: 1 + self._drops_space]
+            if len(ends) == len(group) and seen == [w.removeprefix(" ") for w in group]:
+                size, ids = np.diff(np.concatenate([[-1], ends])) - 1, ids[~between]
+            else:  # white space or the mark itself within a word
+                size, ids = self._tokenize(group)
+            sizes.append(size)
+            parts.append(ids)
+        return np.concatenate(sizes), np.concatenate(parts)
+
     def _from_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words as :meth:`_split` gives them: a space belongs before each, unless it ends with one."""
         parts: list[str] = []
@@ -180,7 +216,7 @@ class TextEncoder:
                 elif not self._drops_space:
                     line = word[:-1] if word[-1:] == " " else " " + line
                 stem = line.rstrip(_CLOSING) if self._cuts else line
-                if stem != line and stem[-1:].isalnum():
+                if stem != line and _ends_apart(stem[-1:]):
                     parts += stem, line[len(stem) :]
                 else:
                     parts.append(line)
@@ -207,7 +243,8 @@ class TextEncoder:
             at = upto
 
     def _encode_slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        split = pc.ascii_split_whitespace(texts) if self._drops_space else pc.split_pattern(texts, " ")
+        plain = pc.if_else(pc.match_substring_regex(texts, _MARKS), texts, pc.ascii_lower(texts)) if self._lowers else texts
+        split = pc.ascii_split_whitespace(plain) if self._drops_space else pc.split_pattern(plain, " ")
         first = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         words = split.flatten().dictionary_encode()
         at = words.indices.to_numpy()
