@@ -5,9 +5,11 @@ All texts and vectors are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import tracemalloc
+import weakref
 from fractions import Fraction
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vecclass.llm import periodic, token_counts, whitening
 from vecclass.llm.subwords import VISIBLE, SubwordClassifier
-from vecclass.llm.words import TextEncoder
+from vecclass.llm.words import TextEncoder, WordNumbers, WordScores, worker_encoder
 
 TEXTS = [
     None,
@@ -143,6 +145,31 @@ def test_runs_match_brute_force(spark):
     assert periodic.collapse_runs(docs.limit(0)).count() == 0
 
 
+class _Word(str):
+    """A string whose end can be observed."""
+
+
+def test_forgotten_words_leave_memory_at_once():
+    numbers, word = WordNumbers(), _Word("once")
+    seen = weakref.ref(word)
+    assert numbers.number([word, "twice", word])[0].tolist() == [0, 1, 0]
+    del word
+    gc.disable()
+    try:
+        numbers.clear()
+        assert seen() is None
+    finally:
+        gc.enable()
+    assert numbers.number(["new"])[0].tolist() == [0]
+
+
+def test_a_worker_that_scores_words_keeps_no_encoder():
+    kept = weakref.ref(worker_encoder(_file("byte_bpe_50k.json")))
+    assert worker_encoder(_file("byte_bpe_50k.json")) is kept()
+    WordScores(lambda words: np.zeros((len(words), 1)), 1)
+    assert kept() is None
+
+
 def test_runs_in_texts_beyond_the_ready_made_grid():
     rng = np.random.default_rng(2)
     texts = [rng.integers(0, 3, n) for n in (200, 90, 41, 7)]

@@ -8,6 +8,7 @@ when it outgrows its limit and fills again with the words then in use.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import string
@@ -15,7 +16,7 @@ import sys
 import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, islice, pairwise
+from itertools import chain, count, islice, pairwise
 from types import ModuleType
 
 import numpy as np
@@ -61,8 +62,8 @@ class WordNumbers:
         self.clear()
 
     def clear(self) -> None:
-        self._numbers: defaultdict[str, int] = defaultdict()
-        self._numbers.default_factory = self._numbers.__len__
+        # A counter, as the dictionary's own length would refer back to it and keep old words in memory.
+        self._numbers: defaultdict[str, int] = defaultdict(count().__next__)
         self.chars = 0
 
     def __len__(self) -> int:
@@ -240,6 +241,7 @@ class TextEncoder:
         while at < len(texts):
             upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _SLICE_CHARS, "right")))
             yield from self._encode_slice(texts.slice(at, upto - at))
+            pa.default_memory_pool().release_unused()
             at = upto
 
     def _encode_slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -268,10 +270,18 @@ class TextEncoder:
         return np.fromiter(map(len, self.encode(texts)), np.int64, len(texts))
 
 
+def _kept_encoders() -> dict[str, TextEncoder]:
+    return sys.modules.setdefault("_vecclass_encoders", ModuleType("_vecclass_encoders")).__dict__.setdefault("by_file", {})
+
+
 def worker_encoder(tokenizer_file: str) -> TextEncoder:
-    """This Python worker's encoder: Spark reuses workers, so later tasks find the words of earlier ones."""
-    kept = sys.modules.setdefault("_vecclass_encoders", ModuleType("_vecclass_encoders")).__dict__
+    """This Python worker's encoder: Spark reuses workers, so later tasks find the words of earlier ones.
+
+    It is kept until a task of the worker needs another tokenizer or scores words.
+    """
+    kept = _kept_encoders()
     if tokenizer_file not in kept:
+        kept.clear()
         kept[tokenizer_file] = TextEncoder(tokenizer_file)
     return kept[tokenizer_file]
 
@@ -281,6 +291,9 @@ class WordScores:
 
     def __init__(self, score, width: int) -> None:
         """``score(words)`` gives one row of ``width`` numbers per word of a list or an Arrow array."""
+        if kept := _kept_encoders():  # a reused worker would hold both
+            kept.clear()
+            gc.collect()  # an encoder and its stores refer to each other
         self._score, self._width = score, width
         self._numbers = WordNumbers()
         self._scores = np.empty((0, width), np.float32)
