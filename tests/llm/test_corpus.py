@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -159,6 +160,16 @@ def test_fingerprint_bits_are_majorities(corpus):
         assert int(got) % (1 << 64) == want
 
 
+def test_fingerprints_of_long_texts_take_little_memory():
+    text = " ".join(map(str, range(200_000)))
+    simhash.simhash(["a b c d"], 3)  # loads what is needed
+    tracemalloc.start()
+    simhash.simhash([text], 3)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 80e6
+
+
 def test_signatures_estimate_weighted_similarity(spark):
     texts = _texts(80, seed=3)
     docs = _docs(spark, [*texts, texts[0], None])

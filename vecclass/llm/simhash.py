@@ -40,7 +40,7 @@ SEED = 42
 # Fingerprints at one anchor beyond which they are linked through shared neighbours.
 CROWD = 4_096
 _PAIRS = 2_000_000
-_HASHES = 1_000_000
+_HASHES = 20_000  # their bits take 8 bytes each while they are added up
 _HALF = (1 << 31) - 1
 
 
